@@ -65,3 +65,14 @@ def week_start(day: Column) -> Column:
 def iso_weekday(day: Column) -> Column:
     """1 for Monday through 7 for Sunday."""
     return ((F.dayofweek(day) + F.lit(5)) % F.lit(7) + F.lit(1)).cast("int")
+
+
+def epoch_micros(ts: Column) -> Column:
+    """Microseconds from 1970-01-01 00:00 to the wall-clock value ``ts``, zone-free."""
+    seconds = F.date_part(F.lit("SECOND"), ts)
+    return (
+        F.unix_date(ts.cast("date")).cast("long") * F.lit(86_400_000_000)
+        + F.hour(ts).cast("long") * F.lit(3_600_000_000)
+        + F.minute(ts).cast("long") * F.lit(60_000_000)
+        + (seconds * F.lit(1_000_000)).cast("long")
+    )

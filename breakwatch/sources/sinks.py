@@ -37,7 +37,14 @@ def write_table(
     partition_by: Sequence[str] = (),
     mode: str = "overwrite",
 ) -> None:
-    """Write ``df`` as Parquet at ``path`` (optionally partitioned)."""
+    """Write ``df`` as Parquet at ``path`` (optionally partitioned).
+
+    A partitioned write first rebalances rows on the partition columns, so
+    each output partition is written by few tasks (few, large files) while
+    adaptive execution still splits a partition that is too big for one task.
+    """
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -53,4 +60,9 @@ def write_and_read(
 ) -> DataFrame:
     """Write ``df`` to ``path`` and return the written table, with ``df``'s column order."""
     write_table(df, path, partition_by=partition_by)
-    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
+    return read_written(spark, path, df.schema)
+
+
+def read_written(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Read a table written by ``write_table`` with its schema and column order."""
+    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
