@@ -292,3 +292,355 @@ def corrections_audit(spark: SparkSession, tables_dir: str, *, out_dir: str | No
         tables.load_time_cards(spark, tables_dir), tables.card_corrections(spark, tables_dir)
     )
     return write_and_read(spark, audit, output_path(spark, "corrections_audit", out_dir))
+
+
+# Reference SQL (DuckDB dialect) over the raw tables registered as views under
+# their own names.
+LOADED_CARDS_CTE_SQL = """
+WITH loaded AS (
+    SELECT DISTINCT id, business_date, start_date, end_date,
+           lower(trim(employee_id)) AS employee_id, loaded_at
+    FROM time_cards
+)
+"""
+
+LOAD_TIME_CARDS_SQL = LOADED_CARDS_CTE_SQL + "SELECT * FROM loaded"
+
+LOAD_BREAK_RULES_SQL = "SELECT * FROM break_rules"
+
+DAILY_HOURS_SQL = (
+    LOADED_CARDS_CTE_SQL
+    + """
+SELECT employee_id, business_date, CAST(count(*) AS BIGINT) AS cards,
+       CAST(count(*) FILTER (WHERE start_date IS NOT NULL AND end_date IS NULL) AS BIGINT) AS open_cards,
+       CAST(CAST(sum((date_diff('minute', start_date, end_date)::BIGINT * 1000000) // 60) AS DECIMAL(18,0))
+            * CAST(0.000001 AS DECIMAL(7,6)) AS DECIMAL(18,6)) AS worked_hours,
+       min(start_date) AS first_start, max(end_date) AS last_end
+FROM loaded GROUP BY employee_id, business_date
+"""
+)
+
+WEEKLY_HOURS_BY_EMPLOYEE_SQL = (
+    "WITH dh AS ("
+    + DAILY_HOURS_SQL
+    + """)
+SELECT employee_id, CAST(date_trunc('week', business_date) AS DATE) AS week_start,
+       CAST(count(*) AS BIGINT) AS days, CAST(sum(worked_hours) AS DECIMAL(22,6)) AS worked_hours,
+       CAST(sum(cards) AS BIGINT) AS cards
+FROM dh WHERE employee_id IS NOT NULL AND business_date IS NOT NULL GROUP BY 1, 2
+"""
+)
+
+CLOSE_OPEN_CARDS_SQL = (
+    LOADED_CARDS_CTE_SQL
+    + """
+SELECT id, business_date, start_date,
+       CASE WHEN start_date IS NOT NULL AND (end_date IS NULL OR end_date <= start_date)
+            THEN CAST(business_date AS TIMESTAMP) + INTERVAL 22 HOUR ELSE end_date END AS end_date,
+       employee_id,
+       start_date IS NOT NULL AND (end_date IS NULL OR end_date <= start_date) AS closed
+FROM loaded
+"""
+)
+
+CARD_QUALITY_REPORT_SQL = (
+    LOADED_CARDS_CTE_SQL
+    + """
+SELECT id,
+       coalesce(start_date IS NOT NULL AND end_date IS NULL, false) AS open,
+       coalesce(end_date < start_date, false) AS inverted,
+       coalesce(end_date = start_date, false) AS zero_length,
+       start_date IS NULL AS no_start,
+       employee_id IS NULL AS no_employee,
+       business_date IS NULL AS no_business_date,
+       coalesce(CAST(end_date AS DATE) > business_date, false) AS past_midnight,
+       coalesce(CAST(start_date AS DATE) <> business_date, false) AS off_date,
+       coalesce(lag(end_date) OVER (PARTITION BY employee_id, business_date
+                                    ORDER BY start_date NULLS FIRST, id) > start_date, false)
+           AS overlaps_previous
+FROM loaded
+"""
+)
+
+DUPLICATE_CARDS_SQL = """
+SELECT lower(trim(employee_id)) AS employee_id, business_date, start_date, end_date,
+       CAST(count(DISTINCT id) AS BIGINT) AS ids, CAST(count(*) AS BIGINT) AS deliveries,
+       min(id) AS first_id, min(loaded_at) AS first_loaded_at
+FROM time_cards GROUP BY 1, 2, 3, 4 HAVING count(*) >= 2
+"""
+
+DEDUPE_TIME_CARDS_SQL = (
+    LOADED_CARDS_CTE_SQL
+    + """
+SELECT min(id) AS id, business_date, start_date, end_date, employee_id, arg_min(loaded_at, id) AS loaded_at
+FROM loaded GROUP BY employee_id, business_date, start_date, end_date
+"""
+)
+
+VALID_CARDS_CTE_SQL = (
+    LOADED_CARDS_CTE_SQL
+    + """
+, valid AS (
+    SELECT * FROM loaded
+    WHERE start_date IS NOT NULL AND end_date IS NOT NULL AND end_date > start_date
+)
+"""
+)
+
+OVERLAPPING_SESSIONS_SQL = (
+    VALID_CARDS_CTE_SQL
+    + """
+SELECT a.id, a.employee_id, a.business_date,
+       CAST(count(b.id) AS BIGINT) AS overlaps
+FROM valid a LEFT JOIN valid b
+  ON a.employee_id IS NOT DISTINCT FROM b.employee_id
+ AND a.business_date IS NOT DISTINCT FROM b.business_date
+ AND a.id <> b.id AND a.start_date < b.end_date AND b.start_date < a.end_date
+GROUP BY a.id, a.employee_id, a.business_date
+"""
+)
+
+MERGE_OVERLAPPING_SESSIONS_SQL = (
+    VALID_CARDS_CTE_SQL
+    + """
+, ordered AS (
+    SELECT *, max(end_date) OVER (PARTITION BY employee_id, business_date
+                                  ORDER BY start_date, end_date, id
+                                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS max_end
+    FROM valid
+), flagged AS (
+    SELECT *, sum(CASE WHEN max_end IS NULL OR start_date > max_end THEN 1 ELSE 0 END)
+              OVER (PARTITION BY employee_id, business_date ORDER BY start_date, end_date, id
+                    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS block
+    FROM ordered
+)
+SELECT employee_id, business_date, min(start_date) AS block_start, max(end_date) AS block_end,
+       CAST(count(*) AS BIGINT) AS cards
+FROM flagged GROUP BY employee_id, business_date, block
+"""
+)
+
+EMPLOYEE_ID_VARIANTS_SQL = """
+WITH raw AS (SELECT DISTINCT id, employee_id FROM time_cards),
+c AS (
+    SELECT lower(trim(employee_id)) AS employee_id, employee_id AS raw_employee_id,
+           CAST(count(*) AS BIGINT) AS cards
+    FROM raw WHERE employee_id IS NOT NULL GROUP BY 1, 2
+)
+SELECT *, CAST(count(*) OVER (PARTITION BY employee_id) AS BIGINT) AS spellings FROM c
+"""
+
+RULE_TABLE_CHECK_SQL = """
+SELECT id,
+       min_break_minutes IS NULL AS missing_min_break,
+       break_required_after IS NULL AS missing_after,
+       take_break_within IS NULL AS missing_within,
+       CASE WHEN min(id) OVER (PARTITION BY min_break_minutes, break_required_after, take_break_within) < id
+            THEN min(id) OVER (PARTITION BY min_break_minutes, break_required_after, take_break_within) END
+           AS duplicate_of,
+       CAST(break_required_after + take_break_within AS DECIMAL(11,2)) AS deadline_hours
+FROM break_rules
+"""
+
+BUSINESS_DATE_MISMATCH_SQL = (
+    LOADED_CARDS_CTE_SQL
+    + """
+SELECT id, employee_id, business_date, start_date,
+       CAST(date_diff('day', business_date, CAST(start_date AS DATE)) AS INTEGER) AS day_offset
+FROM loaded
+WHERE start_date IS NOT NULL AND business_date IS NOT NULL AND CAST(start_date AS DATE) <> business_date
+"""
+)
+
+UNKNOWN_EMPLOYEES_SQL = (
+    LOADED_CARDS_CTE_SQL
+    + """
+SELECT employee_id, CAST(count(*) AS BIGINT) AS cards, min(business_date) AS first_date,
+       max(business_date) AS last_date
+FROM loaded
+WHERE employee_id IS NOT NULL
+  AND employee_id NOT IN (SELECT lower(trim(employee_id)) FROM roster WHERE employee_id IS NOT NULL)
+GROUP BY employee_id
+"""
+)
+
+LATE_ARRIVALS_SQL = (
+    LOADED_CARDS_CTE_SQL
+    + """
+SELECT business_date, CAST(count(*) AS BIGINT) AS cards,
+       CAST(count(*) FILTER (WHERE loaded_at >= CAST(business_date + 2 AS TIMESTAMP)) AS BIGINT) AS late_cards,
+       CAST(max(date_diff('day', business_date, CAST(loaded_at AS DATE))) AS INTEGER) AS max_days_late
+FROM loaded WHERE business_date IS NOT NULL GROUP BY business_date
+"""
+)
+
+ROSTER_DAY_GRID_SQL = (
+    LOADED_CARDS_CTE_SQL
+    + """
+, r AS (SELECT DISTINCT lower(trim(employee_id)) AS employee_id FROM roster WHERE employee_id IS NOT NULL),
+d AS (
+    SELECT CAST(unnest(generate_series(min(business_date), max(business_date), INTERVAL 1 DAY)) AS DATE)
+           AS business_date
+    FROM loaded
+),
+c AS (SELECT employee_id, business_date, count(*) AS cards FROM loaded GROUP BY 1, 2)
+SELECT r.employee_id, d.business_date, CAST(coalesce(c.cards, 0) AS BIGINT) AS cards
+FROM r CROSS JOIN d
+LEFT JOIN c ON c.employee_id = r.employee_id AND c.business_date = d.business_date
+"""
+)
+
+DELETE_DATE_RANGE_SQL = (
+    LOADED_CARDS_CTE_SQL
+    + """
+SELECT * FROM loaded
+WHERE business_date IS NULL OR business_date < DATE '2023-02-27' OR business_date > DATE '2023-02-28'
+"""
+)
+
+CORRECTIONS_CTE_SQL = """
+, corr AS (
+    SELECT DISTINCT correction_id, batch_id, lower(trim(employee_id)) AS employee_id, business_date,
+           start_date, end_date, submitted_at
+    FROM card_corrections
+)
+"""
+
+REPLACE_DATE_RANGE_SQL = (
+    LOADED_CARDS_CTE_SQL
+    + CORRECTIONS_CTE_SQL
+    + """
+SELECT id, business_date, start_date, end_date, employee_id FROM loaded
+WHERE business_date IS NULL OR business_date < DATE '2023-02-27' OR business_date > DATE '2023-02-28'
+UNION ALL
+SELECT (SELECT max(id) FROM loaded) + row_number() OVER (ORDER BY correction_id) AS id,
+       business_date, start_date, end_date, employee_id
+FROM corr
+WHERE business_date BETWEEN DATE '2023-02-27' AND DATE '2023-02-28' AND start_date IS NOT NULL
+"""
+)
+
+_MERGED_CTE_SQL = (
+    LOADED_CARDS_CTE_SQL
+    + CORRECTIONS_CTE_SQL
+    + """
+, named AS (SELECT * FROM corr WHERE employee_id IS NOT NULL),
+win AS (
+    SELECT employee_id, business_date, max((submitted_at, batch_id)) AS w
+    FROM named GROUP BY employee_id, business_date
+),
+merged AS (
+    SELECT 'card' AS source, l.id AS source_id, l.employee_id, l.business_date, l.start_date, l.end_date
+    FROM loaded l
+    WHERE NOT EXISTS (SELECT 1 FROM win
+                      WHERE win.employee_id = l.employee_id AND win.business_date = l.business_date)
+    UNION ALL
+    SELECT 'correction', n.correction_id, n.employee_id, n.business_date, n.start_date, n.end_date
+    FROM named n JOIN win ON win.employee_id = n.employee_id AND win.business_date = n.business_date
+    WHERE (n.submitted_at, n.batch_id) = win.w AND n.start_date IS NOT NULL
+)
+"""
+)
+
+APPLY_CARD_CORRECTIONS_SQL = _MERGED_CTE_SQL + "SELECT * FROM merged"
+
+CORRECTIONS_AUDIT_SQL = (
+    LOADED_CARDS_CTE_SQL
+    + CORRECTIONS_CTE_SQL
+    + """
+, named AS (SELECT * FROM corr WHERE employee_id IS NOT NULL),
+bd AS (
+    SELECT batch_id, submitted_at, employee_id, business_date, count(start_date) AS added
+    FROM named GROUP BY ALL
+),
+orig AS (SELECT employee_id, business_date, count(*) AS n FROM loaded GROUP BY ALL),
+replay AS (
+    SELECT bd.*, CASE WHEN row_number() OVER w = 1 THEN coalesce(orig.n, 0)
+                      ELSE lag(added) OVER w END AS removed
+    FROM bd LEFT JOIN orig USING (employee_id, business_date)
+    WINDOW w AS (PARTITION BY employee_id, business_date ORDER BY submitted_at, batch_id)
+)
+SELECT batch_id, submitted_at, CAST(count(*) AS BIGINT) AS employee_days,
+       CAST(sum(removed) AS BIGINT) AS cards_removed, CAST(sum(added) AS BIGINT) AS cards_added
+FROM replay GROUP BY batch_id, submitted_at
+"""
+)
+
+
+def _cards_profile_sql(cards_cte: str, order_tail: str, id_expr: str) -> str:
+    """DuckDB text computing daily violations over the card CTE ``cards_in``."""
+    return (
+        cards_cte
+        + f"""
+, prof AS (
+    SELECT *,
+        date_diff('minute', end_date, lead(start_date) OVER w) AS break_minutes,
+        (date_diff('minute', start_date, end_date)::BIGINT * 1000000) // 60 AS session_micro,
+        sum((date_diff('minute', start_date, end_date)::BIGINT * 1000000) // 60)
+            OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_micro
+    FROM cards_in
+    WINDOW w AS (PARTITION BY employee_id, business_date ORDER BY start_date NULLS FIRST, {order_tail})
+),
+prof2 AS (SELECT *, coalesce(prior_micro, 0) + session_micro AS total_micro FROM prof),
+rules AS (
+    SELECT id AS rule_id, min_break_minutes,
+           (break_required_after * 1000000)::BIGINT AS after_micro,
+           ((break_required_after + take_break_within) * 1000000)::BIGINT AS deadline_micro
+    FROM break_rules
+),
+daily AS (
+    SELECT p.employee_id, p.business_date, CAST(count(r.rule_id) AS INTEGER) AS violations
+    FROM prof2 p LEFT JOIN rules r ON
+        p.prior_micro <= r.after_micro AND r.after_micro <= p.total_micro
+        AND (p.total_micro > r.deadline_micro
+             OR coalesce(p.break_minutes, r.min_break_minutes) < r.min_break_minutes)
+    GROUP BY p.employee_id, p.business_date
+)
+"""
+    )
+
+
+CORRECTED_VIOLATION_REPORT_SQL = (
+    _cards_profile_sql(_MERGED_CTE_SQL + ", cards_in AS (SELECT * FROM merged)", "source, source_id", "source_id")
+    + "SELECT * FROM daily WHERE violations > 0 ORDER BY employee_id NULLS FIRST, business_date NULLS FIRST"
+)
+
+CLOSED_CARD_VIOLATIONS_SQL = (
+    _cards_profile_sql(
+        "WITH cards_in AS (" + CLOSE_OPEN_CARDS_SQL + ")", "id", "id"
+    )
+    + "SELECT * FROM daily"
+)
+
+DEDUPED_VIOLATION_REPORT_SQL = (
+    _cards_profile_sql("WITH cards_in AS (" + DEDUPE_TIME_CARDS_SQL + ")", "id", "id")
+    + "SELECT * FROM daily"
+)
+
+BREAK_LIST_SQL = (
+    LOADED_CARDS_CTE_SQL
+    + """
+, n AS (
+    SELECT *, lead(id) OVER w AS next_id, lead(start_date) OVER w AS next_start
+    FROM loaded
+    WINDOW w AS (PARTITION BY employee_id, business_date ORDER BY start_date NULLS FIRST, id)
+)
+SELECT employee_id, business_date, id AS card_id, next_id AS next_card_id,
+       end_date AS break_start, next_start AS break_end,
+       CAST(date_diff('minute', end_date, next_start) AS BIGINT) AS break_minutes
+FROM n WHERE next_id IS NOT NULL
+"""
+)
+
+HOURS_DISTRIBUTION_SQL = (
+    _cards_profile_sql("WITH cards_in AS (SELECT * FROM (" + LOAD_TIME_CARDS_SQL + "))", "id", "id")
+    + """
+, hours AS (SELECT employee_id, business_date, sum(session_micro) AS micro FROM prof GROUP BY ALL)
+SELECT CAST(floor(h.micro / 1000000.0) AS INTEGER) AS hours_bucket,
+       CAST(count(*) AS BIGINT) AS employee_days,
+       CAST(count(*) FILTER (WHERE d.violations > 0) AS BIGINT) AS violating_days
+FROM hours h JOIN daily d
+  ON h.employee_id IS NOT DISTINCT FROM d.employee_id AND h.business_date IS NOT DISTINCT FROM d.business_date
+GROUP BY 1
+"""
+)

@@ -276,3 +276,206 @@ VIOLATION_REPORT_SQL = (
     DAILY_VIOLATIONS_SQL
     + "SELECT * FROM daily WHERE violations > 0 ORDER BY employee_id NULLS FIRST, business_date NULLS FIRST"
 )
+
+DAILY_VIOLATIONS_FIRST_SESSION_COUNTED_SQL = (
+    PROFILE_CTE_SQL
+    + """
+SELECT p.employee_id, p.business_date, CAST(count(r.rule_id) AS INTEGER) AS violations
+FROM prof2 p LEFT JOIN rules r ON
+    coalesce(p.prior_micro, 0) <= r.after_micro AND r.after_micro <= p.total_micro
+    AND (p.total_micro > r.deadline_micro
+         OR coalesce(p.break_minutes, r.min_break_minutes) < r.min_break_minutes)
+GROUP BY p.employee_id, p.business_date
+"""
+)
+
+
+def micro_to_decimal_sql(expr: str) -> str:
+    """DuckDB text turning micro-hours into an exact DECIMAL(18,6) number of hours."""
+    return f"CAST(CAST({expr} AS DECIMAL(18,0)) * CAST(0.000001 AS DECIMAL(7,6)) AS DECIMAL(18,6))"
+
+
+SESSION_PROFILE_SQL = (
+    PROFILE_CTE_SQL
+    + f"""
+SELECT employee_id, business_date, id AS card_id, start_date AS session_start,
+       end_date AS session_end, CAST(break_minutes AS BIGINT) AS break_minutes,
+       {micro_to_decimal_sql('session_micro')} AS session_hours,
+       {micro_to_decimal_sql('prior_micro')} AS prior_hours
+FROM prof2
+"""
+)
+
+PAIRS_SQL = (
+    PROFILE_CTE_SQL
+    + """
+, pairs AS (
+    SELECT p.*, r.rule_id, r.min_break_minutes, r.after_micro, r.deadline_micro,
+           p.total_micro > r.deadline_micro AS late,
+           coalesce(p.break_minutes, r.min_break_minutes) < r.min_break_minutes AS short
+    FROM prof2 p JOIN rules r
+      ON p.prior_micro <= r.after_micro AND r.after_micro <= p.total_micro
+)
+"""
+)
+
+SESSION_RULE_MATCHES_SQL = (
+    PAIRS_SQL
+    + f"""
+SELECT employee_id, business_date, id AS card_id, rule_id,
+       {micro_to_decimal_sql('total_micro')} AS total_hours,
+       coalesce(late, false) AS late, coalesce(short, false) AS short
+FROM pairs WHERE late OR short
+"""
+)
+
+SESSION_RULE_CHECKS_SQL = (
+    PAIRS_SQL
+    + """
+SELECT employee_id, business_date, id AS card_id, rule_id, late, short, late OR short AS violated
+FROM pairs
+"""
+)
+
+SESSION_VIOLATION_COUNTS_SQL = (
+    PROFILE_CTE_SQL
+    + """
+SELECT p.employee_id, p.business_date, p.id AS card_id, CAST(count(r.rule_id) AS INTEGER) AS violations
+FROM prof2 p LEFT JOIN rules r ON """
+    + VIOLATED_SQL
+    + """
+GROUP BY p.employee_id, p.business_date, p.id
+"""
+)
+
+VIOLATIONS_BY_RULE_SQL = (
+    PAIRS_SQL
+    + """
+, m AS (SELECT * FROM pairs WHERE late OR short)
+SELECT b.id AS rule_id,
+       CAST(count(m.rule_id) AS BIGINT) AS violations,
+       CAST(count(*) FILTER (WHERE m.late) AS BIGINT) AS late_count,
+       CAST(count(*) FILTER (WHERE m.short) AS BIGINT) AS short_count,
+       CAST(count(*) FILTER (WHERE m.late AND m.short) AS BIGINT) AS both_count,
+       CAST(count(DISTINCT CASE WHEN m.rule_id IS NOT NULL
+             THEN coalesce(m.employee_id, '<null>') || '|' || coalesce(CAST(m.business_date AS VARCHAR), '<null>') END)
+            AS BIGINT) AS employee_days
+FROM break_rules b LEFT JOIN m ON m.rule_id = b.id
+GROUP BY b.id
+"""
+)
+
+VIOLATION_REASONS_BY_DAY_SQL = (
+    PROFILE_CTE_SQL
+    + """
+, j AS (
+    SELECT p.employee_id, p.business_date, r.rule_id,
+           coalesce(p.total_micro > r.deadline_micro, false) AS late,
+           coalesce(coalesce(p.break_minutes, r.min_break_minutes) < r.min_break_minutes, false) AS short
+    FROM prof2 p LEFT JOIN rules r ON """
+    + VIOLATED_SQL
+    + """
+)
+SELECT employee_id, business_date,
+       CAST(count(*) FILTER (WHERE rule_id IS NOT NULL AND late AND NOT short) AS INTEGER) AS late_only,
+       CAST(count(*) FILTER (WHERE rule_id IS NOT NULL AND short AND NOT late) AS INTEGER) AS short_only,
+       CAST(count(*) FILTER (WHERE rule_id IS NOT NULL AND late AND short) AS INTEGER) AS both,
+       CAST(count(rule_id) AS INTEGER) AS violations
+FROM j GROUP BY employee_id, business_date
+"""
+)
+
+_TWO_MODES_SQL = (
+    DAILY_VIOLATIONS_SQL
+    + """
+, first_counted AS (
+    SELECT p.employee_id, p.business_date, CAST(count(r.rule_id) AS INTEGER) AS violations
+    FROM prof2 p LEFT JOIN rules r ON
+        coalesce(p.prior_micro, 0) <= r.after_micro AND r.after_micro <= p.total_micro
+        AND (p.total_micro > r.deadline_micro
+             OR coalesce(p.break_minutes, r.min_break_minutes) < r.min_break_minutes)
+    GROUP BY p.employee_id, p.business_date
+)
+"""
+)
+
+COMPARE_FIRST_SESSION_MODES_SQL = (
+    _TWO_MODES_SQL
+    + """
+SELECT d.employee_id, d.business_date, d.violations AS default_violations,
+       f.violations AS first_session_violations,
+       CAST(f.violations - d.violations AS INTEGER) AS difference
+FROM daily d JOIN first_counted f
+  ON d.employee_id IS NOT DISTINCT FROM f.employee_id
+ AND d.business_date IS NOT DISTINCT FROM f.business_date
+WHERE d.violations <> f.violations
+"""
+)
+
+EMPLOYEE_VIOLATION_SUMMARY_SQL = (
+    DAILY_VIOLATIONS_SQL
+    + """
+SELECT employee_id, CAST(count(*) AS BIGINT) AS days,
+       CAST(count(*) FILTER (WHERE violations > 0) AS BIGINT) AS violating_days,
+       CAST(sum(violations) AS BIGINT) AS violations,
+       min(business_date) FILTER (WHERE violations > 0) AS first_violation_date
+FROM daily GROUP BY employee_id
+"""
+)
+
+MONTHLY_COMPLIANCE_RATE_SQL = (
+    DAILY_VIOLATIONS_SQL
+    + """
+SELECT CAST(date_trunc('month', business_date) AS DATE) AS month,
+       CAST(count(*) AS BIGINT) AS employee_days,
+       CAST(count(*) FILTER (WHERE violations > 0) AS BIGINT) AS violating_days,
+       CAST(sum(violations) AS BIGINT) AS violations,
+       CAST(count(*) - count(*) FILTER (WHERE violations > 0) AS DOUBLE) / count(*) AS compliant_share
+FROM daily WHERE business_date IS NOT NULL GROUP BY 1
+"""
+)
+
+TOP_VIOLATORS_SQL = (
+    DAILY_VIOLATIONS_SQL
+    + """
+, per AS (
+    SELECT employee_id, CAST(sum(violations) AS BIGINT) AS violations,
+           CAST(count(*) FILTER (WHERE violations > 0) AS BIGINT) AS violating_days
+    FROM daily WHERE employee_id IS NOT NULL GROUP BY employee_id HAVING sum(violations) > 0
+)
+SELECT * FROM (
+    SELECT CAST(row_number() OVER (ORDER BY violations DESC, violating_days DESC, employee_id) AS INTEGER) AS rank,
+           employee_id, violations, violating_days
+    FROM per
+) WHERE rank <= 10
+"""
+)
+
+VIOLATIONS_BY_WEEKDAY_SQL = (
+    DAILY_VIOLATIONS_SQL
+    + """
+SELECT CAST(isodow(business_date) AS INTEGER) AS weekday,
+       CAST(count(*) AS BIGINT) AS employee_days,
+       CAST(count(*) FILTER (WHERE violations > 0) AS BIGINT) AS violating_days,
+       CAST(sum(violations) AS BIGINT) AS violations
+FROM daily WHERE business_date IS NOT NULL GROUP BY 1
+"""
+)
+
+PAY_PERIOD_VIOLATION_REPORT_SQL = (
+    DAILY_VIOLATIONS_SQL
+    + """
+SELECT * FROM daily
+WHERE violations > 0 AND business_date BETWEEN DATE '2023-01-01' AND DATE '2023-01-31'
+ORDER BY employee_id NULLS FIRST, business_date NULLS FIRST
+"""
+)
+
+AUDIT_SAMPLE_DAYS_SQL = (
+    DAILY_VIOLATIONS_SQL
+    + """
+SELECT * FROM daily
+WHERE CAST(('0x' || substr(md5(concat_ws('|', '42', coalesce(employee_id, chr(0)),
+            coalesce(CAST(business_date AS VARCHAR), chr(0)))), 1, 8)) AS BIGINT) / 4294967296.0 < 0.01
+"""
+)
