@@ -58,3 +58,74 @@ def imported_violation_report(spark: SparkSession, tables_dir: str, *, out_dir:
     return compliance.daily_violations(
         profile_cards(combined, distinct_on=None), tables.break_rules(spark, tables_dir)
     )
+
+
+# Reference SQL (DuckDB dialect) over the raw tables registered as views under
+# their own names.
+PARSED_LINES_CTE_SQL = r"""
+WITH t AS (
+    SELECT line_id, lower(trim(employee_id)) AS employee_id,
+           regexp_replace(business_date, '^[ \t]+|[ \t]+$', '', 'g') AS d,
+           regexp_replace(start_text, '^[ \t]+|[ \t]+$', '', 'g') AS s,
+           regexp_replace(end_text, '^[ \t]+|[ \t]+$', '', 'g') AS e,
+           start_text, end_text
+    FROM card_imports
+),
+parsed AS (
+    SELECT *,
+        CASE WHEN regexp_full_match(d, '\d{1,2}/\d{1,2}/\d{4}') THEN CAST(try_strptime(d, '%m/%d/%Y') AS DATE)
+             WHEN regexp_full_match(d, '\d{4}-\d{2}-\d{2}') THEN CAST(try_strptime(d, '%Y-%m-%d') AS DATE)
+        END AS day,
+        CASE WHEN regexp_full_match(s, '\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{2}') THEN try_strptime(s, '%m/%d/%Y %H:%M')
+             WHEN regexp_full_match(s, '\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}')
+                  THEN try_strptime(replace(s, 'T', ' '), '%Y-%m-%d %H:%M:%S')
+             WHEN regexp_full_match(s, '\d{1,2}/\d{1,2}/\d{4}') THEN try_strptime(s, '%m/%d/%Y')
+        END AS st,
+        CASE WHEN regexp_full_match(e, '\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{2}') THEN try_strptime(e, '%m/%d/%Y %H:%M')
+             WHEN regexp_full_match(e, '\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}')
+                  THEN try_strptime(replace(e, 'T', ' '), '%Y-%m-%d %H:%M:%S')
+             WHEN regexp_full_match(e, '\d{1,2}/\d{1,2}/\d{4}') THEN try_strptime(e, '%m/%d/%Y')
+        END AS en
+    FROM t
+),
+judged AS (
+    SELECT *,
+        CASE WHEN day IS NULL THEN 'business_date'
+             WHEN coalesce(s, '') = '' OR st IS NULL THEN 'start'
+             WHEN coalesce(e, '') <> '' AND en IS NULL THEN 'end'
+        END AS reason
+    FROM parsed
+)
+"""
+
+IMPORT_CARD_TEXT_SQL = (
+    PARSED_LINES_CTE_SQL
+    + """
+SELECT line_id, employee_id, day AS business_date, CAST(st AS TIMESTAMP) AS start_date,
+       CAST(CASE WHEN coalesce(e, '') <> '' THEN en END AS TIMESTAMP) AS end_date
+FROM judged WHERE reason IS NULL
+"""
+)
+
+CARD_IMPORT_REJECTS_SQL = (
+    PARSED_LINES_CTE_SQL
+    + """
+SELECT line_id, reason, start_text AS raw_start, end_text AS raw_end FROM judged WHERE reason IS NOT NULL
+"""
+)
+
+APPEND_TIME_CARDS_SQL = (
+    "WITH accepted AS ("
+    + IMPORT_CARD_TEXT_SQL
+    + """),
+loaded AS (
+    SELECT DISTINCT id, business_date, start_date, end_date, lower(trim(employee_id)) AS employee_id
+    FROM time_cards
+)
+SELECT * FROM loaded
+UNION ALL
+SELECT (SELECT max(id) FROM loaded) + row_number() OVER (ORDER BY line_id) AS id,
+       business_date, start_date, end_date, employee_id
+FROM accepted
+"""
+)
