@@ -3,10 +3,12 @@
 Accepted date text: ``M/d/yyyy`` (one- or two-digit month and day) or
 ``yyyy-MM-dd``.  Accepted time text: ``M/d/yyyy H:mm``, ``M/d/yyyy``
 (midnight), ``yyyy-MM-dd HH:mm:ss`` or the same with ``T`` between date and
-time.  Values are trimmed of spaces and tabs first.  Parsing goes through
-regular expressions and ``try_make_timestamp_ntz``, so an impossible calendar
-date or clock time gives NULL instead of failing the job, and no session time
-zone is involved.
+time.  Values are trimmed of spaces and tabs first.
+
+Each accepted layout is recognised by an anchored pattern and rewritten to
+ISO text, which ``try_cast`` turns into a DATE or TIMESTAMP_NTZ: an
+impossible calendar date or clock time becomes NULL instead of failing the
+job, and no session time zone is involved.
 """
 
 from __future__ import annotations
@@ -14,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Accepted layouts.
+# Accepted layouts and their ISO rewrites.
 US_DATE = r"^(\d{1,2})/(\d{1,2})/(\d{4})$"
 ISO_DATE = r"^(\d{4})-(\d{2})-(\d{2})$"
 US_DATE_TIME = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2})$"
@@ -26,49 +28,25 @@ def strip_blanks(text: Column) -> Column:
     return F.regexp_replace(text, r"^[ \t]+|[ \t]+$", "")
 
 
-def _part(text: Column, pattern: str, idx: int) -> Column:
-    return F.regexp_extract(text, pattern, idx).cast("int")
-
-
-def _make(y, mo, d, h, mi, s) -> Column:
-    return F.try_make_timestamp_ntz(y, mo, d, h, mi, s.cast("decimal(16,6)"))
-
-
-def _valid_clock(h: Column, mi: Column, s: Column) -> Column:
-    return (h <= 23) & (mi <= 59) & (s <= 59)
-
-
 def parse_date_text(text: Column) -> Column:
     """A DATE from accepted date text; NULL when empty, malformed or impossible."""
     t = strip_blanks(text)
-    zero = F.lit(0)
-    us = _make(_part(t, US_DATE, 3), _part(t, US_DATE, 1), _part(t, US_DATE, 2), zero, zero, zero)
-    iso = _make(_part(t, ISO_DATE, 1), _part(t, ISO_DATE, 2), _part(t, ISO_DATE, 3), zero, zero, zero)
-    return (
-        F.when(t.rlike(US_DATE), us).when(t.rlike(ISO_DATE), iso).cast("date")
+    iso = (
+        F.when(t.rlike(US_DATE), F.regexp_replace(t, US_DATE, "$3-$1-$2"))
+        .when(t.rlike(ISO_DATE), t)
     )
+    return iso.try_cast("date")
 
 
 def parse_timestamp_text(text: Column) -> Column:
     """A wall-clock TIMESTAMP_NTZ from accepted time text; NULL when empty, malformed or impossible."""
     t = strip_blanks(text)
-    zero = F.lit(0)
-    us_h, us_m = _part(t, US_DATE_TIME, 4), _part(t, US_DATE_TIME, 5)
-    us_dt = F.when(
-        _valid_clock(us_h, us_m, zero),
-        _make(_part(t, US_DATE_TIME, 3), _part(t, US_DATE_TIME, 1), _part(t, US_DATE_TIME, 2), us_h, us_m, zero),
-    )
-    iso_h, iso_m, iso_s = (_part(t, ISO_DATE_TIME, i) for i in (4, 5, 6))
-    iso_dt = F.when(
-        _valid_clock(iso_h, iso_m, iso_s),
-        _make(_part(t, ISO_DATE_TIME, 1), _part(t, ISO_DATE_TIME, 2), _part(t, ISO_DATE_TIME, 3), iso_h, iso_m, iso_s),
-    )
-    us_d = _make(_part(t, US_DATE, 3), _part(t, US_DATE, 1), _part(t, US_DATE, 2), zero, zero, zero)
-    return (
-        F.when(t.rlike(US_DATE_TIME), us_dt)
-        .when(t.rlike(ISO_DATE_TIME), iso_dt)
-        .when(t.rlike(US_DATE), us_d)
+    iso = (
+        F.when(t.rlike(US_DATE_TIME), F.regexp_replace(t, US_DATE_TIME, "$3-$1-$2 $4:$5:00"))
+        .when(t.rlike(ISO_DATE_TIME), F.regexp_replace(t, ISO_DATE_TIME, "$1-$2-$3 $4:$5:$6"))
+        .when(t.rlike(US_DATE), F.regexp_replace(t, US_DATE, "$3-$1-$2 00:00:00"))
     )
+    return iso.try_cast("timestamp_ntz")
 
 
 def is_blank(text: Column) -> Column:

@@ -10,24 +10,26 @@ from breakwatch.functions.text import is_blank, parse_date_text, parse_timestamp
 
 
 def _parsed(lines: DataFrame) -> DataFrame:
-    day = parse_date_text(F.col("business_date"))
-    start = parse_timestamp_text(F.col("start_text"))
-    end = parse_timestamp_text(F.col("end_text"))
-    reason = (
-        F.when(day.isNull(), F.lit("business_date"))
-        .when(is_blank(F.col("start_text")) | start.isNull(), F.lit("start"))
-        .when(~is_blank(F.col("end_text")) & end.isNull(), F.lit("end"))
-    )
-    return lines.select(
+    # Parse once per field, then judge the line from the parsed columns.
+    parsed = lines.select(
         "line_id",
         normalize_employee(F.col("employee_id")).alias("employee_id"),
-        day.alias("_day"),
-        start.alias("_start"),
-        F.when(~is_blank(F.col("end_text")), end).alias("_end"),
-        reason.alias("_reason"),
+        parse_date_text(F.col("business_date")).alias("_day"),
+        parse_timestamp_text(F.col("start_text")).alias("_start"),
+        parse_timestamp_text(F.col("end_text")).alias("_end_parsed"),
+        is_blank(F.col("start_text")).alias("_no_start"),
+        is_blank(F.col("end_text")).alias("_no_end"),
         F.col("start_text").alias("raw_start"),
         F.col("end_text").alias("raw_end"),
     )
+    reason = (
+        F.when(F.col("_day").isNull(), F.lit("business_date"))
+        .when(F.col("_no_start") | F.col("_start").isNull(), F.lit("start"))
+        .when(~F.col("_no_end") & F.col("_end_parsed").isNull(), F.lit("end"))
+    )
+    return parsed.withColumn("_reason", reason).withColumn(
+        "_end", F.when(~F.col("_no_end"), F.col("_end_parsed"))
+    )
 
 
 def import_card_text(lines: DataFrame) -> DataFrame:

@@ -71,22 +71,55 @@ def ordered_group_scan(
       every group is scanned whole.
     """
     spec = _Spec(keys, order, lead or {}, lag or {}, running or {}, position, distinct_on)
-    keyed = df.withColumn("_gk", F.struct(*[F.col(k) for k in keys]))
     if chunk is None or hot_rows is None:
-        return _scan_whole(keyed, spec).drop("_gk")
-
-    hot_groups = (
-        keyed.groupBy("_gk")
-        .agg(F.count(F.lit(1)).alias("_rows"))
-        .where(F.col("_rows") > F.lit(hot_rows))
-        .select("_gk", F.lit(True).alias("_hot"))
-    )
+        return _scan_whole(df, spec)
+    keyed = df.withColumn("_gk", F.struct(*[F.col(k) for k in keys]))
+    hot_groups = _hot_groups(keyed, hot_rows)
+    if hot_groups is None:
+        return _scan_whole(df, spec)
     flagged = keyed.join(hot_groups, "_gk", "left")
-    cold = flagged.where(F.col("_hot").isNull()).drop("_hot")
+    cold = flagged.where(F.col("_hot").isNull()).drop("_hot", "_gk")
     hot = flagged.where(F.col("_hot").isNotNull()).drop("_hot")
     whole = _scan_whole(cold, spec)
     split = _scan_split(hot.withColumn("_chunk", chunk), spec)
-    return whole.unionByName(split).drop("_gk")
+    return whole.unionByName(split)
+
+
+# Rows drawn per hot group, on average, when looking for hot groups.
+_SAMPLED_ROWS_PER_HOT_GROUP = 1_000
+# Largest number of hot groups collected and broadcast as a list.
+_MAX_LISTED_HOT_GROUPS = 10_000
+
+
+def _hot_groups(keyed: DataFrame, hot_rows: int) -> DataFrame | None:
+    """Groups with more than about ``hot_rows`` rows, or None when there are none.
+
+    Counting every group exactly would cost a full aggregation; a seeded
+    Bernoulli sample of the key column is enough, because the choice only
+    decides how a group is scanned, never what the scan returns.  A group of
+    ``hot_rows`` rows contributes about a thousand sampled rows, so the test
+    is stable; for small thresholds the sample is the whole table.
+    """
+    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_GROUP / max(hot_rows, 1))
+    threshold = hot_rows * fraction * (0.5 if fraction < 1.0 else 1.0)
+    source = keyed.select("_gk")
+    if fraction < 1.0:
+        source = source.sample(fraction=fraction, seed=17)
+    candidates = (
+        source.groupBy("_gk")
+        .agg(F.count(F.lit(1)).alias("_rows"))
+        .where(F.col("_rows") > F.lit(threshold))
+        .select("_gk", F.lit(True).alias("_hot"))
+    )
+    listed = candidates.limit(_MAX_LISTED_HOT_GROUPS + 1).collect()
+    if not listed:
+        return None
+    if len(listed) <= _MAX_LISTED_HOT_GROUPS:
+        spark = keyed.sparkSession
+        return F.broadcast(spark.createDataFrame(listed, candidates.schema))
+    # Too many hot groups to list: join with the aggregate and let adaptive
+    # execution pick the join strategy from its runtime size.
+    return candidates
 
 
 class _Spec:
@@ -111,7 +144,7 @@ def _drop_copies(df: DataFrame, w: Window, column: str) -> DataFrame:
 
 
 def _scan_whole(df: DataFrame, spec: _Spec) -> DataFrame:
-    w = Window.partitionBy("_gk").orderBy(*spec.order)
+    w = Window.partitionBy(*spec.keys).orderBy(*spec.order)
     if spec.distinct_on:
         df = _drop_copies(df, w, spec.distinct_on)
     earlier = w.rowsBetween(Window.unboundedPreceding, -1)
@@ -128,7 +161,7 @@ def _scan_whole(df: DataFrame, spec: _Spec) -> DataFrame:
 def _scan_split(df: DataFrame, spec: _Spec) -> DataFrame:
     # Local pass: one window per chunk.
     df = df.withColumn("_ck", F.struct(F.col("_gk"), F.col("_chunk")))
-    w = Window.partitionBy("_ck").orderBy(*spec.order)
+    w = Window.partitionBy(*spec.keys, "_chunk").orderBy(*spec.order)
     if spec.distinct_on:
         df = _drop_copies(df, w, spec.distinct_on)
     earlier = w.rowsBetween(Window.unboundedPreceding, -1)
@@ -157,10 +190,10 @@ def _scan_split(df: DataFrame, spec: _Spec) -> DataFrame:
         _running_agg(fn, F.col(c)).alias(f"_tot_{o}") for o, (fn, c) in spec.running.items()
     ]
     summary.append(F.count(F.lit(1)).alias("_rows"))
-    chunks = scanned.groupBy("_ck").agg(*summary)
+    chunks = scanned.groupBy(*spec.keys, "_chunk").agg(*summary)
 
     # Scan the chunk summaries along each group.
-    wc = Window.partitionBy(F.col("_ck._gk")).orderBy(F.col("_ck._chunk"))
+    wc = Window.partitionBy(*spec.keys).orderBy("_chunk")
     before = wc.rowsBetween(Window.unboundedPreceding, -1)
     offsets = [F.lead(F.col(f"_first_{o}")).over(wc).alias(f"_nx_{o}") for o in spec.lead]
     offsets += [F.lag(F.col(f"_last_{o}")).over(wc).alias(f"_pv_{o}") for o in spec.lag]
@@ -168,7 +201,9 @@ def _scan_split(df: DataFrame, spec: _Spec) -> DataFrame:
         agg = F.max(F.col(f"_tot_{o}")) if fn == "max" else F.sum(F.col(f"_tot_{o}"))
         offsets.append(agg.over(before).alias(f"_off_{o}"))
     offsets.append(F.sum(F.col("_rows")).over(before).alias("_pos_off"))
-    chunk_offsets = chunks.select("_ck", *offsets)
+    chunk_offsets = chunks.select(
+        F.struct(F.struct(*[F.col(k) for k in spec.keys]), F.col("_chunk")).alias("_ck"), *offsets
+    )
 
     joined = scanned.join(chunk_offsets, "_ck")
     out = []
@@ -191,5 +226,5 @@ def _scan_split(df: DataFrame, spec: _Spec) -> DataFrame:
         out.append(val.alias(o))
     if spec.position:
         out.append((F.col("_lpos") + F.coalesce(F.col("_pos_off"), F.lit(0))).cast("long").alias(spec.position))
-    base = [c for c in df.columns if c not in ("_ck", "_chunk")]
+    base = [c for c in df.columns if c not in ("_ck", "_chunk", "_gk")]
     return joined.select(*base, *out)
