@@ -36,9 +36,13 @@ def write_table(
     *,
     partition_by: Sequence[str] = (),
     mode: str = "overwrite",
+    replace_partitions: bool = False,
 ) -> None:
     """Write ``df`` as Parquet at ``path`` (optionally partitioned).
 
+    With ``replace_partitions`` only the partitions that ``df`` has rows for
+    are replaced and all others are left alone.
+
     A partitioned write first rebalances rows on the partition columns, so
     each output partition is written by few tasks (few, large files) while
     adaptive execution still splits a partition that is too big for one task.
@@ -46,6 +50,9 @@ def write_table(
     if partition_by:
         df = df.hint("rebalance", *partition_by)
     writer = df.write.mode(mode)
+    if replace_partitions:
+        # Overwrite only the partitions present in ``df``.
+        writer = writer.option("partitionOverwriteMode", "dynamic")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
