@@ -130,3 +130,86 @@ def generated_load_test(
     profiled = profile_cards(cards, distinct_on=None)
     return compliance.daily_violations(profiled, tables.break_rules(spark, tables_dir))
 
+
+
+def incremental_daily_violations(
+    spark: SparkSession, tables_dir: str, *, out_dir: str | None = None, every_days: int = 30
+) -> DataFrame:
+    """Refresh of the daily counts that recomputes only the days touched by newly loaded cards.
+
+    Replays the refresh schedule from the stored high-water mark: one run per
+    ``every_days`` calendar days of ``loaded_at`` (1 for a nightly schedule),
+    each with its cutoff at the midnight ending its last day.  Every run
+    leaves the table equal to the daily counts over the cards loaded by its
+    cutoff, so the final table does not depend on the cadence; the default
+    replays monthly runs to keep a catch-up from empty state short.
+    """
+    from datetime import datetime, timedelta
+
+    from breakwatch import schemas
+    from breakwatch.streaming.incremental import HIGH_WATER, read_if_exists, refresh_daily_violations, state_folder
+
+    state = state_folder(spark, "incremental_daily_violations", tables_dir, out_dir)
+    cards = tables.time_cards(spark, tables_dir)
+    rules = tables.break_rules(spark, tables_dir)
+    first, last = cards.agg(F.min("loaded_at"), F.max("loaded_at")).first()
+    marks = read_if_exists(spark, f"{state}/high_water", HIGH_WATER)
+    done = marks.first()[0] if marks is not None else None
+    if first is not None:
+        day = datetime(first.year, first.month, first.day)
+        while day <= last:
+            cutoff = day + timedelta(days=every_days)
+            if done is None or cutoff > done:
+                refresh_daily_violations(spark, cards, rules, state, cutoff)
+            day = cutoff
+    counts = read_if_exists(spark, f"{state}/daily_violations", schemas.DAILY_VIOLATIONS)
+    return counts if counts is not None else spark.createDataFrame([], schemas.DAILY_VIOLATIONS)
+
+
+# Reference SQL (DuckDB dialect) over the raw tables registered as views under
+# their own names.
+def _daily_sql(cards_filter: str) -> str:
+    return f"""
+    SELECT p.employee_id, p.business_date, CAST(count(r.rule_id) AS INTEGER) AS violations
+    FROM (
+        SELECT *, coalesce(prior_micro, 0) + session_micro AS total_micro FROM (
+            SELECT *,
+                date_diff('minute', end_date, lead(start_date) OVER w) AS break_minutes,
+                (date_diff('minute', start_date, end_date)::BIGINT * 1000000) // 60 AS session_micro,
+                sum((date_diff('minute', start_date, end_date)::BIGINT * 1000000) // 60)
+                    OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_micro
+            FROM cards WHERE {cards_filter}
+            WINDOW w AS (PARTITION BY employee_id, business_date ORDER BY start_date NULLS FIRST, id)
+        )
+    ) p LEFT JOIN rules r ON
+        p.prior_micro <= r.after_micro AND r.after_micro <= p.total_micro
+        AND (p.total_micro > r.deadline_micro
+             OR coalesce(p.break_minutes, r.min_break_minutes) < r.min_break_minutes)
+    GROUP BY p.employee_id, p.business_date
+    """
+
+
+LATE_ARRIVAL_IMPACT_SQL = f"""
+WITH cards AS (
+    SELECT DISTINCT id, business_date, start_date, end_date, lower(trim(employee_id)) AS employee_id, loaded_at
+    FROM time_cards WHERE business_date IS NOT NULL
+),
+rules AS (
+    SELECT id AS rule_id, min_break_minutes,
+           (break_required_after * 1000000)::BIGINT AS after_micro,
+           ((break_required_after + take_break_within) * 1000000)::BIGINT AS deadline_micro
+    FROM break_rules
+),
+final AS ({_daily_sql("true")}),
+on_time AS ({_daily_sql("loaded_at < CAST(business_date + 2 AS TIMESTAMP)")}),
+late AS (
+    SELECT employee_id, business_date, count(*) AS n FROM cards
+    WHERE loaded_at >= CAST(business_date + 2 AS TIMESTAMP) GROUP BY ALL
+)
+SELECT f.employee_id, f.business_date, CAST(coalesce(o.violations, 0) AS INTEGER) AS on_time_violations,
+       f.violations AS final_violations, CAST(coalesce(l.n, 0) AS BIGINT) AS late_cards
+FROM final f
+LEFT JOIN on_time o ON f.employee_id IS NOT DISTINCT FROM o.employee_id AND f.business_date = o.business_date
+LEFT JOIN late l ON f.employee_id IS NOT DISTINCT FROM l.employee_id AND f.business_date = l.business_date
+WHERE coalesce(o.violations, 0) <> f.violations
+"""

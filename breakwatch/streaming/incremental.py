@@ -92,3 +92,38 @@ def refresh_dates(
         return
     result = derive(source.where(on_dates(dates, with_null)))
     write_table(result, target, partition_by=[DATE], replace_partitions=True)
+
+
+HIGH_WATER = StructType.fromJson(
+    {"type": "struct", "fields": [{"name": "cutoff", "type": "timestamp_ntz", "nullable": True, "metadata": {}}]}
+)
+
+
+def refresh_daily_violations(
+    spark: SparkSession,
+    cards: DataFrame,
+    rules: DataFrame,
+    state_dir: str,
+    cutoff,
+) -> None:
+    """One nightly run: recount the business dates touched by cards loaded since the last run.
+
+    ``cards`` is the whole card feed with ``loaded_at``; the run sees the
+    cards loaded up to ``cutoff``.  The touched dates are recounted over all
+    of their cards loaded so far and their partitions replaced; the new
+    high-water mark is written last, so a run that stopped part-way is
+    simply run again with the same cutoff.
+    """
+    from breakwatch.operators import compliance
+    from breakwatch.operators.sessions import profile_cards
+
+    marks = read_if_exists(spark, f"{state_dir}/high_water", HIGH_WATER)
+    previous = marks.first()[0] if marks is not None else None
+    loaded = cards.where(F.col("loaded_at") <= F.lit(cutoff))
+    arrived = loaded if previous is None else loaded.where(F.col("loaded_at") > F.lit(previous))
+    touched = arrived.select(DATE).distinct()
+    # The touched dates as a semi-join keep this a single job; NULL dates match NULL.
+    scope = loaded.join(touched, loaded[DATE].eqNullSafe(touched[DATE]), "left_semi")
+    counts = compliance.daily_violations(profile_cards(scope), rules)
+    write_table(counts, f"{state_dir}/daily_violations", partition_by=[DATE], replace_partitions=True)
+    write_table(spark.createDataFrame([(cutoff,)], HIGH_WATER), f"{state_dir}/high_water")
