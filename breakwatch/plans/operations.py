@@ -213,3 +213,28 @@ LEFT JOIN on_time o ON f.employee_id IS NOT DISTINCT FROM o.employee_id AND f.bu
 LEFT JOIN late l ON f.employee_id IS NOT DISTINCT FROM l.employee_id AND f.business_date = l.business_date
 WHERE coalesce(o.violations, 0) <> f.violations
 """
+
+
+def violation_risk_model(spark: SparkSession, tables_dir: str, *, train_share: float = 0.8) -> DataFrame:
+    """Predict whether an employee's coming business day will have a break violation.
+
+    Daily counts and hours come from one ordered pass over the cards; the
+    model trains on the earliest ``train_share`` of the business-date span
+    and scores the later days, one row per held-out employee-day.
+    """
+    from datetime import timedelta
+
+    from breakwatch.operators.risk import employee_day_features, train_and_score
+
+    profiled = profile_cards(tables.time_cards(spark, tables_dir))
+    counts = compliance.daily_violations(profiled, tables.break_rules(spark, tables_dir))
+    hours = profiled.groupBy(*KEYS).agg(F.sum("_session_micro").alias("_micro"))
+    cond = [counts[k].eqNullSafe(hours[k]) for k in KEYS]
+    daily = counts.join(hours, cond).select(
+        counts["employee_id"], counts["business_date"], counts["violations"],
+        (hours["_micro"] / F.lit(1_000_000.0)).alias("worked_hours"),
+    )
+    features = employee_day_features(daily)
+    lo, hi = features.agg(F.min("business_date"), F.max("business_date")).first()
+    split = lo + timedelta(days=int((hi - lo).days * train_share))
+    return train_and_score(features, split)
