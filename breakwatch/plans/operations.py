@@ -238,3 +238,49 @@ def violation_risk_model(spark: SparkSession, tables_dir: str, *, train_share: f
     lo, hi = features.agg(F.min("business_date"), F.max("business_date")).first()
     split = lo + timedelta(days=int((hi - lo).days * train_share))
     return train_and_score(features, split)
+
+
+# Synthetic cards for the roster over 2024-01-01..2024-01-30 with seed 42: the
+# same hashed draws written in DuckDB's dialect.
+GENERATE_TIME_CARDS_SQL = """
+WITH emp AS (
+    SELECT employee_id, row_number() OVER (ORDER BY employee_id) - 1 AS e
+    FROM (SELECT DISTINCT lower(trim(employee_id)) AS employee_id FROM roster WHERE employee_id IS NOT NULL)
+),
+days AS (
+    SELECT CAST(d AS DATE) AS business_date, row_number() OVER (ORDER BY d) - 1 AS di
+    FROM generate_series(TIMESTAMP '2024-01-01', TIMESTAMP '2024-01-30', INTERVAL 1 DAY) t(d)
+),
+grid AS (
+    SELECT employee_id, e, business_date, di,
+           CASE WHEN CAST('0x' || substr(md5(concat_ws('|', '42', 'n', employee_id,
+                     CAST(business_date AS VARCHAR))), 1, 8) AS BIGINT) % 2 = 0 THEN 3 ELSE 4 END AS n
+    FROM emp CROSS JOIN days
+),
+weights AS (
+    SELECT g.*, CAST('0x' || substr(md5(concat_ws('|', '42', 'w', employee_id, CAST(business_date AS VARCHAR),
+                CAST(r.i AS VARCHAR))), 1, 8) AS BIGINT) + 1 AS w
+    FROM grid g CROSS JOIN range(1, 5) r(i) WHERE r.i <= g.n
+),
+offsets AS (
+    SELECT employee_id, e, business_date, di, n,
+           CAST((480 * w) // sum(w) OVER (PARTITION BY employee_id, business_date) AS BIGINT) AS o
+    FROM weights
+),
+sorted AS (
+    SELECT employee_id, e, business_date, di, n, list_sort(list(o)) AS os,
+           CAST(business_date AS TIMESTAMP) + INTERVAL 8 HOUR AS opening,
+           CAST(business_date AS TIMESTAMP) + INTERVAL 22 HOUR AS closing
+    FROM offsets GROUP BY employee_id, e, business_date, di, n
+),
+cards AS (
+    SELECT employee_id, e, business_date, di, 0 AS k, opening AS st, opening + to_minutes(os[1]) AS en, closing FROM sorted
+    UNION ALL
+    SELECT employee_id, e, business_date, di, 1, opening + to_minutes(os[2]), opening + to_minutes(os[3]), closing FROM sorted
+    UNION ALL
+    SELECT employee_id, e, business_date, di, 2, opening + to_minutes(os[4]), closing, closing FROM sorted WHERE n = 4
+)
+SELECT CAST((e * 30 + di) * 3 + k AS BIGINT) AS id, employee_id, business_date, st AS start_date,
+       CASE WHEN en > st THEN en ELSE closing END AS end_date
+FROM cards
+"""
