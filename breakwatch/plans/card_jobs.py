@@ -178,7 +178,7 @@ def merge_overlapping_sessions(spark: SparkSession, tables_dir: str) -> DataFram
 
 def employee_id_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every raw spelling under which each employee id was delivered, with row counts."""
-    raw = tables.raw_time_cards(spark, tables_dir).dropDuplicates(["id"])
+    raw = tables.one_row_per(tables.raw_time_cards(spark, tables_dir), "id")
     return card_ops.employee_id_variants(raw)
 
 
@@ -275,7 +275,7 @@ def apply_card_corrections(spark: SparkSession, tables_dir: str, *, out_dir: str
 def corrected_violation_report(spark: SparkSession, tables_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """The violation report computed over the corrected cards."""
     merged = corr_ops.apply_card_corrections(
-        tables.time_cards(spark, tables_dir).dropDuplicates(["id"]),
+        tables.one_row_per(tables.time_cards(spark, tables_dir), "id"),
         tables.card_corrections(spark, tables_dir),
     )
     profiled = profile_cards(merged, tie_break=("source", "source_id"), distinct_on=None)

@@ -129,3 +129,12 @@ SELECT (SELECT max(id) FROM loaded) + row_number() OVER (ORDER BY line_id) AS id
 FROM accepted
 """
 )
+
+
+def _imported_daily_sql() -> str:
+    from breakwatch.plans.card_jobs import _cards_profile_sql
+
+    return _cards_profile_sql("WITH cards_in AS (" + APPEND_TIME_CARDS_SQL + ")", "id", "id") + "SELECT * FROM daily"
+
+
+IMPORTED_VIOLATION_REPORT_SQL = _imported_daily_sql()

@@ -48,7 +48,7 @@ def late_arrival_impact(spark: SparkSession, tables_dir: str, *, late_after_days
         profile_cards(cards.where(F.col("loaded_at") < on_time_cut)), rules
     ).withColumnRenamed("violations", "on_time_violations")
     late_counts = (
-        cards.dropDuplicates(["id"])
+        tables.one_row_per(cards, "id")
         .where(F.col("loaded_at") >= on_time_cut)
         .groupBy(*KEYS)
         .agg(F.count(F.lit(1)).alias("late_cards"))

@@ -36,7 +36,7 @@ def infer_punch_kinds(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def punch_day_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per employee-day: punch counts by kind, first and last punch, clocked out or not."""
-    distinct = tables.clock_punches(spark, tables_dir).dropDuplicates(["punch_id"])
+    distinct = tables.one_row_per(tables.clock_punches(spark, tables_dir), "punch_id")
     return punch_ops.punch_day_summary(distinct)
 
 

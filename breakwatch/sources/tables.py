@@ -41,11 +41,15 @@ def time_cards(spark: SparkSession, tables_dir: str) -> DataFrame:
     return raw.withColumn("employee_id", normalize_employee(F.col("employee_id")))
 
 
+def one_row_per(df: DataFrame, key: str) -> DataFrame:
+    """Collapse rows that share ``key`` (they are copies) into one; a partial aggregate per key."""
+    others = [c for c in df.columns if c != key]
+    return df.groupBy(key).agg(*[F.any_value(c).alias(c) for c in others]).select(*df.columns)
+
+
 def load_time_cards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per card id, employee ids normalised, every other value as delivered."""
-    return time_cards(spark, tables_dir).dropDuplicates(["id"]).select(
-        *schemas.TIME_CARDS.fieldNames()
-    )
+    return one_row_per(time_cards(spark, tables_dir), "id").select(*schemas.TIME_CARDS.fieldNames())
 
 
 def break_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -80,6 +84,4 @@ def card_imports(spark: SparkSession, tables_dir: str) -> DataFrame:
 def card_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Correction rows, one per correction_id (a batch delivered twice counts once)."""
     raw = read_table(spark, tables_dir, "card_corrections", schemas.CARD_CORRECTIONS)
-    return raw.withColumn("employee_id", normalize_employee(F.col("employee_id"))).dropDuplicates(
-        ["correction_id"]
-    )
+    return one_row_per(raw.withColumn("employee_id", normalize_employee(F.col("employee_id"))), "correction_id")

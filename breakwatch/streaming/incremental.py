@@ -65,7 +65,9 @@ def on_dates(dates: list, with_null: bool) -> Column:
 
 def append_new_rows(spark: SparkSession, batch: DataFrame, table: str, key: str, schema: StructType) -> tuple[list, bool]:
     """Append the batch rows whose ``key`` is new to ``table``; return the dates the batch names."""
-    distinct = batch.dropDuplicates([key])
+    from breakwatch.sources.tables import one_row_per
+
+    distinct = one_row_per(batch, key)
     dates, with_null = touched_dates(distinct)
     if not dates and not with_null:
         return dates, with_null
