@@ -12,6 +12,8 @@ from breakwatch.operators.rules import (
     crossed,
     late,
     pair_with_rules,
+    prepare_rules,
+    rules_fit_broadcast,
     short,
     violated,
 )
@@ -90,8 +92,6 @@ def violation_reasons_by_day(
     profiled: DataFrame, rules: DataFrame, *, broadcast_limit: int = DEFAULT_BROADCAST_LIMIT
 ) -> DataFrame:
     """Per employee-day, violations split into late-only, short-only and both; zero days kept."""
-    from breakwatch.operators.rules import prepare_rules, rules_fit_broadcast
-
     is_late = F.coalesce(late(), F.lit(False))
     is_short = F.coalesce(short(), F.lit(False))
     hit = violated() & F.col("rule_id").isNotNull()
@@ -148,8 +148,6 @@ def compare_first_session_modes(
     definition also violates when the first card counts, so the join keeps the
     wider set and the aggregate counts both.
     """
-    from breakwatch.operators.rules import prepare_rules, rules_fit_broadcast
-
     wide = violated(count_first_session=True)
     narrow = F.coalesce(violated(count_first_session=False), F.lit(False))
     aggs = [

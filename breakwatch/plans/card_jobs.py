@@ -21,7 +21,7 @@ from breakwatch.operators.sessions import KEYS, break_list as break_list_op
 from breakwatch.operators.sessions import daily_hours as daily_hours_op
 from breakwatch.operators.sessions import profile_cards, session_profile as session_profile_op
 from breakwatch.sources import tables
-from breakwatch.sources.sinks import output_path, write_and_read
+from breakwatch.sources.sinks import output_path, read_if_exists, write_and_read
 
 
 # ---------------------------------------------------------------- loading
@@ -63,11 +63,8 @@ def seed_rules_if_empty(
         path = None
     else:
         path = target
-        try:
-            current = spark.read.schema(schemas.BREAK_RULES).parquet(target)
-        except Exception as exc:  # a target that does not exist yet is empty
-            if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-                raise
+        current = read_if_exists(spark, target, schemas.BREAK_RULES)
+        if current is None:
             current = spark.createDataFrame([], schemas.BREAK_RULES)
     if not current.isEmpty():
         return current

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from breakwatch import schemas
+
 from breakwatch.operators import compliance
 from breakwatch.operators.generate import generate_time_cards as generate_op
 from breakwatch.operators.sessions import KEYS, daily_hours as daily_hours_op, profile_cards
 from breakwatch.sources import tables
-from breakwatch.sources.sinks import output_path, read_written, write_and_read, write_table
+from breakwatch.sources.sinks import output_path, read_if_exists, read_written, write_and_read, write_table
 
 
 def nightly_compliance_run(spark: SparkSession, tables_dir: str, *, out_dir: str | None = None) -> DataFrame:
@@ -25,8 +27,6 @@ def nightly_compliance_run(spark: SparkSession, tables_dir: str, *, out_dir: str
     rules_path = output_path(spark, "nightly/break_rules", out_dir)
     write_table(tables.load_time_cards(spark, tables_dir), cards_path, partition_by=["business_date"])
     write_table(tables.break_rules(spark, tables_dir), rules_path)
-    from breakwatch import schemas
-
     cards = read_written(spark, cards_path, schemas.TIME_CARDS)
     rules = read_written(spark, rules_path, schemas.BREAK_RULES)
     daily = compliance.daily_violations(profile_cards(cards, distinct_on=None), rules)
@@ -144,10 +144,7 @@ def incremental_daily_violations(
     cutoff, so the final table does not depend on the cadence; the default
     replays monthly runs to keep a catch-up from empty state short.
     """
-    from datetime import datetime, timedelta
-
-    from breakwatch import schemas
-    from breakwatch.streaming.incremental import HIGH_WATER, read_if_exists, refresh_daily_violations, state_folder
+    from breakwatch.streaming.incremental import HIGH_WATER, refresh_daily_violations, state_folder
 
     state = state_folder(spark, "incremental_daily_violations", tables_dir, out_dir)
     cards = tables.time_cards(spark, tables_dir)
@@ -222,8 +219,6 @@ def violation_risk_model(spark: SparkSession, tables_dir: str, *, train_share: f
     model trains on the earliest ``train_share`` of the business-date span
     and scores the later days, one row per held-out employee-day.
     """
-    from datetime import timedelta
-
     from breakwatch.operators.risk import employee_day_features, train_and_score
 
     profiled = profile_cards(tables.time_cards(spark, tables_dir))

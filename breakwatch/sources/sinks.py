@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -73,3 +74,13 @@ def write_and_read(
 def read_written(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read a table written by ``write_table`` with its schema and column order."""
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+
+
+def read_if_exists(spark: SparkSession, path: str, schema) -> DataFrame | None:
+    """The table written at ``path``, or None when nothing has been written there yet."""
+    try:
+        return read_written(spark, path, schema)
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc).lower():
+            return None
+        raise

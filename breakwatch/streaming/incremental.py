@@ -21,12 +21,12 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from breakwatch.sources.sinks import output_path, read_written, write_table
+from breakwatch.sources.tables import one_row_per
+from breakwatch.sources.sinks import output_path, read_if_exists, read_written, write_table
 
 DATE = "business_date"
 
@@ -37,15 +37,6 @@ def state_folder(spark: SparkSession, job: str, source: str, out_dir: str | None
     return output_path(spark, f"{job}/{tag}", out_dir)
 
 
-def read_if_exists(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:
-    try:
-        return read_written(spark, path, schema)
-    except AnalysisException as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc).lower():
-            return None
-        raise
-
-
 def touched_dates(batch: DataFrame) -> tuple[list, bool]:
     """Distinct non-NULL business dates of a batch, and whether NULL dates occur.
 
@@ -65,8 +56,6 @@ def on_dates(dates: list, with_null: bool) -> Column:
 
 def append_new_rows(spark: SparkSession, batch: DataFrame, table: str, key: str, schema: StructType) -> tuple[list, bool]:
     """Append the batch rows whose ``key`` is new to ``table``; return the dates the batch names."""
-    from breakwatch.sources.tables import one_row_per
-
     distinct = one_row_per(batch, key)
     dates, with_null = touched_dates(distinct)
     if not dates and not with_null:
