@@ -93,19 +93,24 @@ def _valid(cards: DataFrame) -> DataFrame:
     )
 
 
-def overlapping_sessions(distinct_cards: DataFrame, *, hot_rows: int | None = DEFAULT_HOT_ROWS) -> DataFrame:
+def overlapping_sessions(cards: DataFrame, *, hot_rows: int | None = DEFAULT_HOT_ROWS) -> DataFrame:
     """For each valid card, how many other valid cards of its employee-day it overlaps.
 
+    Re-delivered copies of a card give identical events, which sort next to
+    each other and are collapsed inside the ordered pass.
+
     Counted without pairing cards: card i overlaps the cards that start
     before it ends, minus those that end no later than it starts, minus
     itself.  Both counts are running counts over one time-ordered stream of
     start and end events per employee-day (ends sort before starts at equal
     times), so the work is a sort, not a self-join.
     """
-    valid = _valid(distinct_cards).select(*KEYS, "id", "start_date", "end_date")
+    valid = _valid(cards).select(*KEYS, "id", "start_date", "end_date")
     starts = valid.select(*KEYS, "id", F.col("start_date").alias("_t"), F.lit(1).alias("_kind"))
     ends = valid.select(*KEYS, "id", F.col("end_date").alias("_t"), F.lit(0).alias("_kind"))
     events = starts.unionByName(ends).withColumn(
+        "_event", F.col("id") * F.lit(2) + F.col("_kind")
+    ).withColumn(
         "_is_start", F.when(F.col("_kind") == 1, F.lit(1))
     ).withColumn("_is_end", F.when(F.col("_kind") == 0, F.lit(1)))
     scanned = ordered_group_scan(
@@ -113,30 +118,39 @@ def overlapping_sessions(distinct_cards: DataFrame, *, hot_rows: int | None = DE
         KEYS,
         ["_t", "_kind", "id"],
         running={"_starts_before": ("count", "_is_start"), "_ends_before": ("count", "_is_end")},
+        distinct_on="_event",
         chunk=epoch_minute(F.col("_t")),
         hot_rows=hot_rows,
     )
-    per_card = scanned.groupBy("id").agg(
+    # Both events of a card share its employee-day, so grouping by the day's
+    # keys plus the card id reuses the scan's partitioning: no extra shuffle.
+    per_card = scanned.groupBy(*KEYS, "id").agg(
         F.max(F.when(F.col("_kind") == 0, F.col("_starts_before"))).alias("_s"),
         F.max(F.when(F.col("_kind") == 1, F.col("_ends_before"))).alias("_e"),
     )
-    return valid.join(per_card, "id").select(
+    return per_card.select(
         "id", *KEYS, (F.col("_s") - F.col("_e") - F.lit(1)).cast("long").alias("overlaps")
     )
 
 
-def merge_overlapping_sessions(distinct_cards: DataFrame, *, hot_rows: int | None = DEFAULT_HOT_ROWS) -> DataFrame:
+def merge_overlapping_sessions(cards: DataFrame, *, hot_rows: int | None = DEFAULT_HOT_ROWS) -> DataFrame:
     """Per employee-day, maximal blocks of time covered by valid cards (touching cards merge).
 
     Gaps and islands: a card opens a new block when it starts after every
     earlier card has ended (running maximum of ends); each card then belongs
     to the block opened by the latest block-opening start at or before it.
     """
-    valid = _valid(distinct_cards).select(*KEYS, "id", "start_date", "end_date")
+    valid = _valid(cards).select(*KEYS, "id", "start_date", "end_date")
     order = ["start_date", "end_date", "id"]
     chunk = epoch_minute(F.col("start_date"))
     first = ordered_group_scan(
-        valid, KEYS, order, running={"_max_end": ("max", "end_date")}, chunk=chunk, hot_rows=hot_rows
+        valid,
+        KEYS,
+        order,
+        running={"_max_end": ("max", "end_date")},
+        distinct_on="id",
+        chunk=chunk,
+        hot_rows=hot_rows,
     )
     flagged = first.withColumn(
         "_opens",

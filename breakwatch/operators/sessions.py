@@ -106,19 +106,23 @@ def break_list(cards: DataFrame, *, hot_rows: int | None = DEFAULT_HOT_ROWS) ->
     )
 
 
-def daily_hours(distinct_cards: DataFrame) -> DataFrame:
+def daily_hours(cards: DataFrame, *, hot_rows: int | None = DEFAULT_HOT_ROWS) -> DataFrame:
     """Worked hours, card counts, first start and last end per employee-day.
 
-    Takes one row per card id.  No ordering is needed, so this is a plain
-    two-phase aggregate (partial aggregation before the shuffle).
+    The copies of a card are collapsed by the ordered pass, and the
+    aggregate then runs on the partitioning that pass already produced.
     """
-    minutes = epoch_minute(F.col("end_date")) - epoch_minute(F.col("start_date"))
-    return distinct_cards.groupBy(*KEYS).agg(
+    return day_totals(profile_cards(cards, hot_rows=hot_rows))
+
+
+def day_totals(profiled: DataFrame) -> DataFrame:
+    """Per employee-day totals of profiled cards."""
+    return profiled.groupBy(*KEYS).agg(
         F.count(F.lit(1)).alias("cards"),
         F.count(F.when(F.col("start_date").isNotNull() & F.col("end_date").isNull(), 1)).alias(
             "open_cards"
         ),
-        micro_hours_to_decimal(F.sum(minutes_to_micro_hours(minutes))).alias("worked_hours"),
+        micro_hours_to_decimal(F.sum("_session_micro")).alias("worked_hours"),
         F.min("start_date").alias("first_start"),
         F.max("end_date").alias("last_end"),
     )

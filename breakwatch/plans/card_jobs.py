@@ -88,7 +88,7 @@ def break_list(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def daily_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Worked hours, card counts, first start and last end per employee-day."""
-    return daily_hours_op(tables.load_time_cards(spark, tables_dir))
+    return daily_hours_op(tables.time_cards(spark, tables_dir))
 
 
 def weekly_hours_by_employee(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -165,12 +165,12 @@ def deduped_violation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def overlapping_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each valid card, how many other cards of its employee-day it overlaps."""
-    return card_ops.overlapping_sessions(tables.load_time_cards(spark, tables_dir))
+    return card_ops.overlapping_sessions(tables.time_cards(spark, tables_dir))
 
 
 def merge_overlapping_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per employee-day, the blocks of time covered by at least one card."""
-    return card_ops.merge_overlapping_sessions(tables.load_time_cards(spark, tables_dir))
+    return card_ops.merge_overlapping_sessions(tables.time_cards(spark, tables_dir))
 
 
 def employee_id_variants(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -83,7 +83,7 @@ def approx_distinct_employees_per_day(spark: SparkSession, tables_dir: str, *, l
 
 def approx_daily_hours_quantiles(spark: SparkSession, tables_dir: str, *, accuracy: int = 10_000) -> DataFrame:
     """Approximate median, 90th and 99th percentile of daily worked hours per month."""
-    daily = daily_hours_op(tables.load_time_cards(spark, tables_dir)).where(
+    daily = daily_hours_op(tables.time_cards(spark, tables_dir)).where(
         F.col("business_date").isNotNull() & F.col("worked_hours").isNotNull()
     )
     q = F.percentile_approx(F.col("worked_hours").cast("double"), [0.5, 0.9, 0.99], accuracy)

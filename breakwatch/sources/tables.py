@@ -42,9 +42,13 @@ def time_cards(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def one_row_per(df: DataFrame, key: str) -> DataFrame:
-    """Collapse rows that share ``key`` (they are copies) into one; a partial aggregate per key."""
-    others = [c for c in df.columns if c != key]
-    return df.groupBy(key).agg(*[F.any_value(c).alias(c) for c in others]).select(*df.columns)
+    """One row per ``key``: rows sharing it are exact copies, so a plain distinct collapses them.
+
+    The tables promise that rows equal in their id are copies.  ``distinct``
+    plans as a hash aggregate with map-side combining, so a heavily
+    re-delivered row never lands whole on one task.
+    """
+    return df.distinct()
 
 
 def load_time_cards(spark: SparkSession, tables_dir: str) -> DataFrame:
