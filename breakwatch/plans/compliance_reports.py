@@ -479,3 +479,63 @@ WHERE CAST(('0x' || substr(md5(concat_ws('|', '42', coalesce(employee_id, chr(0)
             coalesce(CAST(business_date AS VARCHAR), chr(0)))), 1, 8)) AS BIGINT) / 4294967296.0 < 0.01
 """
 )
+
+
+def weekly_violation_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per employee and week: violations against the employee's average over the four weeks before.
+
+    Weeks start on Monday.  ``trailing_average`` is the mean weekly count over
+    the employee's worked weeks among the four preceding weeks (NULL when
+    there are none) and ``change`` is this week's count minus it.  The window
+    runs per employee over weekly rows, so it never holds more rows than
+    there are weeks in the data.
+    """
+    from pyspark.sql import Window
+
+    from breakwatch.functions.timecalc import week_start
+
+    daily = daily_violations(spark, tables_dir).where(
+        F.col("employee_id").isNotNull() & F.col("business_date").isNotNull()
+    )
+    weekly = daily.groupBy("employee_id", week_start(F.col("business_date")).alias("week_start")).agg(
+        F.count(F.lit(1)).alias("days"),
+        F.count(F.when(F.col("violations") > 0, 1)).alias("violating_days"),
+        F.sum("violations").cast("long").alias("violations"),
+    )
+    before = (
+        Window.partitionBy("employee_id")
+        .orderBy(F.unix_date("week_start"))
+        .rangeBetween(-28, -7)
+    )
+    trailing = F.avg(F.col("violations").cast("double")).over(before)
+    return weekly.select(
+        "employee_id",
+        "week_start",
+        "days",
+        "violating_days",
+        "violations",
+        trailing.alias("trailing_average"),
+        (F.col("violations").cast("double") - trailing).alias("change"),
+    )
+
+
+WEEKLY_VIOLATION_TREND_SQL = (
+    DAILY_VIOLATIONS_SQL
+    + """
+, weekly AS (
+    SELECT employee_id, CAST(date_trunc('week', business_date) AS DATE) AS week_start,
+           CAST(count(*) AS BIGINT) AS days,
+           CAST(count(*) FILTER (WHERE violations > 0) AS BIGINT) AS violating_days,
+           CAST(sum(violations) AS BIGINT) AS violations
+    FROM daily WHERE employee_id IS NOT NULL AND business_date IS NOT NULL GROUP BY 1, 2
+), trend AS (
+    SELECT *, avg(CAST(violations AS DOUBLE)) OVER (
+                  PARTITION BY employee_id ORDER BY date_diff('day', DATE '1970-01-01', week_start)
+                  RANGE BETWEEN 28 PRECEDING AND 7 PRECEDING) AS trailing_average
+    FROM weekly
+)
+SELECT employee_id, week_start, days, violating_days, violations, trailing_average,
+       CAST(violations AS DOUBLE) - trailing_average AS change
+FROM trend
+"""
+)
