@@ -169,3 +169,51 @@ def compare_first_session_modes(
         "first_session_violations",
         (F.col("first_session_violations") - F.col("default_violations")).cast("int").alias("difference"),
     )
+
+
+def threshold_sensitivity(
+    profiled: DataFrame,
+    rules: DataFrame,
+    shifts_minutes: tuple[int, ...] = (-30, -15, 0, 15, 30),
+    *,
+    broadcast_limit: int = DEFAULT_BROADCAST_LIMIT,
+) -> DataFrame:
+    """Violations if every rule's threshold moved by each shift, summarised per shift.
+
+    Each shift must be a whole number of minutes that is a multiple of 3, so
+    that it is an exact number of micro-hours.  The rule table is expanded by
+    the shifts (rules x shifts rows) and paired with the cards in one join;
+    per-day counts for every shift come from one aggregate.
+    """
+    if any(s % 3 for s in shifts_minutes):
+        raise ValueError("threshold shifts must be multiples of 3 minutes")
+    if not rules_fit_broadcast(rules, max(broadcast_limit // max(len(shifts_minutes), 1), 1)):
+        raise ValueError("rule table too large for the sensitivity sweep")
+    shifted = (
+        prepare_rules(rules)
+        .withColumn("_shift", F.explode(F.array(*[F.lit(s) for s in shifts_minutes])))
+        # One minute is 10^6 / 60 micro-hours; for multiples of 3 minutes the
+        # shift is exactly (minutes / 3) * 50000.
+        .withColumn("_delta", (F.col("_shift") / F.lit(3)).cast("long") * F.lit(50_000))
+        .withColumn("_after_micro", F.col("_after_micro") + F.col("_delta"))
+        .withColumn("_deadline_micro", F.col("_deadline_micro") + F.col("_delta"))
+    )
+    joined = profiled.join(F.broadcast(shifted), violated(), "left")
+    per_day = joined.groupBy(*KEYS).agg(
+        *[F.count(F.when(F.col("_shift") == s, 1)).alias(f"_v{i}") for i, s in enumerate(shifts_minutes)]
+    )
+    stacked = per_day.select(
+        F.explode(
+            F.array(
+                *[
+                    F.struct(F.lit(s).alias("shift_minutes"), F.col(f"_v{i}").alias("violations"))
+                    for i, s in enumerate(shifts_minutes)
+                ]
+            )
+        ).alias("r")
+    )
+    return stacked.groupBy(F.col("r.shift_minutes").alias("shift_minutes")).agg(
+        F.count(F.lit(1)).alias("employee_days"),
+        F.count(F.when(F.col("r.violations") > 0, 1)).alias("violating_days"),
+        F.sum("r.violations").cast("long").alias("violations"),
+    )

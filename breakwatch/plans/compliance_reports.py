@@ -539,3 +539,46 @@ SELECT employee_id, week_start, days, violating_days, violations, trailing_avera
 FROM trend
 """
 )
+
+
+def rule_threshold_sensitivity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the violation totals would move if every rule threshold came 30 or 15 minutes earlier or later.
+
+    One row per shift (-30, -15, 0, +15, +30 minutes): employee-days,
+    violating days and violations.  The 0 row equals the daily counts'
+    totals; the others show how close the workforce runs to each threshold.
+    """
+    return compliance.threshold_sensitivity(
+        profiled_cards(spark, tables_dir), tables.break_rules(spark, tables_dir)
+    )
+
+
+RULE_THRESHOLD_SENSITIVITY_SQL = (
+    PROFILE_CTE_SQL
+    + """
+, shifts AS (SELECT unnest([-30, -15, 0, 15, 30]) AS shift_minutes),
+shifted AS (
+    SELECT r.rule_id, r.min_break_minutes, s.shift_minutes,
+           r.after_micro + (s.shift_minutes // 3) * 50000 AS after_micro,
+           r.deadline_micro + (s.shift_minutes // 3) * 50000 AS deadline_micro
+    FROM rules r CROSS JOIN shifts s
+),
+days AS (SELECT DISTINCT employee_id, business_date FROM prof2),
+grid AS (SELECT d.*, s.shift_minutes FROM days d CROSS JOIN shifts s),
+counts AS (
+    SELECT p.employee_id, p.business_date, r.shift_minutes, count(*) AS n
+    FROM prof2 p JOIN shifted r ON """
+    + VIOLATED_SQL
+    + """
+    GROUP BY ALL
+)
+SELECT g.shift_minutes, CAST(count(*) AS BIGINT) AS employee_days,
+       CAST(count(*) FILTER (WHERE coalesce(c.n, 0) > 0) AS BIGINT) AS violating_days,
+       CAST(coalesce(sum(c.n), 0) AS BIGINT) AS violations
+FROM grid g LEFT JOIN counts c
+  ON g.employee_id IS NOT DISTINCT FROM c.employee_id
+ AND g.business_date IS NOT DISTINCT FROM c.business_date
+ AND g.shift_minutes = c.shift_minutes
+GROUP BY g.shift_minutes
+"""
+)
