@@ -18,6 +18,7 @@ to the plain window result; only the work is spread over many tasks.
 
 from __future__ import annotations
 
+from collections import OrderedDict
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -91,7 +92,31 @@ _SAMPLED_ROWS_PER_HOT_GROUP = 1_000
 _MAX_LISTED_HOT_GROUPS = 10_000
 
 
+# Hot-group lists by the plan they were found for.  Reusing one only steers
+# how groups are scanned, never what the scan returns, so a list that is
+# out of date costs speed, not correctness.
+_HOT_LISTS: OrderedDict = OrderedDict()
+_HOT_LIST_CACHE_SIZE = 64
+
+
 def _hot_groups(keyed: DataFrame, hot_rows: int) -> DataFrame | None:
+    key = (keyed.select("_gk").semanticHash(), hot_rows)
+    if key in _HOT_LISTS:
+        _HOT_LISTS.move_to_end(key)
+        listed, schema = _HOT_LISTS[key]
+    else:
+        listed, schema = _find_hot_groups(keyed, hot_rows)
+        _HOT_LISTS[key] = (listed, schema)
+        if len(_HOT_LISTS) > _HOT_LIST_CACHE_SIZE:
+            _HOT_LISTS.popitem(last=False)
+    if listed is None:
+        return None
+    if isinstance(listed, DataFrame):
+        return listed
+    return F.broadcast(keyed.sparkSession.createDataFrame(listed, schema))
+
+
+def _find_hot_groups(keyed: DataFrame, hot_rows: int):
     """Groups with more than about ``hot_rows`` rows, or None when there are none.
 
     Counting every group exactly would cost a full aggregation; a seeded
@@ -113,13 +138,12 @@ def _hot_groups(keyed: DataFrame, hot_rows: int) -> DataFrame | None:
     )
     listed = candidates.limit(_MAX_LISTED_HOT_GROUPS + 1).collect()
     if not listed:
-        return None
+        return None, None
     if len(listed) <= _MAX_LISTED_HOT_GROUPS:
-        spark = keyed.sparkSession
-        return F.broadcast(spark.createDataFrame(listed, candidates.schema))
+        return listed, candidates.schema
     # Too many hot groups to list: join with the aggregate and let adaptive
     # execution pick the join strategy from its runtime size.
-    return candidates
+    return candidates, None
 
 
 class _Spec:

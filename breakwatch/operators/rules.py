@@ -69,9 +69,21 @@ def _floor_hours(micro: Column) -> Column:
     return ((micro - F.pmod(micro, unit)) / unit).cast("long")
 
 
+_FITS: dict = {}
+
+
 def rules_fit_broadcast(rules: DataFrame, limit: int) -> bool:
-    """Whether the rule table is small enough to ship to every task."""
-    return rules.limit(limit + 1).count() <= limit
+    """Whether the rule table is small enough to ship to every task.
+
+    The answer is kept per rule-table plan for the session, so the many
+    reports of one run check the table once.
+    """
+    key = (rules.semanticHash(), limit)
+    if key not in _FITS:
+        if len(_FITS) > 256:
+            _FITS.clear()
+        _FITS[key] = rules.limit(limit + 1).count() <= limit
+    return _FITS[key]
 
 
 def pair_with_rules(
