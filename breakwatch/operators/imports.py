@@ -10,7 +10,7 @@ from breakwatch.functions.text import is_blank, parse_date_text, parse_timestamp
 
 
 def _parsed(lines: DataFrame) -> DataFrame:
-    # Parse once per field, then judge the line from the parsed columns.
+    # Parse once per field, then classify the line from the parsed columns.
     parsed = lines.select(
         "line_id",
         normalize_employee(F.col("employee_id")).alias("employee_id"),

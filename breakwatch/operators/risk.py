@@ -6,7 +6,7 @@ mean worked hours over the trailing four weeks, the number of days worked in
 that window, the previous worked day's count and the gap since it.  The
 windows run per employee over daily rows, so a window never holds more rows
 than there are calendar days in the data.  The model is a distributed
-logistic regression trained on earlier dates and judged on later ones.
+logistic regression trained on earlier dates and evaluated on later ones.
 """
 
 from __future__ import annotations

@@ -88,7 +88,7 @@ parsed AS (
         END AS en
     FROM t
 ),
-judged AS (
+classified AS (
     SELECT *,
         CASE WHEN day IS NULL THEN 'business_date'
              WHEN coalesce(s, '') = '' OR st IS NULL THEN 'start'
@@ -103,14 +103,14 @@ IMPORT_CARD_TEXT_SQL = (
     + """
 SELECT line_id, employee_id, day AS business_date, CAST(st AS TIMESTAMP) AS start_date,
        CAST(CASE WHEN coalesce(e, '') <> '' THEN en END AS TIMESTAMP) AS end_date
-FROM judged WHERE reason IS NULL
+FROM classified WHERE reason IS NULL
 """
 )
 
 CARD_IMPORT_REJECTS_SQL = (
     PARSED_LINES_CTE_SQL
     + """
-SELECT line_id, reason, start_text AS raw_start, end_text AS raw_end FROM judged WHERE reason IS NOT NULL
+SELECT line_id, reason, start_text AS raw_start, end_text AS raw_end FROM classified WHERE reason IS NOT NULL
 """
 )
 

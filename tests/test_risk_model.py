@@ -1,4 +1,4 @@
-"""The risk model learns a pattern that earlier days reveal, judged on held-out later days."""
+"""The risk model learns a pattern that earlier days reveal, evaluated on held-out later days."""
 
 from datetime import date, timedelta
 
