@@ -9,6 +9,8 @@ Spark's commit protocol only exposes the files of a finished job.
 
 from __future__ import annotations
 
+import re
+import tempfile
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -16,13 +18,26 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The cluster-wide folder named by ``spark.checkpoint.dir``."""
-    folder = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    """The cluster-wide folder named by ``spark.checkpoint.dir``.
+
+    A local session, whose only process sees every file, gets a temporary
+    folder when it names none; on a cluster the setting is required.
+    """
+    use_shared_checkpoints(spark)
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
+
+
+def use_shared_checkpoints(spark: SparkSession) -> None:
+    """Make ``DataFrame.checkpoint`` write to the cluster-wide folder."""
+    context = spark.sparkContext
+    if context.getCheckpointDir():
+        return
+    folder = spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
-        raise ValueError(
-            "spark.checkpoint.dir is not set: configure a shared folder for outputs and checkpoints"
-        )
-    return folder.rstrip("/")
+        if not re.fullmatch(r"local(\[[^\]]*\])?", context.master):
+            raise ValueError("spark.checkpoint.dir is not set: configure a shared folder for outputs and checkpoints")
+        folder = tempfile.mkdtemp(prefix="breakwatch-")
+    context.setCheckpointDir(folder)
 
 
 def output_path(spark: SparkSession, name: str, out_dir: str | None = None) -> str:
