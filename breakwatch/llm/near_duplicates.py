@@ -12,12 +12,14 @@ when the Jaccard similarity of their sets reaches a threshold.  The search:
 3. Values that nobody else has can never match.  A document left with fewer
    than ``min_matches`` shared values leaves too, and the others keep only their
    rarest shared postings, again as many as the prefix rule needs.
-4. Every document is first compared with one hub, the best connected document
-   of its postings.  That joins large groups with one comparison for each
-   member.  After that, postings are merged only between documents that are not yet
-   in one group, and pairs are skipped whose unmatched coordinates, sizes or
-   distances to a common hub rule out the threshold.
-5. Every link is confirmed on the full shingle sets.
+4. Every document is first compared with its hub, the best connected document
+   of its postings, and with that one's hub.  That joins large groups with two
+   comparisons for each member at most.
+5. After that, only documents that are not yet in one group are compared.  Two
+   that are close to one hub differ exactly where their differences from the hub
+   differ, and these are short lists.  For all others the postings are merged,
+   skipping pairs whose unmatched coordinates or sizes rule out the threshold.
+6. Every link is confirmed on full shingle sets, or on full differences from a common hub.
 
 At a similarity of exactly 0.85 a pair of documents is missed with a
 probability below 1e-5 for the default signature; closer pairs far less often.
@@ -30,7 +32,7 @@ from itertools import chain
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from breakwatch.llm.batches import read_corpus, slices, text_or_empty
@@ -39,6 +41,10 @@ from breakwatch.sources.sinks import use_shared_checkpoints
 
 COORDINATES = 64
 MIN_MATCHES = 41
+# A document this similar to its hub (percent) is compared through their differences.
+HUB_PERCENT = 60
+# Documents whose sets are compared are found by broadcasting their ids, up to this many.
+BROADCAST_IDS = 1_000_000
 # Shingles hashed against all coordinates at a time.
 _HASH_ROWS = 16_384
 
@@ -80,22 +86,20 @@ def _minhash(shingles: np.ndarray, factors: np.ndarray, offsets: np.ndarray) ->
     for i in range(0, len(shingles), _HASH_ROWS):
         part = shingles[i : i + _HASH_ROWS]
         low = np.minimum(low, (factors[:, None] * part + offsets[:, None]).min(axis=1))
-    return low >> np.uint64(32)
+    return (low >> np.uint64(32)).astype(np.uint32).view(np.int32)
 
 
 def shingle_signatures(docs: DataFrame, shingle_words: int = 5, coordinates: int = COORDINATES) -> DataFrame:
     """``doc_id, n_shingles, set_key, signature`` of every document.
 
     ``set_key`` is a 128-bit digest of the shingle set; an empty set has none.
-    Each signature entry holds its coordinate in the upper and its value in the
-    lower 32 bits.
+    The signature has one 32-bit value for each coordinate.
     """
     from hashlib import blake2b
 
     draws = np.random.default_rng(20240501)
     factors = draws.integers(1, 2**63, coordinates, np.uint64) * np.uint64(2) + np.uint64(1)
     offsets = draws.integers(0, 2**63, coordinates, np.uint64)
-    coordinate = np.arange(coordinates, dtype=np.uint64) << np.uint64(32)
 
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -104,14 +108,14 @@ def shingle_signatures(docs: DataFrame, shingle_words: int = 5, coordinates: int
                 rows = []
                 for s in _shingle_sets(texts[a:b], shingle_words):
                     key = blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None
-                    signature = (coordinate | _minhash(s, factors, offsets)).view(np.int64) if len(s) else None
+                    signature = _minhash(s, factors, offsets) if len(s) else None
                     rows.append((len(s), key, signature))
                 out = pd.DataFrame(rows, columns=["n_shingles", "set_key", "signature"])
                 out.insert(0, "doc_id", batch["doc_id"].iloc[a:b].array)
                 yield out
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_or_empty().alias("text")).mapInPandas(
-        sign, "doc_id long, n_shingles long, set_key binary, signature array<long>"
+        sign, "doc_id long, n_shingles long, set_key binary, signature array<int>"
     )
 
 
@@ -126,18 +130,22 @@ def _full_sets(docs: DataFrame, wanted: DataFrame, shingle_words: int) -> DataFr
                 yield pd.DataFrame({"doc_id": batch["doc_id"].iloc[a:b].array, "shingles": sets})
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_or_empty().alias("text"))
+    if wanted.count() <= BROADCAST_IDS:
+        wanted = F.broadcast(wanted)
     return texts.join(wanted, "doc_id", "left_semi").mapInPandas(shingle, "doc_id long, shingles array<long>")
 
 
-def _with_similarity(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """``pairs(a, b)`` with the exact size of both sets' intersection and union."""
+def _with_similarity(pairs: DataFrame, sets: DataFrame, apart: Column | None = None) -> DataFrame:
+    """``pairs(a, b)`` with the exact size of both sets' intersection and union; ``apart`` may use the sets."""
     left = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("_sa"))
     right = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("_sb"))
     both = F.size(F.array_intersect("_sa", "_sb"))
     return (
         pairs.join(left, "a")
         .join(right, "b")
-        .select(*pairs.columns, both.alias("both"), (F.size("_sa") + F.size("_sb") - both).alias("either"))
+        .withColumn("both", both)
+        .withColumn("either", F.size("_sa") + F.size("_sb") - F.col("both"))
+        .select(*pairs.columns, "both", "either", *([] if apart is None else [apart.alias("apart")]))
     )
 
 
@@ -146,7 +154,11 @@ def _postings(classes: DataFrame, coordinates: int, min_matches: int) -> DataFra
 
     ``doc_id, n_shingles, shared, lone (bit per coordinate that nobody shares), prefix``.
     """
-    entries = classes.select("doc_id", "n_shingles", F.explode("signature").alias("entry"))
+    # A posting's key holds the coordinate in the upper and the value in the lower 32 bits.
+    low = F.col("value").cast("long").bitwiseAND(F.lit(0xFFFFFFFF))
+    entries = classes.select("doc_id", "n_shingles", F.posexplode("signature").alias("coordinate", "value")).select(
+        "doc_id", "n_shingles", F.shiftleft(F.col("coordinate").cast("long"), 32).bitwiseOR(low).alias("entry")
+    )
 
     def shared(posted: DataFrame) -> DataFrame:
         met = posted.groupBy("entry").agg(F.count(F.lit(1)).alias("met")).where("met > 1")
@@ -197,43 +209,75 @@ def near_duplicate_links(
     sets = _full_sets(docs, posted.select("doc_id"), shingle_words).dropDuplicates(["doc_id"]).checkpoint()
     similar = F.col("both") * 100 >= F.col("either") * min_percent
 
-    # One comparison for each document: with the best connected document of its postings.
     under = posted.select("doc_id", F.struct("shared", -F.col("doc_id")).alias("rank"), F.explode("prefix").alias("entry"))
     best = under.groupBy("entry").agg(F.max("rank").alias("hub"))
     hubs = under.join(best, "entry").groupBy("doc_id").agg(F.max("hub").alias("hub"))
-    spokes = hubs.select(F.col("doc_id").alias("a"), (-F.col("hub.col2")).alias("b"))
-    measured = _with_similarity(spokes, sets).checkpoint()
+    first = hubs.select(F.col("doc_id").alias("a"), (-F.col("hub.col2")).alias("b"), F.lit(1).alias("step")).checkpoint()
+    # A hub's own hub is better connected still; comparing with it as well brings side groups to the centre.
+    onward = first.select(F.col("a").alias("b"), F.col("b").alias("further")).where("b != further")
+    second = first.join(onward, "b").select("a", F.col("further").alias("b"), F.lit(2).alias("step"))
+    spokes = first.union(second)
+    near_hub = F.col("both") * 100 >= F.col("either") * HUB_PERCENT
+    differences = F.concat(F.array_except("_sa", "_sb"), F.array_except("_sb", "_sa"))
+    measured = _with_similarity(spokes, sets, F.when(near_hub, differences)).checkpoint()
     hub_links = measured.where(similar & (F.col("a") != F.col("b"))).select("a", "b")
     groups = connected_components(hub_links)
 
-    # Merge postings between different groups only.
-    known = measured.select(
-        F.col("a").alias("doc_id"), F.col("b").alias("hub"), (1 - F.col("both") / F.col("either")).alias("far")
-    )
+    hub = F.struct(F.col("apart").isNotNull().alias("near"), "step", F.col("b").alias("hub"), "apart")
+    known = measured.groupBy(F.col("a").alias("doc_id")).agg(F.max(hub).alias("known")).select("doc_id", "known.hub", "known.apart")
     members = (
         posted.join(known, "doc_id")
         .join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
         .withColumn("component", F.coalesce("component", "doc_id"))
+        .checkpoint()
+    )
+    hub_pairs = _links_around_hubs(members, min_percent)
+    pairs = _posting_pairs(members, min_percent, coordinates - min_matches, 64 - coordinates)
+    late_links = _with_similarity(pairs, sets).where(similar).select("a", "b")
+    return hub_links.union(hub_pairs).union(late_links)
+
+
+def _links_around_hubs(members: DataFrame, min_percent: int) -> DataFrame:
+    """Links between documents of different groups that are close to one hub.
+
+    Two sets differ in the elements that exactly one of their differences from the hub has.
+    """
+    near = members.where(F.col("apart").isNotNull()).select("doc_id", "component", "hub", "n_shingles", "apart")
+    x, y = near.alias("x"), near.alias("y")
+    sizes = F.col("x.n_shingles") + F.col("y.n_shingles")
+    most = sizes * (100 - min_percent) / (100 + min_percent) + 1e-6
+    own, other = F.size("x.apart"), F.size("y.apart")
+    return x.join(
+        y,
+        (F.col("x.hub") == F.col("y.hub"))
+        & (F.col("x.doc_id") < F.col("y.doc_id"))
+        & (F.col("x.component") != F.col("y.component"))
+        & (F.abs(own - other) <= most)
+        & (own + other - 2 * F.size(F.array_intersect("x.apart", "y.apart")) <= most),
+    ).select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"))
+
+
+def _posting_pairs(members: DataFrame, min_percent: int, may_differ: int, unused_bits: int) -> DataFrame:
+    """Pairs of different groups that meet in a posting and may be similar; those around one hub are left out."""
+    posted = (
+        members.withColumn("near", F.col("apart").isNotNull())
         .select("*", F.posexplode("prefix").alias("at", "entry"))
         .withColumn("earlier", F.slice("prefix", F.lit(1), F.col("at")))
-        .drop("prefix", "at", "shared")
+        .drop("prefix", "at", "shared", "apart")
     )
-    x, y = members.alias("x"), members.alias("y")
-    unmatched = F.bit_count(F.col("x.lone").bitwiseOR(F.col("y.lone"))) - (64 - coordinates)
-    apart = 1 - min_percent / 100 + 1e-9
-    pairs = x.join(
+    x, y = posted.alias("x"), posted.alias("y")
+    unmatched = F.bit_count(F.col("x.lone").bitwiseOR(F.col("y.lone"))) - unused_bits
+    return x.join(
         y,
         (F.col("x.entry") == F.col("y.entry"))
         & (F.col("x.doc_id") < F.col("y.doc_id"))
         & (F.col("x.component") != F.col("y.component"))
+        & ~((F.col("x.hub") == F.col("y.hub")) & F.col("x.near") & F.col("y.near"))
         & (F.least("x.n_shingles", "y.n_shingles") * 100 >= F.greatest("x.n_shingles", "y.n_shingles") * min_percent)
-        & (unmatched <= coordinates - min_matches)
-        & ((F.col("x.hub") != F.col("y.hub")) | (F.abs(F.col("x.far") - F.col("y.far")) <= apart))
+        & (unmatched <= may_differ)
         # Each pair once, where its postings first meet.
         & ~F.arrays_overlap("x.earlier", "y.earlier"),
     ).select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"))
-    late_links = _with_similarity(pairs, sets).where(similar).select("a", "b")
-    return hub_links.union(late_links)
 
 
 def near_duplicates(
