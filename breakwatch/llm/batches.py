@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sized
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,13 +22,14 @@ def text_or_empty(column: str = "text") -> Column:
     return F.coalesce(F.col(column), F.lit(""))
 
 
-def slices(texts: Sequence[str], limit: int = SLICE_CHARS) -> Iterator[tuple[int, int]]:
-    """Ranges of neighbouring texts with at most ``limit`` characters together."""
-    start, held = 0, 0
+def slices(texts: Iterable[Sized], limit: int = SLICE_CHARS) -> Iterator[tuple[int, int]]:
+    """Ranges of neighbouring texts (or arrays) with at most ``limit`` characters (or entries) together."""
+    start, held, end = 0, 0, 0
     for i, text in enumerate(texts):
         if i > start and held + len(text) > limit:
             yield start, i
             start, held = i, 0
         held += len(text)
-    if start < len(texts):
-        yield start, len(texts)
+        end = i + 1
+    if start < end:
+        yield start, end

@@ -26,7 +26,7 @@ import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from breakwatch.llm.batches import read_corpus, text_or_empty
+from breakwatch.llm.batches import read_corpus, slices, text_or_empty
 from breakwatch.sources.sinks import use_shared_checkpoints
 
 #: How byte-level BPE vocabularies of this family split a text into pre-tokens.
@@ -35,6 +35,8 @@ MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 # Characters of a chunk, and those that it shares with the next one.
 CHUNK_CHARS = 50_000
 OVERLAP_CHARS = 2_000
+# Characters or ids whose results are handed back to Spark together.
+_SLICE = 500_000
 
 
 @dataclass(frozen=True)
@@ -54,12 +56,14 @@ class BytePairVocabulary:
         return _encoding(self.ranks, self.pattern)
 
 
+def _rank_table(ranks: bytes) -> Iterator[tuple[bytes, int]]:
+    return ((base64.b64decode(token), int(rank)) for token, rank in map(bytes.split, ranks.splitlines()))
+
+
 @lru_cache(maxsize=4)
 def _encoding(ranks: bytes, pattern: str) -> tiktoken.Encoding:
-    table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-    return tiktoken.Encoding(
-        blake2b(ranks, digest_size=8).hexdigest(), pat_str=pattern, mergeable_ranks=table, special_tokens={}
-    )
+    name = blake2b(ranks, digest_size=8).hexdigest()
+    return tiktoken.Encoding(name, pat_str=pattern, mergeable_ranks=dict(_rank_table(ranks)), special_tokens={})
 
 
 def chunk_boundaries(text: str, start: int, pattern: str, chunk: int, overlap: int) -> tuple[list[int], list[int]]:
@@ -91,7 +95,9 @@ def encode_texts(texts: Column, vocabulary: BytePairVocabulary) -> Column:
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encoding = vocabulary.encoding()
         for batch in batches:
-            yield pd.Series([np.array(encoding.encode_ordinary(t), np.int32) for t in batch], dtype=object)
+            # Handed on in small slices: ids take more memory than the texts.
+            for a, b in slices(batch, _SLICE):
+                yield pd.Series([np.array(encoding.encode_ordinary(t), np.int32) for t in batch.iloc[a:b]], dtype=object)
 
     return F.pandas_udf(encode, "array<int>").asNondeterministic()(texts)
 
@@ -100,10 +106,10 @@ def decode_ids(ids: Column, vocabulary: BytePairVocabulary) -> Column:
     """The raw bytes that token ids stand for, laid end to end."""
 
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoding = vocabulary.encoding()
-        raw = [encoding.decode_single_token_bytes(i) for i in range(encoding.n_vocab)]
+        raw = {rank: token for token, rank in _rank_table(vocabulary.ranks)}
         for batch in batches:
-            yield pd.Series([b"".join(map(raw.__getitem__, own.tolist())) for own in batch], dtype=object)
+            for a, b in slices(batch, _SLICE):
+                yield pd.Series([b"".join(map(raw.__getitem__, own.tolist())) for own in batch.iloc[a:b]], dtype=object)
 
     return F.pandas_udf(decode, "binary")(ids)
 
