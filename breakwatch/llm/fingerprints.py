@@ -159,12 +159,12 @@ def with_next_row(docs: DataFrame, columns: dict[str, str]) -> DataFrame:
     numbers = docs.select(F.col("doc_id").cast("double").alias("_id"))
     cuts = numbers.approxQuantile("_id", [i / parts for i in range(1, parts)], 0.2 / parts) if parts > 1 else []
     split = Bucketizer(
-        splits=[-np.inf, *sorted(set(cuts)), np.inf], inputCol="_id", outputCol="_range", handleInvalid="keep"
+        splits=[-np.inf, *sorted({*cuts, 0.0}), np.inf], inputCol="_id", outputCol="_range", handleInvalid="keep"
     )
     ranged = split.transform(docs.withColumn("_id", F.col("doc_id").cast("double"))).drop("_id")
     # Descending: the highest range comes first; rows without an id have a range of their own at the end.
     ranged = ranged.withColumn(
-        "_range", F.when(F.col("doc_id").isNull(), F.lit(len(cuts) + 2)).otherwise(-F.col("_range")).cast("int")
+        "_range", F.when(F.col("doc_id").isNull(), F.lit(1)).otherwise(-F.col("_range")).cast("int")
     )
     # One row for each range.
     firsts = sorted(ranged.groupBy("_range").agg(F.max("doc_id")).collect())

@@ -109,7 +109,8 @@ def mix_sources(
     """
     use_shared_checkpoints(docs.sparkSession)
     tokens = count_words() if tokens is None else tokens
-    measured = docs.select("*", tokens.alias("_tokens"), F.xxhash64("doc_id", "text").alias("_draw"))
+    docs = docs.drop("_weight", "_epoch", "_place")
+    measured = docs.select(F.struct("*").alias("_document"), "source", tokens.alias("_tokens"), F.xxhash64("doc_id", "text").alias("_draw"))
     # The few columns that decide; texts are read again when the decision is made.
     light = measured.select(F.struct("source").alias("_source"), "_tokens", "_draw").checkpoint()
     totals = light.groupBy("_source").agg(F.sum("_tokens").alias("tokens"), F.count(F.lit(1)).alias("rows")).checkpoint()
@@ -169,7 +170,7 @@ def mix_sources(
     )
     within = (F.col("_block") + (F.col("_order").cast("double") / 2.0**64 + 0.5)) / F.col("_blocks")
     return placed.where(reached).select(
-        *docs.columns, "_weight", "_epoch", ((F.col("_epoch") + within) / F.col("_epochs")).alias("_place")
+        "_document.*", "_weight", "_epoch", ((F.col("_epoch") + within) / F.col("_epochs")).alias("_place")
     )
 
 

@@ -60,7 +60,8 @@ def _shingle_sets(texts: list[str], words_each: int) -> Iterator[np.ndarray]:
     hashed = np.zeros(0, np.uint64)
     if flat:
         hashed = pd.util.hash_array(np.array(flat, dtype=object), categorize=False)
-    rolled = _combine([hashed[i : len(hashed) - words_each + 1 + i] for i in range(words_each)], words_each)
+    runs = max(0, len(hashed) - words_each + 1)
+    rolled = _combine([hashed[i : i + runs] for i in range(words_each)], words_each)
     start = 0
     for own in words:
         end = start + len(own)

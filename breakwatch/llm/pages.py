@@ -283,7 +283,8 @@ def extract_pages(pages: DataFrame) -> DataFrame:
     """
     host = F.lower(F.try_parse_url("url", F.lit("HOST")))
     draws = [f"_draw{i}" for i in range(REFERENCES)]
-    hosted = pages.withColumn("_host", host)
+    pages = pages.drop("_text")
+    hosted = pages.select(F.struct("*").alias("_page"), "page_id", "url", "html", host.alias("_host"))
     lowest = (
         hosted.where(F.col("_host").isNotNull() & F.col("html").isNotNull())
         .groupBy("_host")
@@ -312,7 +313,7 @@ def extract_pages(pages: DataFrame) -> DataFrame:
             )
 
     text: Column = F.pandas_udf(extract, "string").asNondeterministic()(F.coalesce("html", F.lit("")), "_references")
-    return hosted.join(small(references), "_host", "left").select(*pages.columns, text.alias("_text"))
+    return hosted.join(small(references), "_host", "left").select("_page.*", text.alias("_text"))
 
 
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:

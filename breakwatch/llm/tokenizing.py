@@ -120,9 +120,11 @@ def encode_documents(
     """``docs`` with ``token_ids`` (array of int) of every whole ``text``; a null text has none.
 
     The ids are those of encoding each match of the split pattern on its own, without special tokens.
+    A column that is already called ``token_ids`` is replaced.
     """
     if not 0 < overlap_chars < chunk_chars:
         raise ValueError("0 < overlap_chars < chunk_chars must hold")
+    docs = docs.drop("token_ids")
     is_long = F.length(text_or_empty()) > chunk_chars
     short = docs.where(~is_long).withColumn("token_ids", encode_texts(text_or_empty(), vocabulary))
     return short.unionByName(_encode_long(docs.where(is_long), vocabulary, chunk_chars, overlap_chars))
@@ -130,7 +132,9 @@ def encode_documents(
 
 def _encode_long(docs: DataFrame, vocabulary: BytePairVocabulary, chunk: int, overlap: int) -> DataFrame:
     use_shared_checkpoints(docs.sparkSession)
-    numbered = docs.withColumn("_row", F.monotonically_increasing_id()).checkpoint()
+    numbered = docs.select(
+        F.struct("*").alias("_document"), "text", F.monotonically_increasing_id().alias("_row")
+    ).checkpoint()
 
     def bounds(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -185,7 +189,7 @@ def _encode_long(docs: DataFrame, vocabulary: BytePairVocabulary, chunk: int, ov
         .groupBy("_row")
         .agg(F.flatten(F.array_sort(F.collect_list(F.struct("part", "ids")))["ids"]).alias("token_ids"))
     )
-    return numbered.join(ids, "_row").select(*docs.columns, "token_ids")
+    return numbered.join(ids, "_row").select("_document.*", "token_ids")
 
 
 def encoded_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
