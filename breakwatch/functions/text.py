@@ -17,15 +17,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Accepted layouts and their ISO rewrites.
-US_DATE = r"^(\d{1,2})/(\d{1,2})/(\d{4})$"
-ISO_DATE = r"^(\d{4})-(\d{2})-(\d{2})$"
-US_DATE_TIME = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2})$"
-ISO_DATE_TIME = r"^(\d{4})-(\d{2})-(\d{2})[ T](\d{2}):(\d{2}):(\d{2})$"
+US_DATE = r"^(\d{1,2})/(\d{1,2})/(\d{4})\z"
+ISO_DATE = r"^(\d{4})-(\d{2})-(\d{2})\z"
+US_DATE_TIME = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2})\z"
+ISO_DATE_TIME = r"^(\d{4})-(\d{2})-(\d{2})[ T](\d{2}):(\d{2}):(\d{2})\z"
 
 
 def strip_blanks(text: Column) -> Column:
     """Remove leading and trailing spaces and tabs."""
-    return F.regexp_replace(text, r"^[ \t]+|[ \t]+$", "")
+    return F.regexp_replace(text, r"^[ \t]+|[ \t]+\z", "")
 
 
 def parse_date_text(text: Column) -> Column:

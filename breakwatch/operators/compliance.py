@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -188,7 +191,7 @@ def threshold_sensitivity(
     if any(s % 3 for s in shifts_minutes):
         raise ValueError("threshold shifts must be multiples of 3 minutes")
     if not rules_fit_broadcast(rules, max(broadcast_limit // max(len(shifts_minutes), 1), 1)):
-        raise ValueError("rule table too large for the sensitivity sweep")
+        return _sensitivity_by_shift(profiled, rules, shifts_minutes, broadcast_limit)
     shifted = (
         prepare_rules(rules)
         .withColumn("_shift", F.explode(F.array(*[F.lit(s) for s in shifts_minutes])))
@@ -217,3 +220,24 @@ def threshold_sensitivity(
         F.count(F.when(F.col("r.violations") > 0, 1)).alias("violating_days"),
         F.sum("r.violations").cast("long").alias("violations"),
     )
+
+
+def _sensitivity_by_shift(
+    profiled: DataFrame, rules: DataFrame, shifts_minutes: tuple[int, ...], broadcast_limit: int
+) -> DataFrame:
+    """The same summary for a rule table that is not broadcast: one pairing per shift."""
+    parts = []
+    for shift in shifts_minutes:
+        # Multiples of 3 minutes are whole hundredths of an hour.
+        moved = F.col("break_required_after") + F.lit(Decimal(shift // 3 * 5) / 100).cast("decimal(10,2)")
+        shifted = rules.withColumn("break_required_after", moved)
+        daily = count_per_group(profiled, shifted, KEYS, broadcast_limit=broadcast_limit)
+        parts.append(
+            daily.agg(
+                F.lit(shift).alias("shift_minutes"),
+                F.count(F.lit(1)).alias("employee_days"),
+                F.count(F.when(F.col("violations") > 0, 1)).alias("violating_days"),
+                F.sum("violations").cast("long").alias("violations"),
+            )
+        )
+    return reduce(DataFrame.union, parts)

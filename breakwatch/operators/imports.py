@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from breakwatch.functions.ids import normalize_employee
-from breakwatch.functions.text import is_blank, parse_date_text, parse_timestamp_text
+from breakwatch.functions.text import is_blank, parse_date_text, parse_timestamp_text, strip_blanks
 
 
 def _parsed(lines: DataFrame) -> DataFrame:
     # Parse once per field, then classify the line from the parsed columns.
     parsed = lines.select(
         "line_id",
-        normalize_employee(F.col("employee_id")).alias("employee_id"),
+        normalize_employee(strip_blanks(F.col("employee_id"))).alias("employee_id"),
         parse_date_text(F.col("business_date")).alias("_day"),
         parse_timestamp_text(F.col("start_text")).alias("_start"),
         parse_timestamp_text(F.col("end_text")).alias("_end_parsed"),

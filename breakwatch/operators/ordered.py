@@ -24,6 +24,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from breakwatch.sources.sinks import use_shared_checkpoints
+
 # Groups with more rows than this are split into chunks.
 DEFAULT_HOT_ROWS = 100_000
 
@@ -100,7 +102,8 @@ _HOT_LIST_CACHE_SIZE = 64
 
 
 def _hot_groups(keyed: DataFrame, hot_rows: int) -> DataFrame | None:
-    key = (keyed.select("_gk").semanticHash(), hot_rows)
+    groups = keyed.select("_gk")
+    key = (groups.semanticHash(), tuple(sorted(groups.inputFiles())), hot_rows)
     if key in _HOT_LISTS:
         _HOT_LISTS.move_to_end(key)
         listed, schema = _HOT_LISTS[key]
@@ -141,9 +144,10 @@ def _find_hot_groups(keyed: DataFrame, hot_rows: int):
         return None, None
     if len(listed) <= _MAX_LISTED_HOT_GROUPS:
         return listed, candidates.schema
-    # Too many hot groups to list: join with the aggregate and let adaptive
-    # execution pick the join strategy from its runtime size.
-    return candidates, None
+    # Too many hot groups to list: store them once, so that every branch reads the
+    # same groups, and let adaptive execution pick the join strategy from their size.
+    use_shared_checkpoints(keyed.sparkSession)
+    return candidates.checkpoint(), None
 
 
 class _Spec:

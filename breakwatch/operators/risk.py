@@ -75,7 +75,7 @@ def train_and_score(features: DataFrame, split: date) -> DataFrame:
     assembler = VectorAssembler(inputCols=[*FEATURES, "weekday_vec"], outputCol="features")
     pipeline = Pipeline(
         stages=[
-            OneHotEncoder(inputCols=["weekday"], outputCols=["weekday_vec"], dropLast=True),
+            OneHotEncoder(inputCols=["weekday"], outputCols=["weekday_vec"], handleInvalid="keep"),
             assembler,
             LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
         ]

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from breakwatch.functions.timecalc import MICROS_PER_HOUR, hours_to_micro_hours
 
 # Largest rule table that is broadcast to every task.
-DEFAULT_BROADCAST_LIMIT = 100_000
+DEFAULT_BROADCAST_LIMIT = 1_000
 
 
 def prepare_rules(rules: DataFrame) -> DataFrame:
@@ -75,10 +75,10 @@ _FITS: dict = {}
 def rules_fit_broadcast(rules: DataFrame, limit: int) -> bool:
     """Whether the rule table is small enough to ship to every task.
 
-    The answer is kept per rule-table plan for the session, so the many
-    reports of one run check the table once.
+    The answer is kept per rule-table plan and its files, so the many reports
+    of one run check the table once and a grown table is checked again.
     """
-    key = (rules.semanticHash(), limit)
+    key = (rules.semanticHash(), tuple(sorted(rules.inputFiles())), limit)
     if key not in _FITS:
         if len(_FITS) > 256:
             _FITS.clear()

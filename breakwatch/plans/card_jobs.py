@@ -21,7 +21,7 @@ from breakwatch.operators.sessions import KEYS, break_list as break_list_op
 from breakwatch.operators.sessions import daily_hours as daily_hours_op
 from breakwatch.operators.sessions import profile_cards, session_profile as session_profile_op
 from breakwatch.sources import tables
-from breakwatch.sources.sinks import output_path, read_if_exists, write_and_read
+from breakwatch.sources.sinks import output_path, read_if_exists, read_written, write_and_read, write_table
 
 
 # ---------------------------------------------------------------- loading
@@ -34,14 +34,14 @@ def load_time_cards(spark: SparkSession, tables_dir: str, *, out_dir: str | None
     """
     cards = tables.load_time_cards(spark, tables_dir)
     return write_and_read(
-        spark, cards, output_path(spark, "time_cards", out_dir), partition_by=["business_date"]
+        spark, cards, output_path(spark, "time_cards", out_dir, tables_dir), partition_by=["business_date"]
     )
 
 
 def load_break_rules(spark: SparkSession, tables_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Ingest the rule table with its declared types; repeated rules stay separate rows."""
     rules = tables.break_rules(spark, tables_dir)
-    return write_and_read(spark, rules, output_path(spark, "break_rules", out_dir))
+    return write_and_read(spark, rules, output_path(spark, "break_rules", out_dir, tables_dir))
 
 
 def preview_cards(spark: SparkSession, tables_dir: str, *, n: int = 100) -> DataFrame:
@@ -55,23 +55,15 @@ def seed_rules_if_empty(
     """Write the default rules into the rule table only when it has no rows.
 
     ``target`` is the rule table's folder; by default the ``break_rules``
-    table under ``tables_dir``, which is read and returned unchanged when it
-    already holds rules.
+    table under ``tables_dir``.  A table that already holds rules is returned unchanged.  Rules are
+    appended, so nothing that lies in the folder is removed.
     """
-    if target is None:
-        current = tables.break_rules(spark, tables_dir)
-        path = None
-    else:
-        path = target
-        current = read_if_exists(spark, target, schemas.BREAK_RULES)
-        if current is None:
-            current = spark.createDataFrame([], schemas.BREAK_RULES)
-    if not current.isEmpty():
-        return current
-    defaults = spark.createDataFrame(schemas.DEFAULT_RULES, schemas.BREAK_RULES)
-    if path is None:
-        return defaults
-    return write_and_read(spark, defaults, path)
+    path = target or tables.table_path(tables_dir, "break_rules")
+    current = read_if_exists(spark, path, schemas.BREAK_RULES)
+    if current is None or current.isEmpty():
+        write_table(spark.createDataFrame(schemas.DEFAULT_RULES, schemas.BREAK_RULES), path, mode="append")
+        current = read_written(spark, path, schemas.BREAK_RULES)
+    return current
 
 
 # ---------------------------------------------------------------- hours and sessions
@@ -182,7 +174,7 @@ def employee_id_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rule_table_check(spark: SparkSession, tables_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Validate the rule table; the result is written beside it."""
     check = card_ops.rule_table_check(tables.break_rules(spark, tables_dir))
-    return write_and_read(spark, check, output_path(spark, "break_rules_check", out_dir))
+    return write_and_read(spark, check, output_path(spark, "break_rules_check", out_dir, tables_dir))
 
 
 def business_date_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -225,7 +217,7 @@ def delete_date_range(
     """Remove every card keyed to a business date in [lo, hi] and rewrite the card table."""
     kept = corr_ops.delete_date_range(tables.load_time_cards(spark, tables_dir), lo, hi)
     return write_and_read(
-        spark, kept, output_path(spark, "time_cards_range_deleted", out_dir), partition_by=["business_date"]
+        spark, kept, output_path(spark, "time_cards_range_deleted", out_dir, tables_dir), partition_by=["business_date"]
     )
 
 
@@ -248,7 +240,7 @@ def replace_date_range(
         cards, tables.card_corrections(spark, tables_dir), lo, hi, max_id
     )
     return write_and_read(
-        spark, replaced, output_path(spark, "time_cards_range_replaced", out_dir), partition_by=["business_date"]
+        spark, replaced, output_path(spark, "time_cards_range_replaced", out_dir, tables_dir), partition_by=["business_date"]
     )
 
 
@@ -265,7 +257,7 @@ def apply_card_corrections(spark: SparkSession, tables_dir: str, *, out_dir: str
         tables.load_time_cards(spark, tables_dir), tables.card_corrections(spark, tables_dir)
     )
     return write_and_read(
-        spark, merged, output_path(spark, "time_cards_corrected", out_dir), partition_by=["business_date"]
+        spark, merged, output_path(spark, "time_cards_corrected", out_dir, tables_dir), partition_by=["business_date"]
     )
 
 
@@ -279,7 +271,7 @@ def corrected_violation_report(spark: SparkSession, tables_dir: str, *, out_dir:
     report = compliance.violation_report(
         compliance.daily_violations(profiled, tables.break_rules(spark, tables_dir))
     )
-    written = write_and_read(spark, report, output_path(spark, "corrected_violation_report", out_dir))
+    written = write_and_read(spark, report, output_path(spark, "corrected_violation_report", out_dir, tables_dir))
     return compliance.violation_report(written)
 
 
@@ -288,7 +280,7 @@ def corrections_audit(spark: SparkSession, tables_dir: str, *, out_dir: str | No
     audit = corr_ops.corrections_audit(
         tables.load_time_cards(spark, tables_dir), tables.card_corrections(spark, tables_dir)
     )
-    return write_and_read(spark, audit, output_path(spark, "corrections_audit", out_dir))
+    return write_and_read(spark, audit, output_path(spark, "corrections_audit", out_dir, tables_dir))
 
 
 # Reference SQL (DuckDB dialect) over the raw tables registered as views under

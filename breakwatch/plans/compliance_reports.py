@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from breakwatch.functions.timecalc import iso_weekday
 from breakwatch.operators import compliance
 from breakwatch.operators.ordered import DEFAULT_HOT_ROWS
-from breakwatch.operators.sessions import KEYS, profile_cards
+from breakwatch.operators.sessions import profile_cards
 from breakwatch.sources import tables
 from breakwatch.sources.sinks import output_path, write_and_read
 
@@ -54,7 +54,7 @@ def violation_report(
     written rows are returned in report order.
     """
     report = compliance.violation_report(daily_violations(spark, tables_dir, hot_rows=hot_rows))
-    written = write_and_read(spark, report, output_path(spark, "violation_report", out_dir))
+    written = write_and_read(spark, report, output_path(spark, "violation_report", out_dir, tables_dir))
     return compliance.violation_report(written)
 
 
@@ -80,22 +80,50 @@ def pay_period_violation_report(
     )
     report = compliance.violation_report(daily)
     written = write_and_read(
-        spark, report, output_path(spark, f"violation_report_{lo:%Y%m%d}_{hi:%Y%m%d}", out_dir)
+        spark, report, output_path(spark, f"violation_report_{lo:%Y%m%d}_{hi:%Y%m%d}", out_dir, tables_dir)
     )
     return compliance.violation_report(written)
 
 
+# Daily counts in Spark SQL.  Hours are whole micro-hours, minutes are boundaries crossed.
+LIVE_DAILY_VIOLATIONS = """
+WITH cards AS (
+    SELECT DISTINCT id, business_date, start_date, end_date, loaded_at, lower(trim(employee_id)) AS employee_id,
+        unix_date(CAST(start_date AS DATE)) * 1440L + hour(start_date) * 60 + minute(start_date) AS start_minute,
+        unix_date(CAST(end_date AS DATE)) * 1440L + hour(end_date) * 60 + minute(end_date) AS end_minute
+    FROM {cards}
+),
+profiled AS (
+    SELECT employee_id, business_date, (end_minute - start_minute) * 1000000 div 60 AS own,
+        lead(start_minute) OVER (day) - end_minute AS break_minutes,
+        sum((end_minute - start_minute) * 1000000 div 60) OVER (
+            PARTITION BY employee_id, business_date ORDER BY start_date NULLS FIRST, id
+            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior
+    FROM cards WINDOW day AS (PARTITION BY employee_id, business_date ORDER BY start_date NULLS FIRST, id)
+),
+rules AS (
+    SELECT id, min_break_minutes, CAST(break_required_after * 1000000 AS BIGINT) AS after,
+        CAST((break_required_after + take_break_within) * 1000000 AS BIGINT) AS deadline
+    FROM {rules}
+)
+SELECT employee_id, business_date, CAST(count(rules.id) AS INT) AS violations
+FROM profiled LEFT JOIN rules ON prior <= after AND after <= coalesce(prior, 0) + own
+    AND (coalesce(prior, 0) + own > deadline OR coalesce(break_minutes, min_break_minutes) < min_break_minutes)
+GROUP BY employee_id, business_date
+"""
+
+
 def violations_view(
     spark: SparkSession, tables_dir: str, *, view_name: str = "violated_break_rules"
 ) -> DataFrame:
     """Register the daily counts as a SQL view and select from it.
 
-    The view is defined over the tables themselves, so querying it reflects
-    the tables at query time, not at registration.
+    The view is SQL text over the tables' locations.  Spark resolves it anew for each
+    query, so it reflects the tables at query time, not at registration.
     """
-    tables.time_cards(spark, tables_dir).createOrReplaceTempView(f"{view_name}_cards")
-    tables.break_rules(spark, tables_dir).createOrReplaceTempView(f"{view_name}_rules")
-    daily_violations(spark, tables_dir).createOrReplaceTempView(view_name)
+    cards, rules = (tables.table_path(tables_dir, name).replace("`", "``") for name in ("time_cards", "break_rules"))
+    query = LIVE_DAILY_VIOLATIONS.format(cards=f"parquet.`{cards}`", rules=f"parquet.`{rules}`")
+    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {view_name} AS {query}")
     return spark.sql(f"SELECT employee_id, business_date, violations FROM {view_name}")
 
 

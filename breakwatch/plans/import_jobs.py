@@ -16,7 +16,7 @@ from breakwatch.sources.sinks import output_path, write_and_read, write_table
 def import_card_text(spark: SparkSession, tables_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Parse the text lines into typed cards; unreadable lines go to a quarantine table."""
     lines = tables.card_imports(spark, tables_dir)
-    write_table(import_ops.card_import_rejects(lines), output_path(spark, "card_import_rejects", out_dir))
+    write_table(import_ops.card_import_rejects(lines), output_path(spark, "card_import_rejects", out_dir, tables_dir))
     return import_ops.import_card_text(lines)
 
 
@@ -46,14 +46,14 @@ def append_time_cards(spark: SparkSession, tables_dir: str, *, out_dir: str | No
     """Append the parsed text cards to the card table with ids after the existing ones."""
     combined = _appended(spark, tables_dir, tables.load_time_cards(spark, tables_dir))
     return write_and_read(
-        spark, combined, output_path(spark, "time_cards_with_imports", out_dir), partition_by=["business_date"]
+        spark, combined, output_path(spark, "time_cards_with_imports", out_dir, tables_dir), partition_by=["business_date"]
     )
 
 
 def imported_violation_report(spark: SparkSession, tables_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Daily violation counts over the card table plus the parsed text cards."""
     lines = tables.card_imports(spark, tables_dir)
-    write_table(import_ops.card_import_rejects(lines), output_path(spark, "card_import_rejects", out_dir))
+    write_table(import_ops.card_import_rejects(lines), output_path(spark, "card_import_rejects", out_dir, tables_dir))
     combined = _appended(spark, tables_dir, tables.load_time_cards(spark, tables_dir))
     return compliance.daily_violations(
         profile_cards(combined, distinct_on=None), tables.break_rules(spark, tables_dir)

@@ -23,18 +23,18 @@ def nightly_compliance_run(spark: SparkSession, tables_dir: str, *, out_dir: str
     step wrote, so a run that stopped part-way is simply started again and
     publishes the same tables.  The report is written last.
     """
-    cards_path = output_path(spark, "nightly/time_cards", out_dir)
-    rules_path = output_path(spark, "nightly/break_rules", out_dir)
+    cards_path = output_path(spark, "nightly/time_cards", out_dir, tables_dir)
+    rules_path = output_path(spark, "nightly/break_rules", out_dir, tables_dir)
     write_table(tables.load_time_cards(spark, tables_dir), cards_path, partition_by=["business_date"])
     write_table(tables.break_rules(spark, tables_dir), rules_path)
     cards = read_written(spark, cards_path, schemas.TIME_CARDS)
     rules = read_written(spark, rules_path, schemas.BREAK_RULES)
     daily = compliance.daily_violations(profile_cards(cards, distinct_on=None), rules)
-    daily_path = output_path(spark, "nightly/daily_violations", out_dir)
+    daily_path = output_path(spark, "nightly/daily_violations", out_dir, tables_dir)
     write_table(daily, daily_path, partition_by=["business_date"])
     daily_written = read_written(spark, daily_path, schemas.DAILY_VIOLATIONS)
     report = compliance.violation_report(daily_written)
-    written = write_and_read(spark, report, output_path(spark, "nightly/violation_report", out_dir))
+    written = write_and_read(spark, report, output_path(spark, "nightly/violation_report", out_dir, tables_dir))
     return compliance.violation_report(written)
 
 
@@ -114,7 +114,7 @@ def generate_time_cards(
     """
     cards = generate_op(tables.roster(spark, tables_dir), start, end, seed)
     name = f"generated_time_cards/seed={seed}/range={start}_{end}"
-    return write_and_read(spark, cards, output_path(spark, name, out_dir), partition_by=["business_date"])
+    return write_and_read(spark, cards, output_path(spark, name, out_dir, tables_dir), partition_by=["business_date"])
 
 
 def generated_load_test(
@@ -133,16 +133,14 @@ def generated_load_test(
 
 
 def incremental_daily_violations(
-    spark: SparkSession, tables_dir: str, *, out_dir: str | None = None, every_days: int = 30
+    spark: SparkSession, tables_dir: str, *, out_dir: str | None = None, nightly_days: int = 7
 ) -> DataFrame:
     """Refresh of the daily counts that recomputes only the days touched by newly loaded cards.
 
-    Replays the refresh schedule from the stored high-water mark: one run per
-    ``every_days`` calendar days of ``loaded_at`` (1 for a nightly schedule),
-    each with its cutoff at the midnight ending its last day.  Every run
-    leaves the table equal to the daily counts over the cards loaded by its
-    cutoff, so the final table does not depend on the cadence; the default
-    replays monthly runs to keep a catch-up from empty state short.
+    One run for each calendar day of ``loaded_at`` since the stored high-water mark, in order, each with its
+    cutoff at the midnight ending that day.  Every run leaves the table equal to
+    the daily counts over the cards loaded by its cutoff.  A first run without stored state loads the
+    history up to the last ``nightly_days`` days at once.
     """
     from breakwatch.streaming.incremental import HIGH_WATER, refresh_daily_violations, state_folder
 
@@ -153,12 +151,12 @@ def incremental_daily_violations(
     marks = read_if_exists(spark, f"{state}/high_water", HIGH_WATER)
     done = marks.first()[0] if marks is not None else None
     if first is not None:
-        day = datetime(first.year, first.month, first.day)
-        while day <= last:
-            cutoff = day + timedelta(days=every_days)
-            if done is None or cutoff > done:
-                refresh_daily_violations(spark, cards, rules, state, cutoff)
-            day = cutoff
+        newest_day = datetime(last.year, last.month, last.day)
+        start = done or max(first, newest_day - timedelta(days=nightly_days))
+        cutoff = datetime(start.year, start.month, start.day) + timedelta(days=1)
+        while cutoff <= newest_day + timedelta(days=1):
+            refresh_daily_violations(spark, cards, rules, state, cutoff)
+            cutoff += timedelta(days=1)
     counts = read_if_exists(spark, f"{state}/daily_violations", schemas.DAILY_VIOLATIONS)
     return counts if counts is not None else spark.createDataFrame([], schemas.DAILY_VIOLATIONS)
 
@@ -231,6 +229,10 @@ def violation_risk_model(spark: SparkSession, tables_dir: str, *, train_share: f
     )
     features = employee_day_features(daily)
     lo, hi = features.agg(F.min("business_date"), F.max("business_date")).first()
+    if lo is None:
+        return spark.createDataFrame(
+            [], "employee_id string, business_date date, probability double, predicted int, actual int"
+        )
     split = lo + timedelta(days=int((hi - lo).days * train_share))
     return train_and_score(features, split)
 

@@ -20,7 +20,7 @@ def punches_to_cards(spark: SparkSession, tables_dir: str, *, out_dir: str | Non
     """Closed work cards built from the punches, written to a card table."""
     cards = punch_ops.punches_to_cards(tables.clock_punches(spark, tables_dir))
     return write_and_read(
-        spark, cards, output_path(spark, "punch_cards", out_dir), partition_by=["business_date"]
+        spark, cards, output_path(spark, "punch_cards", out_dir, tables_dir), partition_by=["business_date"]
     )
 
 

@@ -9,6 +9,7 @@ Spark's commit protocol only exposes the files of a finished job.
 
 from __future__ import annotations
 
+import hashlib
 import re
 import tempfile
 from collections.abc import Sequence
@@ -40,10 +41,26 @@ def use_shared_checkpoints(spark: SparkSession) -> None:
     context.setCheckpointDir(folder)
 
 
-def output_path(spark: SparkSession, name: str, out_dir: str | None = None) -> str:
-    """Where the table ``name`` is written: ``out_dir/name`` or under the shared folder."""
-    base = out_dir.rstrip("/") if out_dir else f"{shared_folder(spark)}/breakwatch"
-    return f"{base}/{name}"
+def output_path(spark: SparkSession, name: str, out_dir: str | None, source: str) -> str:
+    """Where the table ``name`` made from the tables in ``source`` is written.
+
+    That is ``out_dir/name``, or else a folder under the shared one that belongs to this source, so
+    reports over different inputs never replace each other.
+    """
+    if out_dir:
+        return f"{out_dir.rstrip('/')}/{name}"
+    return f"{shared_folder(spark)}/breakwatch/{source_tag(source)}/{name}"
+
+
+def source_tag(source: str) -> str:
+    """A short name for one input location."""
+    return hashlib.sha1(source.rstrip("/").encode("utf-8")).hexdigest()[:12]
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, asked of the file system that holds it."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()).isDirectory(location)
 
 
 def write_table(

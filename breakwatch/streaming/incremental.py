@@ -18,7 +18,6 @@ follows the batch, not the table.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,15 +25,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from breakwatch.sources.tables import one_row_per
-from breakwatch.sources.sinks import output_path, read_if_exists, read_written, write_table
+from breakwatch.sources.sinks import output_path, read_if_exists, source_tag, write_table
 
 DATE = "business_date"
 
 
 def state_folder(spark: SparkSession, job: str, source: str, out_dir: str | None = None) -> str:
     """A folder for one job over one source, under ``out_dir`` or the shared folder."""
-    tag = hashlib.sha1(source.encode("utf-8")).hexdigest()[:12]
-    return output_path(spark, f"{job}/{tag}", out_dir)
+    return output_path(spark, f"{job}/{source_tag(source)}", out_dir, source)
 
 
 def touched_dates(batch: DataFrame) -> tuple[list, bool]:
@@ -97,13 +95,14 @@ def refresh_daily_violations(
     state_dir: str,
     cutoff,
 ) -> None:
-    """One nightly run: recount the business dates touched by cards loaded since the last run.
+    """One nightly run: recount the employee-days touched by cards loaded since the last run.
 
     ``cards`` is the whole card feed with ``loaded_at``; the run sees the
-    cards loaded up to ``cutoff``.  The touched dates are recounted over all
-    of their cards loaded so far and their partitions replaced; the new
-    high-water mark is written last, so a run that stopped part-way is
-    simply run again with the same cutoff.
+    cards loaded up to ``cutoff``.  Touched employee-days are recounted over all
+    of their cards loaded so far and replace their rows; others of the same dates keep theirs.  The
+    high-water mark is the newest ``loaded_at`` that was read, never a later time, so cards that
+    arrive afterwards are seen by the next run.  It is written last, so a run that stopped
+    part-way is simply run again.
     """
     from breakwatch.operators import compliance
     from breakwatch.operators.sessions import profile_cards
@@ -111,10 +110,23 @@ def refresh_daily_violations(
     marks = read_if_exists(spark, f"{state_dir}/high_water", HIGH_WATER)
     previous = marks.first()[0] if marks is not None else None
     loaded = cards.where(F.col("loaded_at") <= F.lit(cutoff))
-    arrived = loaded if previous is None else loaded.where(F.col("loaded_at") > F.lit(previous))
-    touched = arrived.select(DATE).distinct()
-    # The touched dates as a semi-join keep this a single job; NULL dates match NULL.
-    scope = loaded.join(touched, loaded[DATE].eqNullSafe(touched[DATE]), "left_semi")
+    # Cards at the mark itself are taken again: some with that very time may have arrived later.
+    arrived = loaded if previous is None else loaded.where(F.col("loaded_at") >= F.lit(previous))
+    newest = arrived.agg(F.max("loaded_at")).first()[0]
+    if newest is None:
+        return
+    touched = arrived.select("employee_id", DATE).distinct()
+
+    def same(rows: DataFrame) -> Column:
+        return rows["employee_id"].eqNullSafe(touched["employee_id"]) & rows[DATE].eqNullSafe(touched[DATE])
+
+    scope = loaded.join(touched, same(loaded), "left_semi")
     counts = compliance.daily_violations(profile_cards(scope), rules)
-    write_table(counts, f"{state_dir}/daily_violations", partition_by=[DATE], replace_partitions=True)
-    write_table(spark.createDataFrame([(cutoff,)], HIGH_WATER), f"{state_dir}/high_water")
+    table = f"{state_dir}/daily_violations"
+    present = read_if_exists(spark, table, counts.schema)
+    if present is not None:
+        dates = touched.select(F.col(DATE).alias("_date")).distinct()
+        on_touched_dates = present.join(dates, present[DATE].eqNullSafe(dates["_date"]), "left_semi")
+        counts = counts.unionByName(on_touched_dates.join(touched, same(on_touched_dates), "left_anti"))
+    write_table(counts, table, partition_by=[DATE], replace_partitions=True)
+    write_table(spark.createDataFrame([(newest,)], HIGH_WATER), f"{state_dir}/high_water")

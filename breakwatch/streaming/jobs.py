@@ -10,8 +10,6 @@ keeps running and picks up new files as they land.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,7 +25,7 @@ from breakwatch.streaming.incremental import (
     refresh_dates,
     state_folder,
 )
-from breakwatch.sources.sinks import read_written
+from breakwatch.sources.sinks import is_folder, read_written
 
 def _file_stream(spark: SparkSession, tables_dir: str, name: str, schema, max_files: int | None) -> DataFrame:
     """A file stream of one table: the folder ``<name>.parquet`` when it is one, else the
@@ -36,7 +34,7 @@ def _file_stream(spark: SparkSession, tables_dir: str, name: str, schema, max_fi
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     source = table_path(tables_dir, name)
-    if os.path.isdir(source):
+    if is_folder(spark, source):
         return reader.parquet(source)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
 
@@ -95,6 +93,8 @@ def streaming_daily_violations(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         dates, with_null = append_new_rows(spark, _card_batch(batch), cards_table, "id", schemas.TIME_CARDS)
+        if not dates and not with_null:
+            return  # nothing has arrived, and there may be no table yet
         cards = read_written(spark, cards_table, schemas.TIME_CARDS)
         refresh_dates(spark, cards, count, counts_table, dates, with_null)
 
@@ -136,6 +136,8 @@ def streaming_punch_sessions(
         dates, with_null = append_new_rows(
             spark, _card_batch(batch), punch_table, "punch_id", schemas.CLOCK_PUNCHES
         )
+        if not dates and not with_null:
+            return
         punches = read_written(spark, punch_table, schemas.CLOCK_PUNCHES)
         refresh_dates(spark, punches, punches_to_cards, cards_table, dates, with_null)
 
