@@ -42,7 +42,7 @@ from breakwatch.sources.sinks import use_shared_checkpoints
 COORDINATES = 64
 MIN_MATCHES = 41
 # A document this similar to its hub (percent) is compared through their differences.
-HUB_PERCENT = 60
+HUB_PERCENT = 30
 # Documents whose sets are compared are found by broadcasting their ids, up to this many.
 BROADCAST_IDS = 1_000_000
 # Shingles hashed against all coordinates at a time.
