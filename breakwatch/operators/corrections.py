@@ -26,7 +26,10 @@ def _named(corrections: DataFrame) -> DataFrame:
 
 
 def apply_card_corrections(distinct_cards: DataFrame, corrections: DataFrame) -> DataFrame:
-    """Cards after merging the correction batches (latest batch per day wins)."""
+    """Cards after merging the correction batches (latest batch per day wins).
+
+    Cards that name their ``source`` keep it; all others come from ``card``.
+    """
     named = _named(corrections)
     version = F.struct(F.col("submitted_at"), F.col("batch_id"))
     winners = named.groupBy(*KEYS).agg(F.max(version).alias("_win"))
@@ -42,7 +45,7 @@ def apply_card_corrections(distinct_cards: DataFrame, corrections: DataFrame) ->
         )
     )
     kept = distinct_cards.join(winners.select(*KEYS), KEYS, "left_anti").select(
-        F.lit("card").alias("source"),
+        (F.col("source") if "source" in distinct_cards.columns else F.lit("card")).alias("source"),
         F.col("id").alias("source_id"),
         *KEYS,
         "start_date",

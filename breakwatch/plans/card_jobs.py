@@ -235,7 +235,7 @@ def replace_date_range(
     New ids continue after the largest existing id, in correction_id order.
     """
     cards = tables.load_time_cards(spark, tables_dir)
-    max_id = cards.agg(F.max("id")).first()[0] or 0
+    max_id = tables.largest_card_id(spark, tables_dir)
     replaced = corr_ops.replace_date_range(
         cards, tables.card_corrections(spark, tables_dir), lo, hi, max_id
     )

@@ -34,9 +34,10 @@ def assign_card_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def _appended(spark: SparkSession, tables_dir: str, existing: DataFrame) -> DataFrame:
+def with_imported_cards(spark: SparkSession, tables_dir: str, existing: DataFrame) -> DataFrame:
+    """``existing`` cards and the accepted text cards, whose ids follow the largest existing one."""
     accepted = import_ops.import_card_text(tables.card_imports(spark, tables_dir))
-    max_id = existing.agg(F.max("id")).first()[0] or 0
+    max_id = tables.largest_card_id(spark, tables_dir)
     new_cards = assign_ids(accepted, ["line_id"], id_chunk("line_id"), start=max_id + 1, name="id")
     columns = ["id", "business_date", "start_date", "end_date", "employee_id"]
     return existing.select(*columns).unionByName(new_cards.select(*columns))
@@ -44,7 +45,7 @@ def _appended(spark: SparkSession, tables_dir: str, existing: DataFrame) -> Data
 
 def append_time_cards(spark: SparkSession, tables_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Append the parsed text cards to the card table with ids after the existing ones."""
-    combined = _appended(spark, tables_dir, tables.load_time_cards(spark, tables_dir))
+    combined = with_imported_cards(spark, tables_dir, tables.load_time_cards(spark, tables_dir))
     return write_and_read(
         spark, combined, output_path(spark, "time_cards_with_imports", out_dir, tables_dir), partition_by=["business_date"]
     )
@@ -54,7 +55,7 @@ def imported_violation_report(spark: SparkSession, tables_dir: str, *, out_dir:
     """Daily violation counts over the card table plus the parsed text cards."""
     lines = tables.card_imports(spark, tables_dir)
     write_table(import_ops.card_import_rejects(lines), output_path(spark, "card_import_rejects", out_dir, tables_dir))
-    combined = _appended(spark, tables_dir, tables.load_time_cards(spark, tables_dir))
+    combined = with_imported_cards(spark, tables_dir, tables.load_time_cards(spark, tables_dir))
     return compliance.daily_violations(
         profile_cards(combined, distinct_on=None), tables.break_rules(spark, tables_dir)
     )

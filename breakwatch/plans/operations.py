@@ -6,22 +6,32 @@ from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from breakwatch import schemas
-
+from breakwatch.functions.ids import seeded_guid
 from breakwatch.operators import compliance
+from breakwatch.operators.corrections import delete_date_range
 from breakwatch.operators.generate import generate_time_cards as generate_op
 from breakwatch.operators.sessions import KEYS, daily_hours as daily_hours_op, profile_cards
 from breakwatch.sources import tables
-from breakwatch.sources.sinks import output_path, read_if_exists, read_written, write_and_read, write_table
+from breakwatch.sources.sinks import (
+    output_path,
+    publish,
+    read_if_exists,
+    read_published,
+    read_written,
+    write_and_read,
+    write_table,
+)
 
 
 def nightly_compliance_run(spark: SparkSession, tables_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Load cards and rules, compute and write the daily counts, then publish the report.
 
-    Each step overwrites its table as a whole and reads only what the previous
-    step wrote, so a run that stopped part-way is simply started again and
-    publishes the same tables.  The report is written last.
+    Each step reads only what the previous step wrote, so a run that stopped
+    part-way is simply started again and publishes the same tables.  Until a run's
+    counts and report are complete, readers see those of the run before.
     """
     cards_path = output_path(spark, "nightly/time_cards", out_dir, tables_dir)
     rules_path = output_path(spark, "nightly/break_rules", out_dir, tables_dir)
@@ -31,11 +41,11 @@ def nightly_compliance_run(spark: SparkSession, tables_dir: str, *, out_dir: str
     rules = read_written(spark, rules_path, schemas.BREAK_RULES)
     daily = compliance.daily_violations(profile_cards(cards, distinct_on=None), rules)
     daily_path = output_path(spark, "nightly/daily_violations", out_dir, tables_dir)
-    write_table(daily, daily_path, partition_by=["business_date"])
-    daily_written = read_written(spark, daily_path, schemas.DAILY_VIOLATIONS)
-    report = compliance.violation_report(daily_written)
-    written = write_and_read(spark, report, output_path(spark, "nightly/violation_report", out_dir, tables_dir))
-    return compliance.violation_report(written)
+    publish(spark, daily, daily_path, partition_by=["business_date"])
+    report = compliance.violation_report(read_published(spark, daily_path, schemas.DAILY_VIOLATIONS))
+    report_path = output_path(spark, "nightly/violation_report", out_dir, tables_dir)
+    publish(spark, report, report_path)
+    return compliance.violation_report(read_published(spark, report_path, schemas.DAILY_VIOLATIONS))
 
 
 def late_arrival_impact(spark: SparkSession, tables_dir: str, *, late_after_days: int = 2) -> DataFrame:
@@ -117,6 +127,53 @@ def generate_time_cards(
     return write_and_read(spark, cards, output_path(spark, name, out_dir, tables_dir), partition_by=["business_date"])
 
 
+FIRST_LOAD_RANGE = (date(2022, 1, 1), date(2023, 12, 31))
+
+# Cards of two sample employees that show the rules at work: (employee, day of February 2023, start, end).
+SAMPLE_CARDS = [
+    ("a", 27, "06:00", "17:20"),
+    ("a", 28, "05:55", "09:24"),
+    ("a", 28, "09:55", "16:18"),
+    ("b", 28, "05:20", "08:30"),
+    ("b", 28, "08:45", "13:03"),
+    ("b", 28, "13:33", "17:00"),
+    ("b", 28, "17:25", "19:00"),
+]
+
+
+def bootstrap_tables(spark: SparkSession, tables_dir: str, *, seed: int = 42, out_dir: str | None = None) -> DataFrame:
+    """First load of an installation: default break rules, cards for the whole roster, and two sample days.
+
+    A table that already has rows is left as it is.  Each table appears whole or not at all, so a load that stopped
+    is started again and completes.  Returns the card table.
+    """
+    rules_path = output_path(spark, "installation/break_rules", out_dir, tables_dir)
+    rules = read_published(spark, rules_path, schemas.BREAK_RULES)
+    if rules is None or rules.isEmpty():
+        publish(spark, spark.createDataFrame(schemas.DEFAULT_RULES, schemas.BREAK_RULES), rules_path)
+
+    cards_path = output_path(spark, "installation/time_cards", out_dir, tables_dir)
+    card_schema = T.StructType([f for f in schemas.TIME_CARDS if f.name != "loaded_at"])
+    cards = read_published(spark, cards_path, card_schema)
+    if cards is None or cards.isEmpty():
+        start, end = FIRST_LOAD_RANGE
+        employees = tables.roster(spark, tables_dir)
+        generated = generate_op(employees, start, end, seed)
+        # An employee-day has three ids at most, so the sample's follow all generated ones.
+        first_free = employees.count() * ((end - start).days + 1) * 3
+        sample = spark.createDataFrame(
+            [
+                (first_free + i, date(2023, 2, day), *(datetime.fromisoformat(f"2023-02-{day} {t}") for t in times), employee)
+                for i, (employee, day, *times) in enumerate(SAMPLE_CARDS)
+            ],
+            card_schema,
+        ).withColumn("employee_id", seeded_guid(seed, F.lit("sample"), F.col("employee_id")))
+        kept = delete_date_range(generated, date(2023, 2, 27), date(2023, 2, 28))
+        publish(spark, kept.unionByName(sample), cards_path, partition_by=["business_date"])
+        cards = read_published(spark, cards_path, card_schema)
+    return cards
+
+
 def generated_load_test(
     spark: SparkSession,
     tables_dir: str,

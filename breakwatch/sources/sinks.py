@@ -12,10 +12,14 @@ from __future__ import annotations
 import hashlib
 import re
 import tempfile
+import uuid
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+_VERSIONS = T.StructType([T.StructField("version", T.LongType()), T.StructField("folder", T.StringType())])
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -108,6 +112,27 @@ def read_written(spark: SparkSession, path: str, schema) -> DataFrame:
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
+def publish(spark: SparkSession, df: DataFrame, path: str, *, partition_by: Sequence[str] = ()) -> None:
+    """Write ``df`` as the next version of the table at ``path``; readers see it only once it is complete.
+
+    Each version has a folder of its own, and a small table beside them names the current one.  A
+    write that stops part-way leaves the version before it in place.
+    """
+    known = read_if_exists(spark, f"{path}/versions", _VERSIONS)
+    newest = known.agg({"version": "max"}).first()[0] if known is not None else None
+    folder = f"data-{uuid.uuid4().hex}"
+    write_table(df, f"{path}/{folder}", partition_by=partition_by)
+    entry = spark.createDataFrame([((newest or 0) + 1, folder)], _VERSIONS)
+    write_table(entry.coalesce(1), f"{path}/versions", mode="append")
+
+
+def read_published(spark: SparkSession, path: str, schema) -> DataFrame | None:
+    """The current version of a table written by ``publish``, or None before the first."""
+    known = read_if_exists(spark, f"{path}/versions", _VERSIONS)
+    newest = known.orderBy("version", ascending=False).first() if known is not None else None
+    return read_written(spark, f"{path}/{newest.folder}", schema) if newest else None
+
+
 def read_if_exists(spark: SparkSession, path: str, schema) -> DataFrame | None:
     """The table written at ``path``, or None when nothing has been written there yet."""
     try:

@@ -56,6 +56,11 @@ def load_time_cards(spark: SparkSession, tables_dir: str) -> DataFrame:
     return one_row_per(time_cards(spark, tables_dir), "id").select(*schemas.TIME_CARDS.fieldNames())
 
 
+def largest_card_id(spark: SparkSession, tables_dir: str) -> int:
+    """The largest card id, 0 without cards; copies do not matter, so only the id column is scanned."""
+    return raw_time_cards(spark, tables_dir).agg(F.max("id")).first()[0] or 0
+
+
 def break_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The rule table; a rule repeating another under a new id stays a separate rule."""
     return read_table(spark, tables_dir, "break_rules", schemas.BREAK_RULES)
