@@ -59,10 +59,10 @@ def corrections_audit(distinct_cards: DataFrame, corrections: DataFrame) -> Data
 
     The cards present in a day just before a batch are the cards left by the
     previous batch naming that day (in batch order), or the original cards
-    when no earlier batch named it.
+    when no earlier batch named it.  A batch whose rows all lack an employee names no day and has zeros.
     """
-    named = _named(corrections)
-    batch_days = named.groupBy("batch_id", "submitted_at", *KEYS).agg(
+    named = F.col("employee_id").isNotNull()
+    batch_days = corrections.groupBy("batch_id", "submitted_at", *KEYS).agg(
         F.count(F.col("start_date")).alias("_added")
     )
     original = (
@@ -82,9 +82,9 @@ def corrections_audit(distinct_cards: DataFrame, corrections: DataFrame) -> Data
         )
     )
     return replayed.groupBy("batch_id", "submitted_at").agg(
-        F.count(F.lit(1)).alias("employee_days"),
-        F.sum("_removed").cast("long").alias("cards_removed"),
-        F.sum("_added").cast("long").alias("cards_added"),
+        F.count(F.when(named, 1)).alias("employee_days"),
+        F.coalesce(F.sum(F.when(named, F.col("_removed"))), F.lit(0)).cast("long").alias("cards_removed"),
+        F.coalesce(F.sum(F.when(named, F.col("_added"))), F.lit(0)).cast("long").alias("cards_added"),
     )
 
 

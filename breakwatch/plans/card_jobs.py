@@ -45,8 +45,16 @@ def load_break_rules(spark: SparkSession, tables_dir: str, *, out_dir: str | Non
 
 
 def preview_cards(spark: SparkSession, tables_dir: str, *, n: int = 100) -> DataFrame:
-    """Any ``n`` cards of the card table, for a quick look (no ordering implied)."""
-    return tables.load_time_cards(spark, tables_dir).limit(n)
+    """Any ``n`` cards of the card table, for a quick look (no ordering implied).
+
+    The first rows usually hold enough different cards, so only they are read.  Where they are mostly
+    copies of each other, the cards come from the whole table.
+    """
+    cards = tables.time_cards(spark, tables_dir).select(*schemas.TIME_CARDS.fieldNames())
+    first = list(dict.fromkeys(cards.take(2 * n)))
+    if len(first) < n:
+        return tables.load_time_cards(spark, tables_dir).limit(n)
+    return spark.createDataFrame(first[:n], cards.schema)
 
 
 def seed_rules_if_empty(
@@ -549,9 +557,10 @@ replay AS (
     FROM bd LEFT JOIN orig USING (employee_id, business_date)
     WINDOW w AS (PARTITION BY employee_id, business_date ORDER BY submitted_at, batch_id)
 )
-SELECT batch_id, submitted_at, CAST(count(*) AS BIGINT) AS employee_days,
-       CAST(sum(removed) AS BIGINT) AS cards_removed, CAST(sum(added) AS BIGINT) AS cards_added
-FROM replay GROUP BY batch_id, submitted_at
+SELECT batch_id, submitted_at, CAST(count(replay.employee_id) AS BIGINT) AS employee_days,
+       CAST(coalesce(sum(removed), 0) AS BIGINT) AS cards_removed, CAST(coalesce(sum(added), 0) AS BIGINT) AS cards_added
+FROM (SELECT DISTINCT batch_id, submitted_at FROM corr) LEFT JOIN replay USING (batch_id, submitted_at)
+GROUP BY batch_id, submitted_at
 """
 )
 

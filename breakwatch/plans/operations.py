@@ -49,31 +49,33 @@ def nightly_compliance_run(spark: SparkSession, tables_dir: str, *, out_dir: str
 
 
 def late_arrival_impact(spark: SparkSession, tables_dir: str, *, late_after_days: int = 2) -> DataFrame:
-    """Employee-days whose count changed because cards arrived after the day was first reported."""
+    """Employee-days whose count changed because cards arrived after the day was first reported.
+
+    Only days with a late card can change.  Their cards are counted both ways in one ordered pass: a card on
+    time enters twice, and the group key tells the two counts apart.
+    """
     cards = tables.time_cards(spark, tables_dir).where(F.col("business_date").isNotNull())
     on_time_cut = F.date_add(F.col("business_date"), late_after_days).cast("timestamp_ntz")
-    rules = tables.break_rules(spark, tables_dir)
-    final = compliance.daily_violations(profile_cards(cards), rules)
-    on_time = compliance.daily_violations(
-        profile_cards(cards.where(F.col("loaded_at") < on_time_cut)), rules
-    ).withColumnRenamed("violations", "on_time_violations")
-    late_counts = (
-        tables.one_row_per(cards, "id")
-        .where(F.col("loaded_at") >= on_time_cut)
-        .groupBy(*KEYS)
+    late_days = (
+        tables.one_row_per(cards.where(F.col("loaded_at") >= on_time_cut), "id")
+        .groupBy(F.col("employee_id").alias("_employee"), F.col("business_date").alias("_day"))
         .agg(F.count(F.lit(1)).alias("late_cards"))
     )
-    f, o, lc = final.alias("f"), on_time.alias("o"), late_counts.alias("l")
-    both = f.join(o, [F.col(f"f.{k}").eqNullSafe(F.col(f"o.{k}")) for k in KEYS], "left").join(
-        lc, [F.col(f"f.{k}").eqNullSafe(F.col(f"l.{k}")) for k in KEYS], "left"
+    same_day = F.col("employee_id").eqNullSafe(F.col("_employee")) & (F.col("business_date") == F.col("_day"))
+    counted_in = F.when(F.col("loaded_at") < on_time_cut, F.array(F.lit(True), F.lit(False))).otherwise(F.array(F.lit(False)))
+    twice = cards.join(late_days, same_day).withColumn("on_time", F.explode(counted_in))
+    keyed = twice.withColumn("employee_id", F.struct("employee_id", "late_cards", "on_time")).select(*cards.columns)
+    counts = compliance.daily_violations(profile_cards(keyed), tables.break_rules(spark, tables_dir)).select(
+        "employee_id.*", "business_date", "violations"
     )
-    on_time_v = F.coalesce(F.col("o.on_time_violations"), F.lit(0)).cast("int")
-    return both.where(on_time_v != F.col("f.violations")).select(
-        F.col("f.employee_id").alias("employee_id"),
-        F.col("f.business_date").alias("business_date"),
-        on_time_v.alias("on_time_violations"),
-        F.col("f.violations").alias("final_violations"),
-        F.coalesce(F.col("l.late_cards"), F.lit(0)).cast("long").alias("late_cards"),
+    return (
+        counts.groupBy("employee_id", "business_date", "late_cards")
+        .agg(
+            F.coalesce(F.max(F.when(F.col("on_time"), F.col("violations"))), F.lit(0)).alias("on_time_violations"),
+            F.max(F.when(~F.col("on_time"), F.col("violations"))).alias("final_violations"),
+        )
+        .where("on_time_violations <> final_violations")
+        .select("employee_id", "business_date", "on_time_violations", "final_violations", "late_cards")
     )
 
 

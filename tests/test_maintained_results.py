@@ -101,3 +101,19 @@ def test_imported_text_is_trimmed_of_tabs_and_rejects_line_ends(spark):
     assert [(c.line_id, c.employee_id) for c in cards] == [(1, "ab")]
     value = spark.createDataFrame([("a \n",)], "t string").select(strip_blanks(F.col("t")), parse_date_text(F.lit("2024-03-04\n")))
     assert tuple(value.first()) == ("a \n", None)
+
+
+def test_late_cards_change_only_their_own_days(spark, scratch):
+    make_rules(spark, [(1, 30, Decimal(5), Decimal(1))]).write.parquet(f"{scratch}/break_rules.parquet")
+    on_time, late = "2024-03-05 01:00", "2024-03-06 00:00"
+    _write_cards(
+        spark,
+        scratch,
+        [
+            (1, "a", 6, 10, on_time), (2, "a", 10, 20, late),
+            (3, "b", 6, 10, on_time), (4, "b", 10, 20, on_time),
+            (5, "c", 6, 7, on_time), (6, "c", 8, 9, late),
+            (7, None, 6, 10, late), (8, None, 10, 20, late), (8, None, 10, 20, late),
+        ],
+    )
+    assert {tuple(r) for r in operations.late_arrival_impact(spark, scratch).collect()} == {("a", DAY, 0, 1, 1), (None, DAY, 0, 1, 2)}

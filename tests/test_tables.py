@@ -66,3 +66,31 @@ def test_text_parsing(spark):
     df = spark.createDataFrame([(a, b) for a, b, _, _ in rows], "d string, t string")
     out = df.select(parse_date_text(F.col("d")).alias("d"), parse_timestamp_text(F.col("t")).alias("t")).collect()
     assert [(r.d, r.t) for r in out] == [(d, t) for _, _, d, t in rows]
+
+
+def test_every_batch_has_an_audit_row(spark):
+    day, other = date(2024, 3, 4), date(2024, 3, 5)
+    cards = make_cards(spark, [(1, day, None, None, "a"), (2, day, None, None, "a"), (3, day, None, None, None)])
+    nine, ten = datetime(2024, 3, 4, 9), datetime(2024, 3, 4, 10)
+    # Made-up batches: the second clears the day that the first one filled, the third names no employee.
+    batches = [
+        (1, 1, "a", day, nine, ten, datetime(2024, 3, 6)),
+        (2, 1, "a", other, nine, ten, datetime(2024, 3, 6)),
+        (3, 2, "a", day, None, None, datetime(2024, 3, 7)),
+        (4, 3, None, day, nine, ten, datetime(2024, 3, 8)),
+    ]
+    audit = corr_ops.corrections_audit(cards, spark.createDataFrame(batches, schemas.CARD_CORRECTIONS))
+    assert sorted((r.batch_id, r.employee_days, r.cards_removed, r.cards_added) for r in audit.collect()) == [
+        (1, 2, 2, 2),
+        (2, 1, 1, 0),
+        (3, 0, 0, 0),
+    ]
+
+
+def test_preview_returns_different_cards_even_among_copies(spark, scratch):
+    rows = [(1, None, None, None, " A ")] * 50 + [(i, None, None, None, "b") for i in range(2, 6)]
+    make_cards(spark, rows).coalesce(1).write.parquet(f"{scratch}/time_cards.parquet")
+    for n, expected in ((0, 0), (1, 1), (3, 3), (9, 5)):
+        shown = card_jobs.preview_cards(spark, scratch, n=n).collect()
+        assert len(shown) == len({r.id for r in shown}) == expected
+        assert all(r.employee_id == ("a" if r.id == 1 else "b") for r in shown)
