@@ -5,7 +5,8 @@ license templates have the same three words.  A match at word *i* of the
 document and word *j* of the template votes for the diagonal *i - j*: an
 unbroken copy puts all its votes on one diagonal, a copy with a few words added or
 left out puts them on neighbouring ones.  Neighbouring diagonals merge, and the
-merged span is verified: it must cover enough of the template, without gaps.  Short phrases must match completely.
+merged span is verified: it must cover enough of the template, without gaps.  Short phrases and
+notices must match completely.
 Everything is a DataFrame expression; no Python runs on the executors.
 """
 
@@ -32,6 +33,68 @@ PHRASES = {
     "cc by nc": "cc-by-nc",
 }
 
+#: Names of licenses as notices write them; they too must match completely.
+NOTICES = {
+    "the MIT License": "mit",
+    "under MIT License": "mit",
+    "MIT License Copyright": "mit",
+    "License-Identifier: MIT": "mit",
+    "Apache License 2.0": "apache-2",
+    "Apache License v2": "apache-2",
+    "Apache Software License, Version 2": "apache-2",
+    "Apache 2.0 License": "apache-2",
+    "under Apache 2.0": "apache-2",
+    "License-Identifier: Apache-2.0": "apache-2",
+    "the BSD License": "bsd",
+    "a BSD License": "bsd",
+    "under BSD License": "bsd",
+    "New BSD License": "bsd",
+    "Modified BSD License": "bsd",
+    "Revised BSD License": "bsd",
+    "Simplified BSD License": "bsd",
+    "BSD 2-Clause": "bsd",
+    "BSD 3-Clause": "bsd",
+    "2-Clause BSD": "bsd",
+    "3-Clause BSD": "bsd",
+    "Two-Clause BSD": "bsd",
+    "Three-Clause BSD": "bsd",
+    "the ISC License": "isc",
+    "under ISC License": "isc",
+    "ISC License Copyright": "isc",
+    "License-Identifier: ISC": "isc",
+    "GNU General Public License": "gpl",
+    "GNU General Public Licence": "gpl",
+    "the General Public License": "gpl",
+    "the GNU GPL": "gpl",
+    "under GNU GPL": "gpl",
+    "under the GPL": "gpl",
+    "under the GPLv2": "gpl",
+    "under the GPLv3": "gpl",
+    "GPL version 2": "gpl",
+    "GPL version 3": "gpl",
+    "GPL-2.0": "gpl",
+    "GPL-3.0": "gpl",
+    "Mozilla Public License, version 2": "mpl-2",
+    "Mozilla Public License, v. 2": "mpl-2",
+    "Mozilla Public License v2": "mpl-2",
+    "Mozilla Public License 2.0": "mpl-2",
+    "MPL version 2": "mpl-2",
+    "MPL 2.0": "mpl-2",
+    "Creative Commons Attribution 2": "cc-by",
+    "Creative Commons Attribution 3": "cc-by",
+    "Creative Commons Attribution 4": "cc-by",
+    "Creative Commons Attribution License": "cc-by",
+    "CC BY 2": "cc-by",
+    "CC BY 3": "cc-by",
+    "CC BY 4": "cc-by",
+    "CC BY License": "cc-by",
+    "Creative Commons Attribution-NonCommercial": "cc-by-nc",
+    "Creative Commons Attribution-Non-Commercial": "cc-by-nc",
+    "Creative Commons Attribution-ShareAlike": "cc-by-sa",
+    "Creative Commons Attribution-Share Alike": "cc-by-sa",
+    "CC BY-SA": "cc-by-sa",
+}
+
 #: Opening or central passages of license texts and notices.
 TEMPLATES = {
     "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
@@ -68,34 +131,41 @@ def _grams(words: str) -> Column:
     )
 
 
-def _template_places(spark: SparkSession, phrases: Mapping[str, str], templates: Mapping[str, str]) -> DataFrame:
-    rows = [(t, label, True) for t, label in phrases.items()] + [(t, label, False) for t, label in templates.items()]
-    words = spark.createDataFrame(rows, "template string, label string, exact boolean").withColumn(
+def _template_places(
+    spark: SparkSession, phrases: Mapping[str, str], notices: Mapping[str, str], templates: Mapping[str, str]
+) -> DataFrame:
+    kinds = [(phrases, True, True), (notices, False, True), (templates, False, False)]
+    rows = [(t, label, exact, whole) for texts, exact, whole in kinds for t, label in texts.items()]
+    words = spark.createDataFrame(rows, "template string, label string, exact boolean, whole boolean").withColumn(
         "words", license_words(F.col("template"))
     )
     runs = F.size("words") - (GRAM_WORDS - 1)
     return words.select(
-        F.xxhash64("template", "label", "exact").alias("template"), "label", "exact", runs.alias("runs"),
+        F.xxhash64("template", "label", "exact", "whole").alias("template"), "label", "exact", "whole", runs.alias("runs"),
         F.posexplode(F.slice(_grams("words"), F.lit(1), runs)).alias("at", "gram"),
     )
 
 
 def find_licenses(
-    docs: DataFrame, *, phrases: Mapping[str, str] = PHRASES, templates: Mapping[str, str] = TEMPLATES
+    docs: DataFrame,
+    *,
+    phrases: Mapping[str, str] = PHRASES,
+    notices: Mapping[str, str] = NOTICES,
+    templates: Mapping[str, str] = TEMPLATES,
 ) -> tuple[DataFrame, DataFrame]:
-    """Scan whole texts for license phrases and template passages.
+    """Scan whole texts for license phrases, notices and template passages.
 
     Returns two tables.  The first has a row for each row of ``docs``: ``_row`` (its key in
     the second), ``doc_id`` and ``n_words``.  The second has a row for each
     verified span: ``_row``, ``label``, ``exact`` (a phrase), ``first_word``, ``last_word``
     (from 0) and ``cover`` (share of the template's word runs).
 
-    A null text counts as empty.  ``phrases`` and ``templates`` map texts of at
+    A null text counts as empty.  ``phrases``, ``notices`` and ``templates`` map texts of at
     least three words to labels; they are broadcast, so they should number thousands at most.
     """
     spark = docs.sparkSession
     use_shared_checkpoints(spark)
-    places = _template_places(spark, phrases, templates)
+    places = _template_places(spark, phrases, notices, templates)
     wanted = [row.gram for row in places.select("gram").distinct().collect()]
     # Word runs that no template has are left out before the rows are written.
     scanned = (
@@ -115,10 +185,10 @@ def find_licenses(
     votes = (
         scanned.select("_row", F.inline("hits"))
         .join(F.broadcast(places), "gram")
-        .groupBy("_row", "template", "label", "exact", "runs", (F.col("word") - F.col("at")).alias("diagonal"))
+        .groupBy("_row", "template", "label", "exact", "whole", "runs", (F.col("word") - F.col("at")).alias("diagonal"))
         .agg(F.count(F.lit(1)).alias("votes"), F.min("word").alias("from"), F.max("word").alias("to"))
     )
-    phrase_spans = votes.where("exact AND votes = runs").select(
+    whole_spans = votes.where("whole AND votes = runs").select(
         "_row", "label", "exact", F.col("from").alias("first_word"), (F.col("to") + GRAM_WORDS - 1).alias("last_word"),
         F.lit(1.0).alias("cover"),
     )
@@ -128,7 +198,7 @@ def find_licenses(
         F.col("from") - F.lag("to").over(along) > NEAR_DIAGONALS * GRAM_WORDS
     )
     template_spans = (
-        votes.where("NOT exact")
+        votes.where("NOT whole")
         .withColumn("_new", F.coalesce(apart.cast("int"), F.lit(1)))
         .withColumn("_span", F.sum("_new").over(along))
         .groupBy("_row", "template", "label", "exact", "runs", "_span")
@@ -137,11 +207,11 @@ def find_licenses(
         .where(F.col("cover") >= LEAST_COVER)
         .select("_row", "label", "exact", "first_word", (F.col("to") + GRAM_WORDS - 1).alias("last_word"), "cover")
     )
-    return scanned.select("_row", "doc_id", "n_words"), phrase_spans.union(template_spans)
+    return scanned.select("_row", "doc_id", "n_words"), whole_spans.union(template_spans)
 
 
 def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """License phrases and passages of every document."""
+    """License phrases, notices and passages of every document."""
     rows, spans = find_licenses(read_corpus(spark, tables_dir))
 
     def labels(condition: Column) -> Column:

@@ -100,6 +100,19 @@ def test_license_text_with_a_few_changed_words(spark):
     assert [(r.label, r.first_word) for r in spans.collect()] == [("mit", 2)]
 
 
+def test_short_license_notices_are_labelled(spark):
+    notices = {
+        "This program is licensed under the GNU General Public License, version 3.": "gpl",
+        "Distributed under the BSD 3-Clause License.": "bsd",
+        "Subject to the Mozilla Public License, version 2.0.": "mpl-2",
+        "See LICENSE for the ISC License.": "isc",
+        "The general public needs no license to read the Mozilla blog.": None,
+    }
+    rows, spans = find_licenses(spark.createDataFrame(list(enumerate(notices)), "doc_id long, text string"))
+    found = {(r.doc_id, r.label, r.exact, r.cover) for r in rows.join(spans, "_row").collect()}
+    assert found == {(i, label, False, 1.0) for i, label in enumerate(notices.values()) if label}
+
+
 PAGE = (
     "<html><body><header>Site</header><div class='x'>{menu}</div><main><article><header><h1>T &amp; {n}</h1></header><p>One  {n}<br>two"
     "<div class=advert>Buy</div><form>Sign<input></form></article><section id=comments><p>Nice</section></main><footer>f</footer>"
