@@ -6,7 +6,8 @@ document and word *j* of the template votes for the diagonal *i - j*: an
 unbroken copy puts all its votes on one diagonal, a copy with a few words added or
 left out puts them on neighbouring ones.  Neighbouring diagonals merge, and the
 merged span is verified: it must cover enough of the template, without gaps.  Short phrases and
-notices must match completely.
+notices must match completely.  Some licenses differ in one word only, so spans of
+several labels may claim the same words: those with the best cover get them.
 Everything is a DataFrame expression; no Python runs on the executors.
 """
 
@@ -88,11 +89,26 @@ NOTICES = {
     "CC BY 3": "cc-by",
     "CC BY 4": "cc-by",
     "CC BY License": "cc-by",
+    "GNU Lesser General Public License": "lgpl",
+    "GNU Library General Public License": "lgpl",
+    "GNU Affero General Public License": "agpl",
     "Creative Commons Attribution-NonCommercial": "cc-by-nc",
     "Creative Commons Attribution-Non-Commercial": "cc-by-nc",
     "Creative Commons Attribution-ShareAlike": "cc-by-sa",
     "Creative Commons Attribution-Share Alike": "cc-by-sa",
     "CC BY-SA": "cc-by-sa",
+    "Creative Commons Attribution-NoDerivatives": "cc-by-nd",
+    "Creative Commons Attribution-NoDerivs": "cc-by-nd",
+    "CC BY-ND": "cc-by-nd",
+    "Creative Commons Attribution-NonCommercial-ShareAlike": "cc-by-nc-sa",
+    "Creative Commons Attribution-NonCommercial-Share Alike": "cc-by-nc-sa",
+    "Creative Commons Attribution-Non-Commercial-ShareAlike": "cc-by-nc-sa",
+    "Creative Commons Attribution-Non-Commercial-Share Alike": "cc-by-nc-sa",
+    "CC BY-NC-SA": "cc-by-nc-sa",
+    "Creative Commons Attribution-NonCommercial-NoDerivatives": "cc-by-nc-nd",
+    "Creative Commons Attribution-NonCommercial-NoDerivs": "cc-by-nc-nd",
+    "Creative Commons Attribution-Non-Commercial-NoDerivs": "cc-by-nc-nd",
+    "CC BY-NC-ND": "cc-by-nc-nd",
 }
 
 #: Opening or central passages of license texts and notices.
@@ -146,6 +162,25 @@ def _template_places(
     )
 
 
+def _best_claims(spans: DataFrame) -> DataFrame:
+    """Leave out spans that share words with a better one of another label; phrases always stay.
+
+    Better is the higher cover, then the longer match.
+    """
+    claim = F.struct("cover", "votes")
+    on_word = Window.partitionBy("_row", "word")
+    best = F.max(F.struct(claim.alias("claim"), "label")).over(on_word)
+    return (
+        spans.withColumn("word", F.explode(F.sequence("first_word", "last_word")))
+        .withColumn("_best", best)
+        .withColumn("_lost", ~F.col("exact") & (F.col("_best.label") != F.col("label")) & (F.col("_best.claim") > claim))
+        .groupBy("_row", "template", "label", "exact", "first_word", "last_word", "cover")
+        .agg(F.bool_or("_lost").alias("_lost"))
+        .where("NOT _lost")
+        .drop("template", "_lost")
+    )
+
+
 def find_licenses(
     docs: DataFrame,
     *,
@@ -158,7 +193,8 @@ def find_licenses(
     Returns two tables.  The first has a row for each row of ``docs``: ``_row`` (its key in
     the second), ``doc_id`` and ``n_words``.  The second has a row for each
     verified span: ``_row``, ``label``, ``exact`` (a phrase), ``first_word``, ``last_word``
-    (from 0) and ``cover`` (share of the template's word runs).
+    (from 0) and ``cover`` (share of the template's word runs).  Words that several labels
+    claim go to the best match; a phrase is listed wherever it stands.
 
     A null text counts as empty.  ``phrases``, ``notices`` and ``templates`` map texts of at
     least three words to labels; they are broadcast, so they should number thousands at most.
@@ -189,8 +225,8 @@ def find_licenses(
         .agg(F.count(F.lit(1)).alias("votes"), F.min("word").alias("from"), F.max("word").alias("to"))
     )
     whole_spans = votes.where("whole AND votes = runs").select(
-        "_row", "label", "exact", F.col("from").alias("first_word"), (F.col("to") + GRAM_WORDS - 1).alias("last_word"),
-        F.lit(1.0).alias("cover"),
+        "_row", "template", "label", "exact", "votes", F.col("from").alias("first_word"),
+        (F.col("to") + GRAM_WORDS - 1).alias("last_word"), F.lit(1.0).alias("cover"),
     )
     # Spans of one template in one document; a new one starts where diagonals or words are apart.
     along = Window.partitionBy("_row", "template").orderBy("from", "diagonal")
@@ -205,9 +241,12 @@ def find_licenses(
         .agg(F.sum("votes").alias("votes"), F.min("from").alias("first_word"), F.max("to").alias("to"))
         .withColumn("cover", F.least(F.lit(1.0), F.col("votes") / F.col("runs")))
         .where(F.col("cover") >= LEAST_COVER)
-        .select("_row", "label", "exact", "first_word", (F.col("to") + GRAM_WORDS - 1).alias("last_word"), "cover")
+        .select(
+            "_row", "template", "label", "exact", "votes", "first_word",
+            (F.col("to") + GRAM_WORDS - 1).alias("last_word"), "cover",
+        )
     )
-    return scanned.select("_row", "doc_id", "n_words"), whole_spans.union(template_spans)
+    return scanned.select("_row", "doc_id", "n_words"), _best_claims(whole_spans.union(template_spans))
 
 
 def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:

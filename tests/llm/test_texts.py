@@ -113,6 +113,26 @@ def test_short_license_notices_are_labelled(spark):
     assert found == {(i, label, False, 1.0) for i, label in enumerate(notices.values()) if label}
 
 
+def test_licenses_that_differ_in_one_word_are_told_apart(spark):
+    creative = "This work is licensed under a Creative Commons {} 4.0 International License"
+    free = "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software Foundation"
+    texts = {
+        creative.format("Attribution"): {"cc-by"},
+        creative.format("Attribution-NonCommercial"): {"cc-by-nc"},
+        creative.format("Attribution-ShareAlike"): {"cc-by-sa"},
+        creative.format("Attribution-NoDerivatives"): {"cc-by-nd"},
+        creative.format("Attribution-NonCommercial-ShareAlike"): {"cc-by-nc-sa"},
+        free.format("General Public License"): {"gpl"},
+        free.format("Lesser General Public License"): {"lgpl"},
+        f"{creative.format('Attribution')}. Code: {free.format('General Public License')}": {"cc-by", "gpl"},
+    }
+    rows, spans = find_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    found = {i: set() for i in range(len(texts))}
+    for row in rows.join(spans, "_row").collect():
+        found[row.doc_id].add(row.label)
+    assert found == dict(enumerate(texts.values()))
+
+
 PAGE = (
     "<html><body><header>Site</header><div class='x'>{menu}</div><main><article><header><h1>T &amp; {n}</h1></header><p>One  {n}<br>two"
     "<div class=advert>Buy</div><form>Sign<input></form></article><section id=comments><p>Nice</section></main><footer>f</footer>"
