@@ -1,37 +1,33 @@
-"""Main text of web pages by wrapper induction.
+"""Main text of web pages by what their hosts repeat.
 
-Pages of one host come from one template, so their DOM trees can be laid over
-each other.  Each page's tree is aligned with those of a few reference pages of
-its host by simple tree matching, which finds the largest set of nodes that
-correspond in label, ancestry and order.  Nodes that hold the same text on most references
-belong to the template; slots whose text varies are content.  Markup that
+Pages of one host come from a few templates.  Each block of text is known by its
+path, the labels of all elements around it, and its content.  Over all pages of
+a host it is counted how many carry a block, and how many have its path at all.  A block that
+most of them share belongs to the template; the others are content.  Copies of one article
+count once, so an article that is published on many pages stays content.  Markup that
 names its purpose (menus, adverts, forms, comments ...) is left out on any page,
 which also serves hosts with a single page.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
-from functools import lru_cache
+from collections.abc import Collection, Iterator
 from hashlib import blake2b
 from html.parser import HTMLParser
 
+import numpy as np
 import pandas as pd
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from breakwatch.llm.batches import read_corpus
+from breakwatch.sources.sinks import use_shared_checkpoints
 
-# Reference pages of each host, at most.
-REFERENCES = 4
-# Hosts whose references are broadcast; with more of them, pages are shuffled to their host's references.
+# Pages with different articles that must share a block before it can be part of a template.
+LEAST_PAGES = 3
+# Hosts whose templates are broadcast; with more of them, pages are shuffled to their host's template.
 BROADCAST_HOSTS = 5_000
-# Sibling lists whose lengths multiply to more than this are aligned by equal content only.
-_ALIGNED_CELLS = 40_000
-# Elements nested deeper than this count as part of the slot around them.
-_ALIGNED_DEPTH = 40
 
 #: Elements that start a block of text of their own.
 BLOCKS = frozenset(
@@ -68,10 +64,10 @@ class Node:
 class Block:
     """White-space normalised text between two block boundaries."""
 
-    __slots__ = ("text", "linked", "template")
+    __slots__ = ("text", "linked")
 
     def __init__(self, text: str, linked: int) -> None:
-        self.text, self.linked, self.template = text, linked, False
+        self.text, self.linked = text, linked
 
 
 class _TreeBuilder(HTMLParser):
@@ -146,174 +142,114 @@ def parse_page(html: str) -> Node:
     return builder.root
 
 
-def _digest(text: str) -> str:
-    return blake2b(text.encode("utf-8", "surrogatepass"), digest_size=6).hexdigest()
+def _digest(path: int, text: str) -> int:
+    digest = blake2b(text.encode("utf-8", "surrogatepass"), digest_size=8, key=path.to_bytes(8, "little", signed=True))
+    return int.from_bytes(digest.digest(), "little", signed=True)
 
 
-class Shape:
-    """A node as tree matching sees it.  Neighbouring leaves with one label form one slot."""
-
-    __slots__ = ("label", "content", "children", "blocks")
-
-    def __init__(self, label: str, content: str, children: list[Shape], blocks: list[Block]) -> None:
-        self.label, self.content, self.children, self.blocks = label, content, children, blocks
+def _open_blocks(tree: Node) -> Iterator[tuple[Block, int, bool]]:
+    """Blocks outside side parts in page order, each with its path and whether an article is around it."""
+    stack: list[tuple[Node | Block, int, bool]] = [(tree, 0, False)]
+    while stack:
+        part, path, in_article = stack.pop()
+        if isinstance(part, Block):
+            yield part, path, in_article
+        elif not part.side:
+            path = _digest(path, part.label)
+            in_article = in_article or part.tag in ("article", "main")
+            stack.extend((p, path, in_article) for p in reversed(part.parts))
 
-    def packed(self) -> list:
-        return [self.label, self.content, [c.packed() for c in self.children]]
 
+def page_blocks(html: str) -> tuple[int, set[tuple[int, int]]]:
+    """What a page adds to the counts of its host: its article, and a (path, block) pair for each block.
 
-def shape_of(node: Node) -> Shape:
-    """Fold a page tree to its slots, bottom up, without recursion: pages may nest deeply."""
-    order, stack = [], [(node, 0)]
-    while stack:
-        current, depth = stack.pop()
-        order.append((current, depth))
-        stack.extend((p, depth + 1) for p in current.parts if isinstance(p, Node))
-    done: dict[int, Shape] = {}
-    for current, depth in reversed(order):
-        slots: list[Shape] = []
-        for part in current.parts:
-            if isinstance(part, Block):
-                own = Shape("#text", _digest(part.text), [], [part])
-            else:
-                own = done.pop(id(part))
-                if len(own.children) == 1 and own.children[0].label == "#text":
-                    own = Shape(own.label, own.children[0].content, [], own.children[0].blocks)
-            if slots and slots[-1].label == own.label and not own.children and not slots[-1].children:
-                slots[-1] = Shape(own.label, _digest(slots[-1].content + own.content), [], slots[-1].blocks + own.blocks)
-            else:
-                slots.append(own)
-        content = _digest("".join(s.content for s in slots))
-        if depth < _ALIGNED_DEPTH:
-            done[id(current)] = Shape(current.label, content, slots, [])
-        else:
-            done[id(current)] = Shape(current.label, content, [], [b for s in slots for b in s.blocks])
-    return done[id(node)]
-
-
-def _unpack(packed: list) -> Shape:
-    return Shape(packed[0], packed[1], [_unpack(c) for c in packed[2]], [])
-
-
-@lru_cache(maxsize=1024)
-def _reference(text: str) -> Shape:
-    return _unpack(json.loads(text))
-
-
-def match_trees(a: Shape, b: Shape) -> tuple[int, list[tuple[Shape, Shape]]]:
-    """Simple tree matching: the largest number of nodes that correspond, and their pairs."""
-    if a.label != b.label:
-        return 0, []
-    if a.content == b.content:
-        return 1 + len(a.children), [(a, b)]
-    x, y = a.children, b.children
-    if len(x) * len(y) > _ALIGNED_CELLS:
-        equal = {(c.label, c.content): c for c in y}
-        pairs = [(c, equal[c.label, c.content]) for c in x if (c.label, c.content) in equal]
-        return 1 + len(pairs), [(a, b), *pairs]
-    found = [[match_trees(c, d) if c.label == d.label else (0, []) for d in y] for c in x]
-    best = [[0] * (len(y) + 1) for _ in range(len(x) + 1)]
-    for i in range(len(x)):
-        for j in range(len(y)):
-            best[i + 1][j + 1] = max(best[i][j + 1], best[i + 1][j], best[i][j] + found[i][j][0])
-    pairs, i, j = [(a, b)], len(x), len(y)
-    while i and j:
-        if best[i][j] == best[i - 1][j]:
-            i -= 1
-        elif best[i][j] == best[i][j - 1]:
-            j -= 1
-        else:
-            i, j = i - 1, j - 1
-            pairs.extend(found[i][j][1])
-    return 1 + best[-1][-1], pairs
-
-
-def _mark_template(page: Shape, references: list[Shape]) -> None:
-    """Mark the blocks of slots that are the same on most references that differ from the page."""
-    votes: dict[int, int] = {}
-    slots: dict[int, Shape] = {}
-    telling = [r for r in references if r.content != page.content]
-    for reference in telling:
-        for own, other in match_trees(page, reference)[1]:
-            if own.content == other.content:
-                votes[id(own)] = votes.get(id(own), 0) + 1
-                slots[id(own)] = own
-    for key, count in votes.items():
-        # One other page may simply carry the same article.
-        if count >= 2 and 2 * count > len(telling):
-            stack = [slots[key]]
-            while stack:
-                slot = stack.pop()
-                stack.extend(slot.children)
-                for block in slot.blocks:
-                    block.template = True
-
-
-def main_text(html: str, references: list[str] | None = None) -> str:
-    """The article of a page; ``references`` are packed trees of other pages of its host."""
-    tree = parse_page(html)
-    if references:
-        _mark_template(shape_of(tree), [_reference(r) for r in references])
+    The longest block stands for the article.  Each path is also listed as a block of its own.
+    """
+    found: set[tuple[int, int]] = set()
+    longest, article = (False, 0), ""
+    for block, path, in_article in _open_blocks(parse_page(html)):
+        found.add((path, path))
+        found.add((path, _digest(path, block.text)))
+        if (in_article, len(block.text)) > longest:
+            longest, article = (in_article, len(block.text)), block.text
+    return _digest(0, article), found
+
+
+def main_text(html: str, template: Collection[int] = ()) -> str:
+    """The article of a page; ``template`` holds the blocks that its host repeats."""
     inside: list[str] = []
     anywhere: list[str] = []
-    stack: list[tuple[Node | Block, bool]] = [(tree, False)]
-    while stack:
-        part, in_article = stack.pop()
-        if isinstance(part, Node):
-            if not part.side:
-                in_article = in_article or part.tag in ("article", "main")
-                stack.extend((p, in_article) for p in reversed(part.parts))
-        elif not part.template:
-            if in_article:
-                inside.append(part.text)
-            if in_article or 2 * part.linked <= len(part.text):
-                anywhere.append(part.text)
+    for block, path, in_article in _open_blocks(parse_page(html)):
+        if template and _digest(path, block.text) in template:
+            continue
+        if in_article:
+            inside.append(block.text)
+        if in_article or 2 * block.linked <= len(block.text):
+            anywhere.append(block.text)
     return "\n\n".join(inside or anywhere)
 
 
-def packed_tree(html: str) -> str:
-    return json.dumps(shape_of(parse_page(html)).packed(), separators=(",", ":"))
+def host_templates(hosted: DataFrame) -> DataFrame:
+    """``_host, _template``: the blocks that most pages of a host share, of those that have the block's path.
+
+    ``hosted`` has ``_host`` and ``html``; all of its pages are counted.
+    """
+    use_shared_checkpoints(hosted.sparkSession)
+
+    def blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            pages = [page_blocks(html) for html in batch["html"]]
+            sizes = [len(found) for _, found in pages]
+            pairs = np.array([pair for _, found in pages for pair in found], np.int64).reshape(-1, 2)
+            yield pd.DataFrame(
+                {
+                    "_host": np.repeat(batch["_host"].to_numpy(object), sizes),
+                    "path": pairs[:, 0],
+                    "block": pairs[:, 1],
+                    "article": np.repeat(np.array([article for article, _ in pages], np.int64), sizes),
+                }
+            )
+
+    counts = (
+        hosted.where(F.col("_host").isNotNull() & F.col("html").isNotNull())
+        .select("_host", "html")
+        .mapInPandas(blocks, "_host string, path long, block long, article long")
+        .groupBy("_host", "path", "block")
+        .agg(F.countDistinct("article").alias("n"))
+        .where(F.col("n") >= LEAST_PAGES)
+        .checkpoint()
+    )
+    paths = counts.where("block = path").select("_host", "path", F.col("n").alias("n_path"))
+    return (
+        counts.where("block != path")
+        .join(paths, ["_host", "path"])
+        .where("2 * n > n_path")
+        .groupBy("_host")
+        .agg(F.collect_list("block").alias("_template"))
+    )
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:
     """``pages`` with ``_text``, the main text of each page's ``html``: blocks in page order, joined by an empty line.
 
-    References are drawn for each host of ``url`` by a hash.  Pages without a readable url stand alone.  A
+    Templates are found for each host of ``url``.  Pages without a readable url stand alone.  A
     null or empty page, or one without an article, has an empty text.
     """
-    host = F.lower(F.try_parse_url("url", F.lit("HOST")))
-    draws = [f"_draw{i}" for i in range(REFERENCES)]
     pages = pages.drop("_text")
-    hosted = pages.select(F.struct("*").alias("_page"), "page_id", "url", "html", host.alias("_host"))
-    lowest = (
-        hosted.where(F.col("_host").isNotNull() & F.col("html").isNotNull())
-        .groupBy("_host")
-        .agg(*[F.min(F.struct(F.xxhash64("page_id", "url", F.lit(i)), "page_id", "url")).alias(d) for i, d in enumerate(draws)])
-    )
-    drawn = lowest.select("_host", F.explode(F.array(*[F.struct(f"{d}.page_id", f"{d}.url") for d in draws])).alias("_one"))
-    drawn = drawn.select(F.col("_one.page_id").alias("page_id"), F.col("_one.url").alias("url")).distinct()
-
-    def pack(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for htmls in batches:
-            yield pd.Series([packed_tree(h) for h in htmls], dtype=object)
-
-    references = (
-        hosted.where(F.col("html").isNotNull())
-        .join(drawn, (hosted["page_id"].eqNullSafe(drawn["page_id"])) & (hosted["url"] == drawn["url"]), "left_semi")
-        .select("_host", F.pandas_udf(pack, "string")("html").alias("_tree"))
-        .groupBy("_host")
-        .agg(F.slice(F.array_sort(F.collect_set("_tree")), 1, REFERENCES).alias("_references"))
-    )
-    small = F.broadcast if hosted.agg(F.approx_count_distinct("_host")).first()[0] <= BROADCAST_HOSTS else (lambda t: t)
+    host = F.lower(F.try_parse_url("url", F.lit("HOST")))
+    hosted = pages.select(F.struct("*").alias("_page"), "html", host.alias("_host"))
+    templates = host_templates(hosted)
+    if templates.count() <= BROADCAST_HOSTS:
+        templates = F.broadcast(templates)
 
     def extract(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-        for htmls, trees in batches:
+        for htmls, known in batches:
             yield pd.Series(
-                [main_text(h, None if t is None else list(t)) for h, t in zip(htmls, trees)], dtype=object
+                [main_text(h, () if t is None else frozenset(t.tolist())) for h, t in zip(htmls, known)], dtype=object
             )
 
-    text: Column = F.pandas_udf(extract, "string").asNondeterministic()(F.coalesce("html", F.lit("")), "_references")
-    return hosted.join(small(references), "_host", "left").select("_page.*", text.alias("_text"))
+    text: Column = F.pandas_udf(extract, "string").asNondeterministic()(F.coalesce("html", F.lit("")), "_template")
+    return hosted.join(templates, "_host", "left").select("_page.*", text.alias("_text"))
 
 
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:

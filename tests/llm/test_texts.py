@@ -150,6 +150,22 @@ def test_pages_lose_template_and_side_parts(spark):
     assert main_text("") == ""
 
 
+def _texts_of(spark, htmls):
+    pages = [(i, f"http://one.example/{i}", html) for i, html in enumerate(htmls)]
+    found = extract_pages(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    return [r._text for r in sorted(found, key=lambda r: r.page_id)]
+
+
+def test_repeated_articles_stay_and_rare_page_types_lose_their_template(spark):
+    story = "<div class=x>Offer {n}</div><div class=y><p>{text}</p></div>"
+    event = "<div class=z>Tickets at the door</div><div class=y><p>{text}</p></div>"
+    # One article on most pages, under a line that changes; three pages of another type.
+    texts = ["The same long story on many pages"] * 12 + [f"Story number {n} is told only here" for n in range(5)]
+    events = [f"Event number {n} takes place today" for n in range(3)]
+    htmls = [story.format(n=n, text=t) for n, t in enumerate(texts)] + [event.format(text=t) for t in events]
+    assert _texts_of(spark, htmls) == [f"Offer {n}\n\n{t}" for n, t in enumerate(texts)] + events
+
+
 def test_languages_are_told_apart():
     rng = random.Random(9)
     alphabets = {"aa": "aeiou klm", "bb": "aeiou rst", "cc": "яюэы бвг"}
