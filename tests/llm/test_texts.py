@@ -166,6 +166,13 @@ def test_repeated_articles_stay_and_rare_page_types_lose_their_template(spark):
     assert _texts_of(spark, htmls) == [f"Offer {n}\n\n{t}" for n, t in enumerate(texts)] + events
 
 
+@pytest.mark.parametrize("items, depth", [(3, 1), (250, 1), (3, 60)])
+def test_long_and_deep_pages_follow_the_same_rule(spark, items, depth):
+    item = "<div><p>Part {k} of page {n}</p><p class=x>Repeated line</p></div>"
+    htmls = ["<div>" * depth + "".join(item.format(k=k, n=n) for k in range(items)) + "</div>" * depth for n in range(6)]
+    assert _texts_of(spark, htmls) == ["\n\n".join(f"Part {k} of page {n}" for k in range(items)) for n in range(6)]
+
+
 def test_languages_are_told_apart():
     rng = random.Random(9)
     alphabets = {"aa": "aeiou klm", "bb": "aeiou rst", "cc": "яюэы бвг"}
