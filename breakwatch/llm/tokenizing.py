@@ -5,7 +5,8 @@ Where a pre-token ends depends on the text after its start alone, so two runs of
 the pattern that share one boundary share all later ones.  A long text is
 therefore cut into overlapping chunks that are pre-tokenised in parallel, each from its
 own start.  In the overlap of two chunks the first boundary that both have is
-one that the whole text has too: there the text is cut.  The pieces are encoded in
+one that the whole text has too: there the text is cut.  Boundaries after white
+space are left out, as the pattern splits a run of it by what follows.  The pieces are encoded in
 parallel and laid end to end.  If an overlap has no common boundary (one very
 long word, say), the rest of that text stays one piece.
 """
@@ -70,12 +71,15 @@ def chunk_boundaries(text: str, start: int, pattern: str, chunk: int, overlap: i
     """Pre-token boundaries of one chunk inside the overlap at its start and at its end.
 
     The chunk reads ``overlap`` characters into the next one.  A boundary at its very end says nothing,
-    as the pre-token may go on, and is left out.
+    as the pre-token may go on, and is left out.  So are those at its end that follow white space: a piece
+    that ended there would have its last run of white space in one pre-token, the whole text may have two.
     """
     end = min(len(text), start + chunk + overlap)
     ends = [start, *(m.end() for m in regex.finditer(pattern, text[start:end]))]
     found = [start, *(start + e for e in ends[1:] if start + e < end)]
-    return [b for b in found if b < start + overlap], [b for b in found if b >= start + chunk]
+    return [b for b in found if b < start + overlap], [
+        b for b in found if b >= start + chunk and not text[b - 1].isspace()
+    ]
 
 
 def cut_points(heads: list[list[int]], tails: list[list[int]], length: int) -> list[int]:

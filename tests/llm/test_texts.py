@@ -1,5 +1,6 @@
 """Tokenizing, counting, fingerprints, licenses, pages, languages, quality and mixing on small made-up texts."""
 
+import base64
 import os
 import random
 import re
@@ -42,6 +43,16 @@ def test_encoding_equals_the_library_and_round_trips(odd, chunk, overlap):
         assert bytes(row.back) == text.encode()
 
 
+def test_no_cut_between_white_space_and_a_word(spark):
+    tokens = [bytes([b]) for b in range(256)] + [b"\n\n"]
+    vocabulary = BytePairVocabulary(b"\n".join(base64.b64encode(t) + b" %d" % i for i, t in enumerate(tokens)))
+    # The second chunk starts just after the double line break.
+    text = "end..\n\nNext one two three"
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    found = encode_documents(docs, vocabulary, chunk_chars=7, overlap_chars=5).first().token_ids
+    assert found == vocabulary.encoding().encode_ordinary(text)
+
+
 def test_token_counts_equal_the_library():
     rng = random.Random(3)
     texts = [t or "" for t in ODD] + ["".join(rng.choice("abé <|>'s\n19 ") for _ in range(200)) for _ in range(50)]
