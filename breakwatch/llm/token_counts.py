@@ -30,7 +30,7 @@ _REMEMBERED = 500_000
 _NO_MERGE = np.iinfo(np.int64).max
 
 
-def _byte_letters() -> list[str]:
+def byte_letters() -> list[str]:
     """The letter that stands for each byte in a byte-level vocabulary file.
 
     Bytes that print as Latin-1 stand for themselves; the others take the letters from 256 on, in order.
@@ -60,7 +60,7 @@ class MergeCounter:
         pairs = np.array([ids[a] << 32 | ids[b] for a, b in merges], np.int64)
         order = np.argsort(pairs)
         return cls(
-            np.array([ids[letter] for letter in _byte_letters()], np.int64),
+            np.array([ids[letter] for letter in byte_letters()], np.int64),
             pairs[order],
             order.astype(np.int64),
             np.array([ids[a + b] for a, b in merges], np.int64),
