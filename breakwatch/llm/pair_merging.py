@@ -12,7 +12,6 @@ from __future__ import annotations
 import heapq
 import json
 import os
-from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
@@ -36,6 +35,8 @@ _REMEMBERED_CHARS = 5_000_000
 # A byte that no UTF-8 text holds; it keeps neighbouring pre-tokens apart.
 _BETWEEN = b"\xff"
 _END, _GONE = -1, -2
+# A pair of ids as one number; ids are smaller than this, and -1 and -2 make no number that a pair has.
+_PAIR = 1 << 32
 
 
 @dataclass
@@ -46,12 +47,14 @@ class PairMerger:
     merges: list[tuple[int, int, int]]
     tokens: dict[int, bytes]
     special: dict[str, int]
-    ranks: dict[tuple[int, int], int] = field(init=False)
+    ranks: dict[int, int] = field(init=False)
     known: dict[str, bytes] = field(default_factory=dict)
     known_chars: int = 0
 
     def __post_init__(self) -> None:
-        self.ranks = {(left, right): rank for rank, (left, right, _) in enumerate(self.merges)}
+        self.ranks = {left * _PAIR + right: rank for rank, (left, right, _) in enumerate(self.merges)}
+        self._pairs = np.array(sorted(self.ranks), np.int64)
+        self._pair_ranks = np.array([self.ranks[pair] for pair in self._pairs.tolist()], np.int64)
         made = {merged: rank for rank, (_, _, merged) in enumerate(self.merges)}
         if any(max(made.get(left, -1), made.get(right, -1)) >= rank for rank, (left, right, _) in enumerate(self.merges)):
             raise ValueError("a merge comes before one that makes its parts")
@@ -67,21 +70,30 @@ class PairMerger:
         special = {t["content"]: t["id"] for t in parsed["added_tokens"]}
         tokens = {number: bytes(raw[c] for c in token) for token, number in ids.items() if token not in special}
         return cls(
-            np.array([ids[c] for c in letters[:-1]] + [_END], np.int32),
+            np.array([ids[c] for c in letters[:-1]] + [_END], np.int64),
             [(ids[a], ids[b], ids[a + b]) for a, b in pairs],
             tokens | {number: text.encode() for text, number in special.items()},
             special,
         )
 
+    def _first_places(self, symbols: np.ndarray) -> dict[int, list[int]]:
+        """For each rank, where its pair stands among neighbouring symbols."""
+        pairs = symbols[:-1] * _PAIR + symbols[1:]
+        at = np.minimum(np.searchsorted(self._pairs, pairs), len(self._pairs) - 1)
+        found = np.flatnonzero(self._pairs[at] == pairs)
+        ranks = self._pair_ranks[at[found]]
+        order = np.argsort(ranks, kind="stable")
+        ranks, starts = np.unique(ranks[order], return_index=True)
+        return dict(zip(ranks.tolist(), map(np.ndarray.tolist, np.split(found[order], starts[1:]))))
+
     def merge(self, pre_tokens: list[str]) -> list[bytes]:
         """The ids of each pre-token (none of them empty), as little-endian 32-bit integers."""
         joined = _BETWEEN.join([*(t.encode() for t in pre_tokens), b""])
-        symbols = self.byte_ids[np.frombuffer(joined, np.uint8)].tolist()
+        laid_out = self.byte_ids[np.frombuffer(joined, np.uint8)]
+        places = self._first_places(laid_out)
+        symbols = laid_out.tolist()
         following, preceding = list(range(1, len(symbols) + 1)), list(range(-1, len(symbols) - 1))
-        places: defaultdict[int, list[int]] = defaultdict(list)
-        for at, rank in enumerate(map(self.ranks.get, zip(symbols, symbols[1:]))):
-            if rank is not None:
-                places[rank].append(at)
+        rank_of = self.ranks.get
         waiting = list(places)
         heapq.heapify(waiting)
         while waiting:
@@ -91,14 +103,26 @@ class PairMerger:
                 other = following[at]
                 if symbols[at] != left or symbols[other] != right:
                     continue  # another merge has taken one of the two
-                symbols[at], symbols[other] = merged, _GONE
+                symbols[at] = merged
+                symbols[other] = _GONE
                 before, after = preceding[at], following[other]
-                following[at], preceding[after] = after, at
-                for place, pair in ((before, (symbols[before], merged)), (at, (merged, symbols[after]))):
-                    if (new := self.ranks.get(pair)) is not None:
-                        if new not in places:
-                            heapq.heappush(waiting, new)
-                        places[new].append(place)
+                following[at] = after
+                preceding[after] = at
+                # Only the pairs on both sides of the merged symbol are new.
+                new = rank_of(symbols[before] * _PAIR + merged)
+                if new is not None:
+                    if new in places:
+                        places[new].append(before)
+                    else:
+                        places[new] = [before]
+                        heapq.heappush(waiting, new)
+                new = rank_of(merged * _PAIR + symbols[after])
+                if new is not None:
+                    if new in places:
+                        places[new].append(at)
+                    else:
+                        places[new] = [at]
+                        heapq.heappush(waiting, new)
         left_over = np.array(symbols, "<i4")
         left_over = left_over[left_over != _GONE]
         ends = np.flatnonzero(left_over == _END) * 4
