@@ -24,8 +24,8 @@ _PREFIXES_SQL = """
 WITH RECURSIVE steps(prefix, step, applied, bit, mask) AS (
     SELECT '', 0, 0, 0, mask FROM {masks}
     UNION ALL
-    SELECT concat(prefix, letter), step + 1, applied | filter_bit, filter_bit, mask
-    FROM steps JOIN {filters} ON applied & filter_bit = 0
+    SELECT /*+ BROADCAST(f) */ concat(prefix, letter), step + 1, applied | filter_bit, filter_bit, mask
+    FROM steps JOIN {filters} AS f ON applied & filter_bit = 0
 )
 SELECT prefix, step, mask,
        mask & applied = 0 AS kept,
@@ -55,16 +55,12 @@ def failed_filters(text: Column) -> dict[str, Column]:
 def repeats_earlier(docs: DataFrame, id_column: str, digest: str) -> DataFrame:
     """``docs`` with ``_repeats``: whether a row with a smaller id has the same digest.
 
-    Only digests that occur more than once take part in the join, which can split a hot one.
+    The join looks for the first id of each digest among the rows' own, so copies of one text are spread by their ids.
     """
-    first = (
-        docs.groupBy(F.col(digest).alias("_digest"))
-        .agg(F.min(id_column).alias("_first"), F.count(F.lit(1)).alias("_rows"))
-        .where("_rows > 1")
-        .select("_digest", "_first")
-    )
-    joined = docs.join(first, docs[digest] == first["_digest"], "left")
-    return joined.withColumn("_repeats", F.coalesce(F.col(id_column) > F.col("_first"), F.lit(False))).drop("_digest", "_first")
+    first = docs.groupBy(F.col(digest).alias("_digest")).agg(F.min(id_column).alias("_first")).where("_first IS NOT NULL")
+    is_first = (docs[digest] == first["_digest"]) & (docs[id_column] == first["_first"])
+    repeats = F.col("_first").isNull() & F.col(id_column).isNotNull()
+    return docs.join(first, is_first, "left").withColumn("_repeats", repeats).drop("_digest", "_first")
 
 
 def audit_filters(cells: DataFrame, letters: str, measures: dict[str, str]) -> DataFrame:
