@@ -4,18 +4,16 @@ A correction row names an (employee_id, business_date) and carries one
 replacement card; rows without start and end are tombstones that clear the
 day.  For each corrected day the latest batch wins (by submitted_at, then the
 larger batch_id).  Everything is set-based: the winner per day is an
-aggregate, the merge is a join, and the per-batch audit replays the batch
-order with a window over the (small) batch-day summary instead of a loop.
+aggregate, and the merge is a join.
 """
 
 from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from breakwatch.operators.identity import assign_ids, id_chunk
 from breakwatch.operators.sessions import KEYS
 
 CARD_COLUMNS = ["source", "source_id", "employee_id", "business_date", "start_date", "end_date"]
@@ -54,59 +52,7 @@ def apply_card_corrections(distinct_cards: DataFrame, corrections: DataFrame) ->
     return kept.unionByName(replacement)
 
 
-def corrections_audit(distinct_cards: DataFrame, corrections: DataFrame) -> DataFrame:
-    """One row per batch: days it names, cards it removed and cards it added.
-
-    The cards present in a day just before a batch are the cards left by the
-    previous batch naming that day (in batch order), or the original cards
-    when no earlier batch named it.  A batch whose rows all lack an employee names no day and has zeros.
-    """
-    named = F.col("employee_id").isNotNull()
-    batch_days = corrections.groupBy("batch_id", "submitted_at", *KEYS).agg(
-        F.count(F.col("start_date")).alias("_added")
-    )
-    original = (
-        distinct_cards.where(F.col("employee_id").isNotNull())
-        .groupBy(*KEYS)
-        .agg(F.count(F.lit(1)).alias("_original"))
-    )
-    w = Window.partitionBy(*KEYS).orderBy("submitted_at", "batch_id")
-    replayed = (
-        batch_days.join(original, KEYS, "left")
-        .withColumn("_prev_added", F.lag("_added").over(w))
-        .withColumn(
-            "_removed",
-            F.when(F.row_number().over(w) == 1, F.coalesce(F.col("_original"), F.lit(0))).otherwise(
-                F.col("_prev_added")
-            ),
-        )
-    )
-    return replayed.groupBy("batch_id", "submitted_at").agg(
-        F.count(F.when(named, 1)).alias("employee_days"),
-        F.coalesce(F.sum(F.when(named, F.col("_removed"))), F.lit(0)).cast("long").alias("cards_removed"),
-        F.coalesce(F.sum(F.when(named, F.col("_added"))), F.lit(0)).cast("long").alias("cards_added"),
-    )
-
-
 def delete_date_range(cards: DataFrame, lo: date, hi: date) -> DataFrame:
     """Cards whose business date is NULL or outside [lo, hi] (a reversed range deletes nothing)."""
     inside = F.col("business_date").between(F.lit(lo), F.lit(hi))
     return cards.where(~F.coalesce(inside, F.lit(False)))
-
-
-def replace_date_range(
-    distinct_cards: DataFrame, replacements: DataFrame, lo: date, hi: date, max_id: int
-) -> DataFrame:
-    """Clear [lo, hi] and add the replacement cards with ids after ``max_id`` (by correction_id)."""
-    kept = delete_date_range(distinct_cards, lo, hi).select(
-        "id", "business_date", "start_date", "end_date", "employee_id"
-    )
-    incoming = replacements.where(
-        F.col("business_date").between(F.lit(lo), F.lit(hi)) & F.col("start_date").isNotNull()
-    )
-    numbered = assign_ids(
-        incoming, ["correction_id"], id_chunk("correction_id"), start=max_id + 1, name="id"
-    )
-    return kept.unionByName(
-        numbered.select("id", "business_date", "start_date", "end_date", "employee_id")
-    )

@@ -20,6 +20,7 @@ from breakwatch.operators import corrections as corr_ops
 from breakwatch.operators.sessions import KEYS, break_list as break_list_op
 from breakwatch.operators.sessions import daily_hours as daily_hours_op
 from breakwatch.operators.sessions import profile_cards, session_profile as session_profile_op
+from breakwatch.plans import card_tables
 from breakwatch.sources import tables
 from breakwatch.sources.sinks import output_path, read_if_exists, read_written, write_and_read, write_table
 
@@ -29,13 +30,9 @@ from breakwatch.sources.sinks import output_path, read_if_exists, read_written,
 def load_time_cards(spark: SparkSession, tables_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Ingest the raw cards into the card table: typed, one row per id, partitioned by business date.
 
-    The write overwrites the whole table, so loading again (or again after a
-    stop) yields the same table.
+    Cards whose files have not changed are not loaded again; changed ones replace the whole table at once.
     """
-    cards = tables.load_time_cards(spark, tables_dir)
-    return write_and_read(
-        spark, cards, output_path(spark, "time_cards", out_dir, tables_dir), partition_by=["business_date"]
-    )
+    return card_tables.loaded_cards(spark, tables_dir, out_dir).read()
 
 
 def load_break_rules(spark: SparkSession, tables_dir: str, *, out_dir: str | None = None) -> DataFrame:
@@ -222,11 +219,10 @@ def delete_date_range(
     hi: date = REPLACED_RANGE[1],
     out_dir: str | None = None,
 ) -> DataFrame:
-    """Remove every card keyed to a business date in [lo, hi] and rewrite the card table."""
-    kept = corr_ops.delete_date_range(tables.load_time_cards(spark, tables_dir), lo, hi)
-    return write_and_read(
-        spark, kept, output_path(spark, "time_cards_range_deleted", out_dir, tables_dir), partition_by=["business_date"]
-    )
+    """Remove every card keyed to a business date in [lo, hi] from the card table, without rewriting it."""
+    table = card_tables.loaded_cards(spark, tables_dir, out_dir).branch("time_cards_range_deleted")
+    card_tables.clear_days(table, lo, hi)
+    return table.read()
 
 
 def replace_date_range(
@@ -239,17 +235,12 @@ def replace_date_range(
 ) -> DataFrame:
     """Clear [lo, hi] in the card table and load the correction rows of that range instead.
 
-    Days of the range without replacements end up empty for every employee.
+    Days of the range without replacements end up empty for every employee; other days are not written.
     New ids continue after the largest existing id, in correction_id order.
     """
-    cards = tables.load_time_cards(spark, tables_dir)
-    max_id = tables.largest_card_id(spark, tables_dir)
-    replaced = corr_ops.replace_date_range(
-        cards, tables.card_corrections(spark, tables_dir), lo, hi, max_id
-    )
-    return write_and_read(
-        spark, replaced, output_path(spark, "time_cards_range_replaced", out_dir, tables_dir), partition_by=["business_date"]
-    )
+    table = card_tables.loaded_cards(spark, tables_dir, out_dir).branch("time_cards_range_replaced")
+    card_tables.replace_days(table, tables.card_corrections(spark, tables_dir), lo, hi)
+    return table.read().select(*card_tables.CARD_COLUMNS)
 
 
 # ---------------------------------------------------------------- corrections
@@ -284,11 +275,13 @@ def corrected_violation_report(spark: SparkSession, tables_dir: str, *, out_dir:
 
 
 def corrections_audit(spark: SparkSession, tables_dir: str, *, out_dir: str | None = None) -> DataFrame:
-    """Per correction batch, in submission order: days named, cards removed and added."""
-    audit = corr_ops.corrections_audit(
-        tables.load_time_cards(spark, tables_dir), tables.card_corrections(spark, tables_dir)
+    """Apply the correction batches to the card table in submission order; one row per batch with what it changed."""
+    cards = card_tables.loaded_cards(spark, tables_dir, out_dir)
+    applied = card_tables.apply_batches(cards, tables.card_corrections(spark, tables_dir))
+    rows = [(b.batch_id, b.submitted_at, *(c[n] for n in ("employee_days", "cards_removed", "cards_added"))) for b, c in applied]
+    return spark.createDataFrame(
+        rows, "batch_id long, submitted_at timestamp_ntz, employee_days long, cards_removed long, cards_added long"
     )
-    return write_and_read(spark, audit, output_path(spark, "corrections_audit", out_dir, tables_dir))
 
 
 # Reference SQL (DuckDB dialect) over the raw tables registered as views under

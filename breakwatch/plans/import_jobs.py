@@ -9,8 +9,9 @@ from breakwatch.operators import compliance
 from breakwatch.operators import imports as import_ops
 from breakwatch.operators.identity import assign_ids, id_chunk
 from breakwatch.operators.sessions import profile_cards
+from breakwatch.plans import card_tables
 from breakwatch.sources import tables
-from breakwatch.sources.sinks import output_path, write_and_read, write_table
+from breakwatch.sources.sinks import output_path, write_table
 
 
 def import_card_text(spark: SparkSession, tables_dir: str, *, out_dir: str | None = None) -> DataFrame:
@@ -44,11 +45,13 @@ def with_imported_cards(spark: SparkSession, tables_dir: str, existing: DataFram
 
 
 def append_time_cards(spark: SparkSession, tables_dir: str, *, out_dir: str | None = None) -> DataFrame:
-    """Append the parsed text cards to the card table with ids after the existing ones."""
-    combined = with_imported_cards(spark, tables_dir, tables.load_time_cards(spark, tables_dir))
-    return write_and_read(
-        spark, combined, output_path(spark, "time_cards_with_imports", out_dir, tables_dir), partition_by=["business_date"]
-    )
+    """Append the parsed text cards to the card table with ids after the existing ones.
+
+    Only the new cards are written.  A line that has been appended before is left out.
+    """
+    table = card_tables.loaded_cards(spark, tables_dir, out_dir).branch("time_cards_with_imports", card_tables.IMPORTED_CARDS)
+    card_tables.append_lines(table, import_ops.import_card_text(tables.card_imports(spark, tables_dir)))
+    return table.read().select(*card_tables.CARD_COLUMNS)
 
 
 def imported_violation_report(spark: SparkSession, tables_dir: str, *, out_dir: str | None = None) -> DataFrame:

@@ -14,7 +14,9 @@ from breakwatch.operators import compliance
 from breakwatch.operators.corrections import delete_date_range
 from breakwatch.operators.generate import generate_time_cards as generate_op
 from breakwatch.operators.sessions import KEYS, daily_hours as daily_hours_op, profile_cards
+from breakwatch.plans.card_tables import next_card_id
 from breakwatch.sources import tables
+from breakwatch.sources.layered import LayeredTable, files_state
 from breakwatch.sources.sinks import (
     output_path,
     publish,
@@ -107,6 +109,7 @@ def approx_daily_hours_quantiles(spark: SparkSession, tables_dir: str, *, accura
     )
 
 
+GENERATED_CARDS = T.StructType([schemas.TIME_CARDS[name] for name in ("id", "employee_id", "business_date", "start_date", "end_date")])
 GENERATION_RANGE = (date(2024, 1, 1), date(2024, 1, 30))
 
 
@@ -121,12 +124,20 @@ def generate_time_cards(
 ) -> DataFrame:
     """Synthetic cards for every roster employee over [start, end], appended to a card table.
 
-    The target is specific to the seed and range; generation is deterministic,
-    so the table written for a (seed, range) is always the same.
+    Returns the appended cards.  Generation is deterministic, so the same seed and range over the same roster
+    are appended once.  Ids follow those of earlier generations.
     """
-    cards = generate_op(tables.roster(spark, tables_dir), start, end, seed)
-    name = f"generated_time_cards/seed={seed}/range={start}_{end}"
-    return write_and_read(spark, cards, output_path(spark, name, out_dir, tables_dir), partition_by=["business_date"])
+    store = output_path(spark, "cards", out_dir, tables_dir)
+    table = LayeredTable(spark, store, "generated_time_cards", GENERATED_CARDS)
+    last_day = end or spark.sql("SELECT current_date()").first()[0]
+    employees = files_state(spark, tables.table_path(tables_dir, "roster"))
+    change = f"generate {start} to {last_day} with seed {seed} for {employees}"
+    changes = table.changes()
+    if all(row.change != change for row in changes):
+        first_id = next_card_id(table) if changes else 0
+        cards = generate_op(tables.roster(spark, tables_dir), start, last_day, seed)
+        table.change(change, cards.withColumn("id", F.col("id") + first_id))
+    return table.read(change)
 
 
 FIRST_LOAD_RANGE = (date(2022, 1, 1), date(2023, 12, 31))

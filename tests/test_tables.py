@@ -38,20 +38,6 @@ def test_delete_range_keeps_null_and_outside_dates(spark):
     assert reversed_range.count() == 5
 
 
-def test_replace_range_clears_days_without_replacements(spark):
-    cards = make_cards(
-        spark,
-        [(1, date(2023, 2, 27), None, None, "a"), (2, date(2023, 2, 28), None, None, "b"), (3, date(2023, 3, 1), None, None, "a")],
-    )
-    repl = spark.createDataFrame(
-        [(10, 1, "c", date(2023, 2, 27), datetime(2023, 2, 27, 8), datetime(2023, 2, 27, 9), datetime(2023, 3, 2))],
-        schemas.CARD_CORRECTIONS,
-    )
-    out = corr_ops.replace_date_range(cards, repl, date(2023, 2, 27), date(2023, 2, 28), 3).collect()
-    got = sorted((r.id, r.business_date, r.employee_id) for r in out)
-    assert got == [(3, date(2023, 3, 1), "a"), (4, date(2023, 2, 27), "c")]
-
-
 def test_text_parsing(spark):
     # Made-up text values, including impossible dates and clock times.
     rows = [
@@ -68,25 +54,6 @@ def test_text_parsing(spark):
     assert [(r.d, r.t) for r in out] == [(d, t) for _, _, d, t in rows]
 
 
-def test_every_batch_has_an_audit_row(spark):
-    day, other = date(2024, 3, 4), date(2024, 3, 5)
-    cards = make_cards(spark, [(1, day, None, None, "a"), (2, day, None, None, "a"), (3, day, None, None, None)])
-    nine, ten = datetime(2024, 3, 4, 9), datetime(2024, 3, 4, 10)
-    # Made-up batches: the second clears the day that the first one filled, the third names no employee.
-    batches = [
-        (1, 1, "a", day, nine, ten, datetime(2024, 3, 6)),
-        (2, 1, "a", other, nine, ten, datetime(2024, 3, 6)),
-        (3, 2, "a", day, None, None, datetime(2024, 3, 7)),
-        (4, 3, None, day, nine, ten, datetime(2024, 3, 8)),
-    ]
-    audit = corr_ops.corrections_audit(cards, spark.createDataFrame(batches, schemas.CARD_CORRECTIONS))
-    assert sorted((r.batch_id, r.employee_days, r.cards_removed, r.cards_added) for r in audit.collect()) == [
-        (1, 2, 2, 2),
-        (2, 1, 1, 0),
-        (3, 0, 0, 0),
-    ]
-
-
 def test_preview_returns_different_cards_even_among_copies(spark, scratch):
     rows = [(1, None, None, None, " A ")] * 50 + [(i, None, None, None, "b") for i in range(2, 6)]
     make_cards(spark, rows).coalesce(1).write.parquet(f"{scratch}/time_cards.parquet")
