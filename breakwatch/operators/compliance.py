@@ -5,7 +5,7 @@ from __future__ import annotations
 from decimal import Decimal
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from breakwatch.functions.timecalc import micro_hours_to_decimal
@@ -44,6 +44,21 @@ def daily_violations(
     )
 
 
+def dated_daily_violations(
+    profiled: DataFrame, versions: DataFrame, *, broadcast_limit: int = DEFAULT_BROADCAST_LIMIT
+) -> DataFrame:
+    """Unsatisfied rules per employee-day, each card judged by the version of every rule in force on its business date.
+
+    ``versions`` has the columns of the rule table and ``in_force_from``; a version holds until the next one of its
+    ``id`` begins.  On a day without a version, NULL included, no rule applies.  The cards are shuffled once, as without versions.
+    """
+    until = F.lead("in_force_from").over(Window.partitionBy("id").orderBy("in_force_from"))
+    rules = versions.withColumn("id", F.struct("id", "in_force_from", until.alias("until")))
+    day, until = F.col("business_date"), F.col("rule_id.until")
+    in_force = (day >= F.col("rule_id.in_force_from")) & (until.isNull() | (day < until))
+    return count_per_group(profiled, rules, KEYS, broadcast_limit=broadcast_limit, applies=in_force)
+
+
 def violation_report(daily: DataFrame) -> DataFrame:
     """Employee-days with at least one violation, ordered by employee then date (NULLs first)."""
     return daily.where(F.col("violations") > 0).orderBy(

@@ -121,9 +121,13 @@ def count_per_group(
     count_first_session: bool = False,
     broadcast_limit: int = DEFAULT_BROADCAST_LIMIT,
     name: str = "violations",
+    applies: Column | None = None,
 ) -> DataFrame:
-    """Number of violating (card, rule) pairs per group of ``keys``; 0 for groups without any."""
-    cond = violated(count_first_session)
+    """Number of violating (card, rule) pairs per group of ``keys``; 0 for groups without any.
+
+    ``applies`` may limit the cards that a rule is tested on; it sees the rule's id as ``rule_id``.
+    """
+    cond = violated(count_first_session) if applies is None else applies & violated(count_first_session)
     prepared = prepare_rules(rules)
     if rules_fit_broadcast(rules, broadcast_limit):
         # Left broadcast nested-loop join: every card survives, a card without

@@ -88,6 +88,10 @@ class LayeredTable:
         entry = (len(self.changes()), name, layer, [tuple(days) for days in clear], dict(counts or {}))
         write_table(self.spark.createDataFrame([entry], _LOG).coalesce(1), f"{self.store}/{self.name}", mode="append")
 
+    def compact(self) -> None:
+        """Write the rows that the table has now as one layer, which is all that readers need from then on."""
+        self.change("compact", self.read(), clear=[(None, None)])
+
     def read(self, change: str | None = None) -> DataFrame:
         """The rows of the table, or only those that one change has added and none has cleared since."""
         older: list[str] = []

@@ -140,3 +140,21 @@ def test_counts_add_up_across_rule_subsets(spark):
     part1 = daily(spark, cards, rules.where("id = 1"))
     part2 = daily(spark, cards, rules.where("id <> 1"))
     assert {k: part1[k] + part2[k] for k in whole} == whole
+
+
+def test_dated_rules_judge_each_day_by_its_own_version(spark):
+    days = [date(2021, 12, 31), date(2022, 1, 1), date(2022, 4, 10), date(2022, 4, 11), None]
+    cards = []
+    for day in days:
+        base = day or date(2022, 1, 1)
+        cards += [(len(cards) + i, day, *row[2:]) for i, row in enumerate(day_sessions(base, [("08:00", "12:00"), ("12:20", "20:00")]))]
+    # A rule that forbids the second session from 2022-04-11 on; another one begins on that day.
+    versions = [
+        (1, None, Decimal("5.00"), Decimal("9.00"), date(2022, 1, 1)),
+        (1, None, Decimal("5.00"), Decimal("1.00"), date(2022, 4, 11)),
+        (2, None, Decimal("6.00"), Decimal("1.00"), date(2022, 4, 11)),
+    ]
+    table = spark.createDataFrame(versions, "id long, min_break_minutes int, break_required_after decimal(10,2), take_break_within decimal(10,2), in_force_from date")
+    for limit in (1_000, 1):
+        counts = compliance.dated_daily_violations(profile_cards(make_cards(spark, cards)), table, broadcast_limit=limit)
+        assert {r.business_date: r.violations for r in counts.collect()} == dict(zip(days, [0, 0, 0, 2, 0]))
