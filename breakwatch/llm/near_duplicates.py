@@ -15,11 +15,15 @@ when the Jaccard similarity of their sets reaches a threshold.  The search:
 4. Every document is first compared with its hub, the best connected document
    of its postings, and with that one's hub.  That joins large groups with two
    comparisons for each member at most.
-5. After that, only documents that are not yet in one group are compared.  Two
+5. Groups then meet in rounds.  In each, every posting with documents of several groups gets
+   a new hub, and a document is compared with the hub of another group with which it shares most
+   postings.  The rounds end when one finds no link, so that large groups grow together
+   by a few links for each member.
+6. After that, only documents that are not yet in one group are compared.  Two
    that are close to one hub differ exactly where their differences from the hub
    differ, and these are short lists.  For all others the postings are merged,
    skipping pairs whose unmatched coordinates or sizes rule out the threshold.
-6. Every link is confirmed on full shingle sets, or on full differences from a common hub.
+7. Every link is confirmed on full shingle sets, or on full differences from a common hub.
 
 At a similarity of exactly 0.85 a pair of documents is missed with a
 probability below 1e-5 for the default signature; closer pairs far less often.
@@ -28,6 +32,7 @@ probability below 1e-5 for the default signature; closer pairs far less often.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import chain
 
 import numpy as np
@@ -222,20 +227,46 @@ def near_duplicate_links(
     differences = F.concat(F.array_except("_sa", "_sb"), F.array_except("_sb", "_sa"))
     measured = _with_similarity(spokes, sets, F.when(near_hub, differences)).checkpoint()
     hub_links = measured.where(similar & (F.col("a") != F.col("b"))).select("a", "b")
-    groups = connected_components(hub_links)
+    labels, round_links = _link_groups(posted, connected_components(hub_links), sets, min_percent)
 
     hub = F.struct(F.col("apart").isNotNull().alias("near"), "step", F.col("b").alias("hub"), "apart")
     known = measured.groupBy(F.col("a").alias("doc_id")).agg(F.max(hub).alias("known")).select("doc_id", "known.hub", "known.apart")
     members = (
         posted.join(known, "doc_id")
-        .join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-        .withColumn("component", F.coalesce("component", "doc_id"))
+        .join(labels, "doc_id")
         .checkpoint()
     )
     hub_pairs = _links_around_hubs(members, min_percent)
     pairs = _posting_pairs(members, min_percent, coordinates - min_matches, 64 - coordinates)
     late_links = _with_similarity(pairs, sets).where(similar).select("a", "b")
-    return hub_links.union(hub_pairs).union(late_links)
+    return reduce(DataFrame.union, [hub_links, *round_links, hub_pairs, late_links])
+
+
+def _link_groups(posted: DataFrame, groups: DataFrame, sets: DataFrame, min_percent: int) -> tuple[DataFrame, list[DataFrame]]:
+    """Join groups in rounds until one adds no link: ``(doc_id, component)`` of all in ``posted``, and the links found."""
+    named = posted.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    labels = named.select("doc_id", F.coalesce("component", "doc_id").alias("component")).checkpoint()
+    links: list[DataFrame] = []
+    while True:
+        # Another order in each round makes other documents hubs.
+        rank = F.xxhash64("doc_id", F.lit(len(links))).alias("rank")
+        under = posted.join(labels, "doc_id").select("doc_id", "component", "n_shingles", rank, F.explode("prefix").alias("entry"))
+        hub = F.max(F.struct("rank", "doc_id", "component", "n_shingles")).alias("hub")
+        best = under.groupBy("entry").agg(hub, F.min("component").alias("_low"), F.max("component").alias("_high")).where("_low < _high")
+        sizes = F.col("n_shingles"), F.col("hub.n_shingles")
+        met = under.join(best.select("entry", "hub"), "entry").where(
+            (F.col("component") != F.col("hub.component")) & (F.least(*sizes) * 100 >= F.greatest(*sizes) * min_percent)
+        )
+        matches = met.groupBy("doc_id", "component", "hub").agg(F.count(F.lit(1)).alias("matches"))
+        nearest = matches.groupBy("doc_id", "component").agg(F.max(F.struct("matches", "hub")).alias("best"))
+        pairs = nearest.select(F.col("doc_id").alias("a"), F.col("best.hub.doc_id").alias("b"), "component", F.col("best.hub.component").alias("other"))
+        found = _with_similarity(pairs, sets).where(F.col("both") * 100 >= F.col("either") * min_percent).checkpoint()
+        if found.isEmpty():
+            return labels, links
+        links.append(found.select("a", "b"))
+        merged = connected_components(found.select(F.col("component").alias("a"), F.col("other").alias("b")))
+        joined = labels.join(merged.select(F.col("node").alias("component"), F.col("component").alias("into")), "component", "left")
+        labels = joined.select("doc_id", F.coalesce("into", "component").alias("component")).checkpoint()
 
 
 def _links_around_hubs(members: DataFrame, min_percent: int) -> DataFrame:

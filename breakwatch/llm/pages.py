@@ -46,11 +46,25 @@ SIDE_WORDS = frozenset(
     "notice pager pagination popup promo promoted related reply replies search share sharing sidebar signup skip skip-link social "
     "sponsor sponsored subscribe teaser toolbar widget".split()
 )
+#: Words that may stand beside a side word in such a name: they tell a part's place or make, nothing about its content.
+LAYOUT_WORDS = frozenset(
+    "area bar block body bottom box btn button buttons container content footer global group header icons inner item left link links "
+    "list main message options outer overlay page panel posts primary right secondary section site slot stories text thread top "
+    "unit wrap wrapper".split()
+)
+#: Elements that hold the article, whatever their names say.
+_NEVER_SIDE = frozenset("article body html main".split())
 #: Elements without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _CLOSED_BY_BLOCK = frozenset("p h1 h2 h3 h4 h5 h6".split())
 
 
+def _names_side(name: str) -> bool:
+    """Whether a class, id or role names a side part: ``sidebar`` and ``comment-list`` do, ``has-sidebar`` and ``share-price`` don't."""
+    words = set(regex.split("[-_]+", name)) - {""}
+    return name in SIDE_WORDS or (not words.isdisjoint(SIDE_WORDS) and words <= SIDE_WORDS | LAYOUT_WORDS)
+
+
 class Node:
     """An element that starts a block; ``parts`` holds text blocks and child nodes in page order."""
 
@@ -82,7 +96,8 @@ class _TreeBuilder(HTMLParser):
     def _end_block(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
-            self.open[-1].parts.append(Block(text, self.linked))
+            # Links in a paragraph are part of what it says; elsewhere they make a menu.
+            self.open[-1].parts.append(Block(text, 0 if self.open[-1].tag == "p" else self.linked))
         self.text, self.linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -98,7 +113,7 @@ class _TreeBuilder(HTMLParser):
             or "hidden" in given
             or given.get("aria-hidden") == "true"
             or "display:none" in given.get("style", "").replace(" ", "")
-            or any(w in SIDE_WORDS or not SIDE_WORDS.isdisjoint(regex.split("[-_]+", w)) for w in names.split())
+            or (tag not in _NEVER_SIDE and any(map(_names_side, names.split())))
         )
         # A page's header is left out, an article's own header holds its title.
         if tag == "header" and not any(n.tag in ("article", "main") for n in self.open):

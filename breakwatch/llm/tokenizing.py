@@ -36,6 +36,8 @@ MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 # Characters of a chunk, and those that it shares with the next one.
 CHUNK_CHARS = 50_000
 OVERLAP_CHARS = 2_000
+# The library's own splitting runs out of stack on longer runs of white space than this.
+_LONG_SPACE = regex.compile(r"\s{50000,}")
 # Characters or ids whose results are handed back to Spark together.
 _SLICE = 500_000
 
@@ -93,6 +95,21 @@ def cut_points(heads: list[list[int]], tails: list[list[int]], length: int) -> l
     return [*cuts, length]
 
 
+def encode_text(encoding: tiktoken.Encoding, text: str) -> list[int]:
+    """Token ids of a whole text, however long its runs of white space are.
+
+    Such a run is one pre-token, without its last character if a word follows, which may take that one.
+    """
+    ids: list[int] = []
+    start = 0
+    for run in _LONG_SPACE.finditer(text):
+        end = run.end() if run.end() == len(text) else run.end() - 1
+        ids += encoding.encode_ordinary(text[start : run.start()])
+        ids += encoding._encode_single_piece(text[run.start() : end])
+        start = end
+    return ids + encoding.encode_ordinary(text[start:])
+
+
 def encode_texts(texts: Column, vocabulary: BytePairVocabulary) -> Column:
     """Token ids of each text, encoded whole."""
 
@@ -101,7 +118,7 @@ def encode_texts(texts: Column, vocabulary: BytePairVocabulary) -> Column:
         for batch in batches:
             # Handed on in small slices: ids take more memory than the texts.
             for a, b in slices(batch, _SLICE):
-                yield pd.Series([np.array(encoding.encode_ordinary(t), np.int32) for t in batch.iloc[a:b]], dtype=object)
+                yield pd.Series([np.array(encode_text(encoding, t), np.int32) for t in batch.iloc[a:b]], dtype=object)
 
     return F.pandas_udf(encode, "array<int>").asNondeterministic()(texts)
 

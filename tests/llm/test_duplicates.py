@@ -7,7 +7,7 @@ import pytest
 
 from breakwatch.llm.components import connected_components
 from breakwatch.llm.exact_duplicates import exact_duplicates
-from breakwatch.llm.near_duplicates import near_duplicates
+from breakwatch.llm.near_duplicates import near_duplicate_links, near_duplicates, shingle_signatures
 
 SCHEMA = "doc_id long, text string, kept string, component_id int"
 
@@ -54,6 +54,24 @@ def test_near_duplicates_match_all_pairs(spark, texts):
     assert len(found) == len(texts)
 
 
+def test_links_do_not_grow_with_the_square_of_a_group(spark):
+    rng = random.Random(8)
+    shared, first, second = ([f"{name}{rng.randrange(10**9)}" for _ in range(300)] for name in "sab")
+
+    def edited(words):
+        copy = words[:]
+        for _ in range(3):
+            copy[rng.randrange(len(copy))] = f"edit{rng.randrange(10**9)}"
+        return " ".join(copy)
+
+    # Two families of near copies that have half of their text in common.
+    texts = [edited(shared + first) for _ in range(200)] + [edited(shared + second) for _ in range(150)]
+    docs = _documents(spark, enumerate(texts))
+    signed = shingle_signatures(docs)
+    assert near_duplicate_links(docs, signed).count() < 6 * len(texts)
+    assert {(r.doc_id, r.component_id) for r in near_duplicates(docs).collect()} == {(i, 0 if i < 200 else 200) for i in range(350)}
+
+
 def test_exact_duplicates_match_grouping(spark, texts):
     groups = {}
     for i, t in texts:

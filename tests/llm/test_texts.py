@@ -222,3 +222,26 @@ def test_mix_shows_every_document_and_limits_repeats(spark):
     assert all(abs(v[3] / total - v[2]) < 0.01 for v in found.values())
     assert mix_sources(docs.limit(0)).count() == 0
     assert mix_sources(docs, budget=500).select(F.sum(F.regexp_count("text", F.lit("w")))).first()[0] <= 500
+
+
+@pytest.mark.parametrize(
+    "html, text",
+    [
+        ('<body class="has-sidebar comments"><div class="with-sidebar"><p>Told here</p></div></body>', "Told here"),
+        ('<div class="comments-open"><p class="share-price">Shares fell</p></div>', "Shares fell"),
+        ('<p>See <a href="x">a page with a long title</a></p><ul><li><a href="y">Home</a></li></ul>', "See a page with a long title"),
+        ('<p>Kept</p><div class="comment-list"><p>Me too</p></div><div id="site-sidebar"><p>More</p></div>', "Kept"),
+    ],
+)
+def test_names_leave_out_side_parts_only(html, text):
+    assert main_text(html) == text
+
+
+def test_very_long_white_space_encodes_as_the_pattern_splits_it(spark):
+    vocabulary = BytePairVocabulary.read(_file(MULTILINGUAL_RANKS))
+    encoding = vocabulary.encoding()
+    docs = spark.createDataFrame([(0, "a b." + " " * 2_000_000 + "word end"), (1, "x" + "\n" * 1_500_000)], "doc_id long, text string")
+    found = {r.doc_id: r.token_ids for r in encode_documents(docs, vocabulary).collect()}
+    one = encoding.encode_ordinary
+    assert found[0] == one("a b.") + one(" ") * 1_999_999 + one(" word end")
+    assert found[1] == one("x") + encoding._encode_single_piece("\n" * 1_500_000)
