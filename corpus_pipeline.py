@@ -23,6 +23,9 @@ from breakwatch.llm.quality import fit_quality, quality_score
 from breakwatch.llm.tokenizing import MULTILINGUAL_RANKS, BytePairVocabulary, decode_ids, encode_documents
 from breakwatch.sources.sinks import shared_folder
 
+# Texts this similar (percent of their word shingles) are near copies.  Such a pair agrees in fewer signature entries than
+# asked for with a probability below 1e-5.
+NEAR_PERCENT, NEAR_MATCHES = 80, 36
 # How often the mix may repeat a source.
 MAX_REPEATS = 2.0
 
@@ -42,7 +45,7 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates.  An id that stands for any group stays."""
-    standing = near_duplicates(docs).groupBy("doc_id").agg(F.bool_or("kept").alias("kept"))
+    standing = near_duplicates(docs, min_percent=NEAR_PERCENT, min_matches=NEAR_MATCHES).groupBy("doc_id").agg(F.bool_or("kept").alias("kept"))
     return docs.join(standing.where(~F.col("kept")), "doc_id", "left_anti").select(*docs.columns)
 
 
