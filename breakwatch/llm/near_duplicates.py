@@ -17,7 +17,7 @@ when the Jaccard similarity of their sets reaches a threshold.  The search:
    comparisons for each member at most.
 5. Groups then meet in rounds.  In each, every posting with documents of several groups gets
    a new hub, and a document is compared with the hub of another group with which it shares most
-   postings.  The rounds end when one finds no link, so that large groups grow together
+   postings.  The rounds end when one finds next to no links, so that large groups grow together
    by a few links for each member.
 6. After that, only documents that are not yet in one group are compared.  Two
    that are close to one hub differ exactly where their differences from the hub
@@ -50,6 +50,8 @@ MIN_MATCHES = 41
 HUB_PERCENT = 30
 # Documents whose sets are compared are found by broadcasting their ids, up to this many.
 BROADCAST_IDS = 1_000_000
+# Groups meet in another round as long as one finds this many links; the last step finds the others all the same.
+LINKS_WORTH_A_ROUND = 100
 # Shingles hashed against all coordinates at a time.
 _HASH_ROWS = 16_384
 
@@ -243,7 +245,7 @@ def near_duplicate_links(
 
 
 def _link_groups(posted: DataFrame, groups: DataFrame, sets: DataFrame, min_percent: int) -> tuple[DataFrame, list[DataFrame]]:
-    """Join groups in rounds until one adds no link: ``(doc_id, component)`` of all in ``posted``, and the links found."""
+    """Join groups in rounds until one adds few links: ``(doc_id, component)`` of all in ``posted``, and the links found."""
     named = posted.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     labels = named.select("doc_id", F.coalesce("component", "doc_id").alias("component")).checkpoint()
     links: list[DataFrame] = []
@@ -261,12 +263,12 @@ def _link_groups(posted: DataFrame, groups: DataFrame, sets: DataFrame, min_perc
         nearest = matches.groupBy("doc_id", "component").agg(F.max(F.struct("matches", "hub")).alias("best"))
         pairs = nearest.select(F.col("doc_id").alias("a"), F.col("best.hub.doc_id").alias("b"), "component", F.col("best.hub.component").alias("other"))
         found = _with_similarity(pairs, sets).where(F.col("both") * 100 >= F.col("either") * min_percent).checkpoint()
-        if found.isEmpty():
-            return labels, links
         links.append(found.select("a", "b"))
         merged = connected_components(found.select(F.col("component").alias("a"), F.col("other").alias("b")))
         joined = labels.join(merged.select(F.col("node").alias("component"), F.col("component").alias("into")), "component", "left")
         labels = joined.select("doc_id", F.coalesce("into", "component").alias("component")).checkpoint()
+        if found.count() < LINKS_WORTH_A_ROUND:
+            return labels, links
 
 
 def _links_around_hubs(members: DataFrame, min_percent: int) -> DataFrame:
