@@ -121,6 +121,7 @@ def overlapping_sessions(cards: DataFrame, *, hot_rows: int | None = DEFAULT_HOT
         distinct_on="_event",
         chunk=epoch_minute(F.col("_t")),
         hot_rows=hot_rows,
+        group_source=cards,
     )
     # Both events of a card share its employee-day, so grouping by the day's
     # keys plus the card id reuses the scan's partitioning: no extra shuffle.
@@ -151,6 +152,7 @@ def merge_overlapping_sessions(cards: DataFrame, *, hot_rows: int | None = DEFAU
         distinct_on="id",
         chunk=chunk,
         hot_rows=hot_rows,
+        group_source=cards,
     )
     flagged = first.withColumn(
         "_opens",
@@ -160,7 +162,7 @@ def merge_overlapping_sessions(cards: DataFrame, *, hot_rows: int | None = DEFAU
         ),
     )
     second = ordered_group_scan(
-        flagged, KEYS, order, running={"_open_before": ("max", "_opens")}, chunk=chunk, hot_rows=hot_rows
+        flagged, KEYS, order, running={"_open_before": ("max", "_opens")}, chunk=chunk, hot_rows=hot_rows, group_source=cards
     )
     blocks = second.withColumn("block_start", F.greatest(F.col("_opens"), F.col("_open_before")))
     return blocks.groupBy(*KEYS, "block_start").agg(

@@ -24,7 +24,7 @@ def worked_stretches(sessions: DataFrame, *, hot_rows: int | None = DEFAULT_HOT_
     timed = sessions.where("end_date > start_date").select(
         *KEYS, "card_id", "start_date", epoch_micros(F.col("start_date")).alias("_start"), epoch_micros(F.col("end_date")).alias("_end")
     )
-    scan = {"keys": KEYS, "order": ["start_date", "card_id"], "chunk": epoch_minute(F.col("start_date")), "hot_rows": hot_rows}
+    scan = {"keys": KEYS, "order": ["start_date", "card_id"], "chunk": epoch_minute(F.col("start_date")), "hot_rows": hot_rows, "group_source": sessions}
     reached = ordered_group_scan(timed, running={"_covered_to": ("max", "_end")}, **scan)
     begin = F.greatest("_start", "_covered_to")
     added = reached.withColumn("_added", F.greatest(F.col("_end") - begin, F.lit(0))).withColumn("_begin", begin)

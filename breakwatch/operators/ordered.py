@@ -52,6 +52,7 @@ def ordered_group_scan(
     distinct_on: str | None = None,
     chunk: Column | None = None,
     hot_rows: int | None = DEFAULT_HOT_ROWS,
+    group_source: DataFrame | None = None,
 ) -> DataFrame:
     """Add ordered-window columns per group of ``keys``, rows ordered by ``order``.
 
@@ -72,12 +73,16 @@ def ordered_group_scan(
     - ``chunk``: a column that never decreases along ``order`` within a group;
       required to split hot groups.  With ``chunk=None`` or ``hot_rows=None``
       every group is scanned whole.
+    - ``group_source``: a table with ``keys`` from which ``df`` was made.  Hot
+      groups are looked for there, so the joins and scans behind ``df`` do not run
+      for it, and all scans with one source share one lookup.
     """
     spec = _Spec(keys, order, lead or {}, lag or {}, running or {}, position, distinct_on)
     if chunk is None or hot_rows is None:
         return _scan_whole(df, spec)
-    keyed = df.withColumn("_gk", F.struct(*[F.col(k) for k in keys]))
-    hot_groups = _hot_groups(keyed, hot_rows)
+    group = F.struct(*[F.col(k) for k in keys]).alias("_gk")
+    keyed = df.select("*", group)
+    hot_groups = _hot_groups((df if group_source is None else group_source).select(group), hot_rows)
     if hot_groups is None:
         return _scan_whole(df, spec)
     flagged = keyed.join(hot_groups, "_gk", "left")
@@ -101,14 +106,13 @@ _HOT_LISTS: OrderedDict = OrderedDict()
 _HOT_LIST_CACHE_SIZE = 64
 
 
-def _hot_groups(keyed: DataFrame, hot_rows: int) -> DataFrame | None:
-    groups = keyed.select("_gk")
+def _hot_groups(groups: DataFrame, hot_rows: int) -> DataFrame | None:
     key = (groups.semanticHash(), tuple(sorted(groups.inputFiles())), hot_rows)
     if key in _HOT_LISTS:
         _HOT_LISTS.move_to_end(key)
         listed, schema = _HOT_LISTS[key]
     else:
-        listed, schema = _find_hot_groups(keyed, hot_rows)
+        listed, schema = _find_hot_groups(groups, hot_rows)
         _HOT_LISTS[key] = (listed, schema)
         if len(_HOT_LISTS) > _HOT_LIST_CACHE_SIZE:
             _HOT_LISTS.popitem(last=False)
@@ -116,10 +120,10 @@ def _hot_groups(keyed: DataFrame, hot_rows: int) -> DataFrame | None:
         return None
     if isinstance(listed, DataFrame):
         return listed
-    return F.broadcast(keyed.sparkSession.createDataFrame(listed, schema))
+    return F.broadcast(groups.sparkSession.createDataFrame(listed, schema))
 
 
-def _find_hot_groups(keyed: DataFrame, hot_rows: int):
+def _find_hot_groups(groups: DataFrame, hot_rows: int):
     """Groups with more than about ``hot_rows`` rows, or None when there are none.
 
     Counting every group exactly would cost a full aggregation; a seeded
@@ -130,7 +134,7 @@ def _find_hot_groups(keyed: DataFrame, hot_rows: int):
     """
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_GROUP / max(hot_rows, 1))
     threshold = hot_rows * fraction * (0.5 if fraction < 1.0 else 1.0)
-    source = keyed.select("_gk")
+    source = groups
     if fraction < 1.0:
         source = source.sample(fraction=fraction, seed=17)
     candidates = (
@@ -146,7 +150,7 @@ def _find_hot_groups(keyed: DataFrame, hot_rows: int):
         return listed, candidates.schema
     # Too many hot groups to list: store them once, so that every branch reads the
     # same groups, and let adaptive execution pick the join strategy from their size.
-    use_shared_checkpoints(keyed.sparkSession)
+    use_shared_checkpoints(groups.sparkSession)
     return candidates.checkpoint(), None
 
 

@@ -40,11 +40,13 @@ def profile_cards(
     distinct_on: str | None = "id",
     with_next: bool = False,
     hot_rows: int | None = DEFAULT_HOT_ROWS,
+    group_source: DataFrame | None = None,
 ) -> DataFrame:
     """Add the session columns to cards (``employee_id`` already normalised).
 
     ``tie_break`` orders cards with equal starts and must end in a unique
-    column; ``distinct_on`` collapses re-delivered copies of a card.
+    column; ``distinct_on`` collapses re-delivered copies of a card.  Cards made
+    by joins or grouping should name the table that they come from as ``group_source``.
     """
     c = (
         cards.withColumn("_start_min", epoch_minute(F.col("start_date")))
@@ -65,6 +67,7 @@ def profile_cards(
         distinct_on=distinct_on,
         chunk=F.coalesce(F.col("_start_min"), F.lit(_NO_START_CHUNK)),
         hot_rows=hot_rows,
+        group_source=cards if group_source is None else group_source,
     )
     return scanned.withColumn(
         "_break_minutes", F.col("_next_start_min") - F.col("_end_min")

@@ -154,9 +154,10 @@ def dedupe_time_cards(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def deduped_violation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily violation counts after re-sent copies are removed (no false short breaks)."""
-    deduped = card_ops.dedupe_time_cards(tables.time_cards(spark, tables_dir))
+    cards = tables.time_cards(spark, tables_dir)
+    deduped = card_ops.dedupe_time_cards(cards)
     return compliance.daily_violations(
-        profile_cards(deduped, distinct_on=None), tables.break_rules(spark, tables_dir)
+        profile_cards(deduped, distinct_on=None, group_source=cards), tables.break_rules(spark, tables_dir)
     )
 
 
@@ -262,11 +263,10 @@ def apply_card_corrections(spark: SparkSession, tables_dir: str, *, out_dir: str
 
 def corrected_violation_report(spark: SparkSession, tables_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """The violation report computed over the corrected cards."""
-    merged = corr_ops.apply_card_corrections(
-        tables.one_row_per(tables.time_cards(spark, tables_dir), "id"),
-        tables.card_corrections(spark, tables_dir),
-    )
-    profiled = profile_cards(merged, tie_break=("source", "source_id"), distinct_on=None)
+    cards, corrections = tables.time_cards(spark, tables_dir), tables.card_corrections(spark, tables_dir)
+    merged = corr_ops.apply_card_corrections(tables.one_row_per(cards, "id"), corrections)
+    days = cards.select(*KEYS).unionByName(corrections.select(*KEYS))
+    profiled = profile_cards(merged, tie_break=("source", "source_id"), distinct_on=None, group_source=days)
     report = compliance.violation_report(
         compliance.daily_violations(profiled, tables.break_rules(spark, tables_dir))
     )

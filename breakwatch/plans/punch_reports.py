@@ -42,8 +42,9 @@ def punch_day_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def punch_violation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily break-violation counts over the work cards derived from punches."""
-    cards = punch_ops.punches_to_cards(tables.clock_punches(spark, tables_dir))
-    profiled = profile_cards(cards.withColumnRenamed("card_id", "id"), distinct_on=None)
+    punches = tables.clock_punches(spark, tables_dir)
+    cards = punch_ops.punches_to_cards(punches)
+    profiled = profile_cards(cards.withColumnRenamed("card_id", "id"), distinct_on=None, group_source=punches)
     return compliance.daily_violations(profiled, tables.break_rules(spark, tables_dir))
 
 
