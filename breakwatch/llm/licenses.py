@@ -228,16 +228,19 @@ def find_licenses(
         "_row", "template", "label", "exact", "votes", F.col("from").alias("first_word"),
         (F.col("to") + GRAM_WORDS - 1).alias("last_word"), F.lit(1.0).alias("cover"),
     )
-    # Spans of one template in one document; a new one starts where diagonals or words are apart.
-    along = Window.partitionBy("_row", "template").orderBy("from", "diagonal")
-    apart = (F.abs(F.col("diagonal") - F.lag("diagonal").over(along)) > NEAR_DIAGONALS) | (
-        F.col("from") - F.lag("to").over(along) > NEAR_DIAGONALS * GRAM_WORDS
-    )
+    # Neighbouring diagonals of one template in one document belong together, whatever votes lie far off between them;
+    # along such a group, a new span starts where words are apart.
+    across = Window.partitionBy("_row", "template").orderBy("diagonal")
+    along = Window.partitionBy("_row", "template", "_group").orderBy("from", "diagonal")
+    far = F.col("diagonal") - F.lag("diagonal").over(across) > NEAR_DIAGONALS
+    apart = F.col("from") - F.max("to").over(along.rowsBetween(Window.unboundedPreceding, -1)) > NEAR_DIAGONALS * GRAM_WORDS
     template_spans = (
         votes.where("NOT whole")
-        .withColumn("_new", F.coalesce(apart.cast("int"), F.lit(1)))
+        .withColumn("_far", F.coalesce(far.cast("int"), F.lit(0)))
+        .withColumn("_group", F.sum("_far").over(across))
+        .withColumn("_new", F.coalesce(apart.cast("int"), F.lit(0)))
         .withColumn("_span", F.sum("_new").over(along))
-        .groupBy("_row", "template", "label", "exact", "runs", "_span")
+        .groupBy("_row", "template", "label", "exact", "runs", "_group", "_span")
         .agg(F.sum("votes").alias("votes"), F.min("from").alias("first_word"), F.max("to").alias("to"))
         .withColumn("cover", F.least(F.lit(1.0), F.col("votes") / F.col("runs")))
         .where(F.col("cover") >= LEAST_COVER)

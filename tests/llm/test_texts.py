@@ -111,6 +111,20 @@ def test_license_text_with_a_few_changed_words(spark):
     assert [(r.label, r.first_word) for r in spans.collect()] == [("mit", 2)]
 
 
+def test_templates_that_repeat_word_runs_survive_an_inserted_word(spark):
+    # Made up for the test: a license text in which several word runs return.
+    words = (
+        "copies of the source must keep the above copyright notice this list of conditions and the following disclaimer "
+        "copies in binary form must show the above copyright notice this list of conditions and the following disclaimer in "
+        "the documents neither the name of the holder nor the names of its friends may be used to endorse the above product"
+    ).split()
+    texts = [" ".join([*words[:i], "indeed", *words[i:]]) for i in range(len(words) + 1)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows, spans = find_licenses(docs, phrases={"no such phrase": "none"}, notices={}, templates={" ".join(words): "own"})
+    found = sorted((r.doc_id, r.label) for r in rows.join(spans, "_row").collect())
+    assert found == [(i, "own") for i in range(len(texts))]
+
+
 def test_short_license_notices_are_labelled(spark):
     notices = {
         "This program is licensed under the GNU General Public License, version 3.": "gpl",
