@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,7 @@ from breakwatch.functions.ids import seeded_guid
 from breakwatch.operators import compliance
 from breakwatch.operators.corrections import delete_date_range
 from breakwatch.operators.generate import generate_time_cards as generate_op
+from breakwatch.operators.rules import count_per_group
 from breakwatch.operators.sessions import KEYS, daily_hours as daily_hours_op, profile_cards
 from breakwatch.plans.card_tables import next_card_id
 from breakwatch.sources import tables
@@ -280,29 +282,31 @@ WHERE coalesce(o.violations, 0) <> f.violations
 """
 
 
-def violation_risk_model(spark: SparkSession, tables_dir: str, *, train_share: float = 0.8) -> DataFrame:
+def violation_risk_model(
+    spark: SparkSession, tables_dir: str, *, train_share: float = 0.8, out_dir: str | None = None
+) -> DataFrame:
     """Predict whether an employee's coming business day will have a break violation.
 
     Daily counts and hours come from one ordered pass over the cards; the
     model trains on the earliest ``train_share`` of the business-date span
-    and scores the later days, one row per held-out employee-day.
+    and scores the later days, one row per held-out employee-day.  Training and scoring read
+    the features several times, so these are written once, to a new folder for each run.
     """
     from breakwatch.operators.risk import employee_day_features, train_and_score
 
-    profiled = profile_cards(tables.time_cards(spark, tables_dir))
-    counts = compliance.daily_violations(profiled, tables.break_rules(spark, tables_dir))
-    hours = profiled.groupBy(*KEYS).agg(F.sum("_session_micro").alias("_micro"))
-    cond = [counts[k].eqNullSafe(hours[k]) for k in KEYS]
-    daily = counts.join(hours, cond).select(
-        counts["employee_id"], counts["business_date"], counts["violations"],
-        (hours["_micro"] / F.lit(1_000_000.0)).alias("worked_hours"),
-    )
-    features = employee_day_features(daily)
-    lo, hi = features.agg(F.min("business_date"), F.max("business_date")).first()
+    cards = tables.time_cards(spark, tables_dir)
+    lo, hi = cards.where("employee_id IS NOT NULL").agg(F.min("business_date"), F.max("business_date")).first()
     if lo is None:
         return spark.createDataFrame(
             [], "employee_id string, business_date date, probability double, predicted int, actual int"
         )
+    # A card's own count keeps its hours beside it, so both are summed without another shuffle.
+    counted = count_per_group(profile_cards(cards), tables.break_rules(spark, tables_dir), [*KEYS, "id", "_session_micro"])
+    daily = counted.groupBy(*KEYS).agg(
+        F.sum("violations").cast("int").alias("violations"), (F.sum("_session_micro") / F.lit(1_000_000.0)).alias("worked_hours")
+    )
+    path = output_path(spark, f"risk_features/{uuid.uuid4().hex}", out_dir, tables_dir)
+    features = write_and_read(spark, employee_day_features(daily), path)
     split = lo + timedelta(days=int((hi - lo).days * train_share))
     return train_and_score(features, split)
 
