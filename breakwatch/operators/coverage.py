@@ -17,12 +17,16 @@ def _hour_number(ts: Column) -> Column:
     return ((minute - F.pmod(minute, F.lit(60))) / F.lit(60)).cast("int")
 
 
+def _day_number(hour: Column) -> Column:
+    return ((hour - F.pmod(hour, F.lit(24))) / F.lit(24)).cast("int")
+
+
 def hourly_staffing(cards: DataFrame, *, hot_rows: int | None = DEFAULT_HOT_ROWS) -> DataFrame:
     """Distinct employees at work and on break in every clock hour that has any.
 
     An interval counts in each hour of which it covers some time.  Cards and the breaks after them
-    come from one ordered pass; an employee's intervals shrink to one row for each hour before
-    employees are counted.
+    come from one ordered pass.  An employee's hours of one calendar day are the bits of two numbers, so that
+    one row for each day is shuffled before employees are counted.
     """
     profiled = profile_cards(cards.where(F.col("employee_id").isNotNull()), with_next=True, hot_rows=hot_rows)
     worked = F.struct(F.lit(1).alias("work"), F.lit(0).alias("rest"), F.col("start_date").alias("s"), F.col("end_date").alias("e"))
@@ -31,11 +35,23 @@ def hourly_staffing(cards: DataFrame, *, hot_rows: int | None = DEFAULT_HOT_ROWS
     rested = F.struct(F.lit(0).alias("work"), F.lit(1).alias("rest"), F.col("end_date").alias("s"), rest_end.alias("e"))
     spans = profiled.select("employee_id", F.inline(F.array(worked, rested))).where("e > s")
     last = _hour_number(F.timestamp_add("MICROSECOND", F.lit(-1), F.col("e")))
-    hours = spans.select("employee_id", "work", "rest", F.explode(F.sequence(_hour_number(F.col("s")), last)).alias("hour"))
-    present = hours.groupBy("hour", "employee_id").agg(F.max("work").alias("work"), F.max("rest").alias("rest"))
+    hours = spans.select("employee_id", "work", "rest", _hour_number(F.col("s")).alias("first"), last.alias("last"))
+    days = hours.withColumn("day", F.explode(F.sequence(_day_number(F.col("first")), _day_number(F.col("last")))))
+    from_hour = F.greatest(F.col("first") - F.col("day") * 24, F.lit(0))
+    to_hour = F.least(F.col("last") - F.col("day") * 24, F.lit(23))
+    covered = F.call_function("shiftleft", F.lit(1), to_hour + 1) - F.call_function("shiftleft", F.lit(1), from_hour)
+    present = (
+        days.select("employee_id", "day", *[(F.col(kind) * covered).alias(kind) for kind in ("work", "rest")])
+        .groupBy("employee_id", "day")
+        .agg(F.bit_or("work").alias("work"), F.bit_or("rest").alias("rest"))
+        .withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(23))))
+    )
+    in_hour = [F.call_function("shiftright", F.col(kind), F.col("hour")).bitwiseAND(F.lit(1)).alias(kind) for kind in ("work", "rest")]
     epoch = F.lit("1970-01-01").cast("timestamp_ntz")
     return (
-        present.groupBy("hour")
+        present.select((F.col("day") * 24 + F.col("hour")).alias("hour"), *in_hour)
+        .where("work + rest > 0")
+        .groupBy("hour")
         .agg(F.sum("work").alias("working"), F.sum("rest").alias("on_break"))
         .select(F.timestamp_add("HOUR", F.col("hour"), epoch).alias("hour_start"), "working", "on_break")
     )

@@ -1,6 +1,6 @@
 """Hand-worked cases of staffing, reconciliation, first load and safe publishing."""
 
-from datetime import date
+from datetime import date, timedelta
 from decimal import Decimal
 
 import pytest
@@ -32,6 +32,16 @@ def test_staffing_counts_every_hour_touched_but_no_bare_boundary(spark):
     }
 
 
+def test_staffing_shuffles_an_employee_once_for_each_day_not_hour(spark):
+    # One made-up card from the last day before 1970 to the third after, and its copy under another id.
+    span = (date(1970, 1, 1), ts("1969-12-31 22:10"), ts("1970-01-03 00:00:00.5"), "a")
+    staffing = coverage.hourly_staffing(make_cards(spark, [(1, *span), (2, *span)]))
+    rows = sorted(tuple(r) for r in staffing.where("working > 0").collect())
+    assert rows == [(ts("1969-12-31 22:00") + timedelta(hours=h), 1, 0) for h in range(51)]
+    plan = staffing._jdf.queryExecution().optimizedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Aggregate [" in line and "employee_id" in line and "hour#" in line]
+
+
 @pytest.mark.parametrize("hot_rows", [None, 2])
 def test_time_covered_several_times_counts_once(spark, hot_rows):
     cards = _cards(spark, ("04 08:00", "04 10:00"), ("04 08:00", "04 10:00"), ("04 09:00", "04 11:00"), ("04 12:00", "04 11:00"))
