@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from breakwatch import schemas
 from breakwatch.operators import compliance, coverage
 from breakwatch.operators.sessions import profile_cards
-from breakwatch.plans import operations
+from breakwatch.plans import operations, workforce_reports
 from breakwatch.sources.sinks import publish, read_published
 
 DAY = date(2024, 3, 4)
@@ -79,3 +79,23 @@ def test_a_write_that_fails_leaves_the_published_table(spark, scratch):
     assert read_published(spark, f"{scratch}/t", spark.range(1).schema).count() == 3
     publish(spark, spark.range(2), f"{scratch}/t")
     assert read_published(spark, f"{scratch}/t", spark.range(1).schema).count() == 2
+
+
+def test_settled_days_are_counted_in_one_pass(spark, scratch, monkeypatch):
+    # Made-up deliveries: a card sent twice and its copy under a new id, a day with punches only, and a cleared day.
+    eight, noon = ts("2024-03-04 08:00"), ts("2024-03-04 21:00")
+    make_cards(spark, [(i, DAY, eight, noon, e) for i, e in ((1, "a"), (1, "a"), (2, "a"), (3, "c"))]).write.parquet(f"{scratch}/time_cards.parquet")
+    given = {
+        "card_imports": ([(1, "a", "3/4/2024", "3/4/2024 22:00", "3/4/2024 23:00", None)], schemas.CARD_IMPORTS),
+        "clock_punches": ([(1, "b", DAY, eight, 0, noon), (2, "b", DAY, noon, 1, noon)], schemas.CLOCK_PUNCHES),
+        "card_corrections": ([(1, 1, "c", DAY, None, None, noon)], schemas.CARD_CORRECTIONS),
+        "break_rules": (schemas.DEFAULT_RULES, schemas.BREAK_RULES),
+    }
+    for name, (rows, schema) in given.items():
+        spark.createDataFrame(rows, schema).write.parquet(f"{scratch}/{name}.parquet")
+    written, write = [], workforce_reports.write_and_read
+    monkeypatch.setattr(workforce_reports, "write_and_read", lambda s, df, *path: written.append(df) or write(s, df, *path))
+    counts = workforce_reports.consolidated_daily_violations(spark, scratch, out_dir=f"{scratch}/out")
+    found = {r.employee_id: (r.source, r.cards) for r in counts.collect()}
+    assert found == {"a": ("card", 2), "b": ("punch", 1)}
+    assert "Join Inner" not in written[-1]._jdf.queryExecution().optimizedPlan().toString()
