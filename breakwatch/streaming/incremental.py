@@ -120,7 +120,9 @@ def refresh_daily_violations(
     def same(rows: DataFrame) -> Column:
         return rows["employee_id"].eqNullSafe(touched["employee_id"]) & rows[DATE].eqNullSafe(touched[DATE])
 
-    scope = loaded.join(touched, same(loaded), "left_semi")
+    # A first run touches every day that it sees.  Later ones read the cards of the touched dates only: the join would
+    # shuffle all others too.
+    scope = loaded if previous is None else loaded.where(on_dates(*touched_dates(touched))).join(touched, same(loaded), "left_semi")
     counts = compliance.daily_violations(profile_cards(scope), rules)
     table = f"{state_dir}/daily_violations"
     present = read_if_exists(spark, table, counts.schema)

@@ -1,6 +1,7 @@
 """Results that follow their tables: refreshes, views, streams and seeds over changing input."""
 
-from datetime import date, datetime
+import re
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 
 from conftest import make_rules, ts
@@ -8,11 +9,11 @@ from pyspark.sql import functions as F
 
 from breakwatch import schemas
 from breakwatch.functions.text import parse_date_text, strip_blanks
-from breakwatch.operators import compliance, ordered
+from breakwatch.operators import compliance, ordered, sessions
 from breakwatch.operators.imports import import_card_text
 from breakwatch.operators.sessions import profile_cards
 from breakwatch.plans import card_jobs, compliance_reports, operations
-from breakwatch.streaming import jobs as streaming
+from breakwatch.streaming import incremental, jobs as streaming
 
 DAY = date(2024, 3, 4)
 
@@ -117,3 +118,19 @@ def test_late_cards_change_only_their_own_days(spark, scratch):
         ],
     )
     assert {tuple(r) for r in operations.late_arrival_impact(spark, scratch).collect()} == {("a", DAY, 0, 1, 1), (None, DAY, 0, 1, 2)}
+
+
+def test_a_later_refresh_takes_cards_of_the_touched_dates_only(spark, scratch, monkeypatch):
+    start = datetime(2024, 3, 4, 9)
+    days = [start + timedelta(days=d) for d in range(4)]
+    rows = [(i, at.date(), at, at + timedelta(hours=2), "a", at) for i, at in enumerate(days)]
+    rows.append((9, days[1].date(), days[1] + timedelta(hours=5), None, "a", days[3] + timedelta(days=1)))
+    cards, rules = spark.createDataFrame(rows, schemas.TIME_CARDS), spark.createDataFrame(schemas.DEFAULT_RULES, schemas.BREAK_RULES)
+    scopes, profile = [], sessions.profile_cards
+    monkeypatch.setattr(sessions, "profile_cards", lambda scope: scopes.append(scope) or profile(scope))
+    for night in (1, 2):
+        incremental.refresh_daily_violations(spark, cards, rules, f"{scratch}/state", datetime(2024, 3, 7 + night))
+    plans = [scope._jdf.queryExecution().optimizedPlan().toString() for scope in scopes]
+    # Every date is touched at first; then only those with cards at or after the last one seen.
+    assert "Join" not in plans[0] and re.search(r"business_date#\d+ (=|IN|INSET) ", plans[1])
+    assert spark.read.parquet(f"{scratch}/state/daily_violations").count() == 4
