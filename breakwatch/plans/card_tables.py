@@ -7,9 +7,11 @@ only what it adds.  Every change here may be repeated: what has been made is lef
 
 from __future__ import annotations
 
-from datetime import date
+from dataclasses import dataclass, field
+from datetime import date, timedelta
+from functools import reduce
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -17,7 +19,7 @@ from breakwatch import schemas
 from breakwatch.operators.identity import assign_ids, id_chunk
 from breakwatch.operators.sessions import KEYS
 from breakwatch.sources import tables
-from breakwatch.sources.layered import LayeredTable, files_state
+from breakwatch.sources.layered import SINCE, UNTIL, LayeredTable, files_state
 from breakwatch.sources.sinks import output_path
 
 CARD_COLUMNS = ["id", "business_date", "start_date", "end_date", "employee_id"]
@@ -79,7 +81,8 @@ def _batch_name(batch: Row) -> str:
 def apply_batches(cards: LayeredTable, corrections: DataFrame, name: str = "corrected_cards") -> list[tuple[Row, dict[str, int]]]:
     """Apply correction batches to a branch of ``cards`` one after another, and return each with what it changed.
 
-    A batch replaces the cards of the employee-days that it names; only the dates of these are rewritten.  The
+    A batch replaces the cards of the employee-days that it names.  The rows of all new batches are written in one layer,
+    with the batches that add and remove each, and then one batch after another is applied.  The
     counts are part of the logged change, so a stopped run goes on with the first batch that is not in the log.  If a batch
     arrives that belongs before applied ones, those after it are applied again, from the state before it.
     """
@@ -94,24 +97,72 @@ def apply_batches(cards: LayeredTable, corrections: DataFrame, name: str = "corr
         if in_order == len(applied):
             break
         table = table.branch(f"{name}/before-{len(batches)}", upto=loaded + in_order)
-    for batch, change in list(zip(batches, names))[in_order:]:
-        _apply_batch(table, corrections.where((F.col("batch_id") == batch.batch_id) & (F.col("submitted_at") == F.lit(batch.submitted_at))), change)
+    if in_order < len(batches):
+        prepared = _prepare_batches(table, corrections, batches[in_order:])
+        try:
+            for batch, change in zip(batches[in_order:], names[in_order:]):
+                _apply_batch(prepared, batch, change)
+        finally:
+            if prepared.applied:
+                table.log(prepared.applied)
     return [(batch, row.counts) for batch, row in zip(batches, table.changes()[loaded:])]
 
 
-def _apply_batch(table: LayeredTable, batch: DataFrame, change: str) -> None:
-    named = batch.where(F.col("employee_id").isNotNull())
-    days = named.select(*KEYS).distinct()
-    # A batch names few dates: they are partitions of the table.
-    count, dates = days.agg(F.count(F.lit(1)), F.collect_set("business_date")).first()
-    present = table.read().where(F.col("business_date").isin(dates))
-    added = named.where(F.col("start_date").isNotNull()).select(
-        F.col("correction_id").alias("id"), *CARD_COLUMNS[1:], F.lit("correction").alias("source")
+@dataclass
+class _PreparedBatches:
+    """Batches whose rows lie in one layer of the table, and the log entries of those applied so far."""
+
+    first: int
+    layer: str
+    dates: list[date]
+    counts: dict[int, Row]
+    applied: list[tuple] = field(default_factory=list)
+
+
+def _prepare_batches(table: LayeredTable, corrections: DataFrame, batches: list[Row]) -> _PreparedBatches:
+    """Write the cards of all dates that the batches name, each with the batch that adds it and the next one for its day."""
+    spark, first = table.spark, len(table.changes())
+    order = spark.createDataFrame(
+        [(b.submitted_at, b.batch_id, first + i) for i, b in enumerate(batches)], f"submitted_at timestamp_ntz, batch_id long, {SINCE} int"
+    )
+    named = corrections.where(F.col("employee_id").isNotNull()).join(F.broadcast(order), ["submitted_at", "batch_id"])
+    in_turn = Window.partitionBy(*KEYS).orderBy(SINCE)
+    days = named.select(*KEYS, SINCE).distinct().withColumn(UNTIL, F.lead(SINCE).over(in_turn))
+    added = named.where(F.col("start_date").isNotNull()).join(days, [*KEYS, SINCE]).select(
+        F.col("correction_id").alias("id"), *CARD_COLUMNS[1:], F.lit("correction").alias("source"), SINCE, UNTIL
+    )
+    dates = [row[0] for row in days.select("business_date").where("business_date IS NOT NULL").distinct().orderBy("business_date").collect()]
+    replaced = days.groupBy(*KEYS).agg(F.min(SINCE).alias(UNTIL))
+    present = table.read().where(F.col("business_date").isin(dates)).join(replaced, KEYS, "left")
+    layer = table.add_layer(present.unionByName(added, allowMissingColumns=True))
+
+    numbers = spark.read.schema(f"{SINCE} int, {UNTIL} int").parquet(table.layer_path(layer))
+    changed = [
+        days.select(F.col(SINCE).alias("number"), F.lit("employee_days").alias("what")),
+        numbers.select(F.col(UNTIL).alias("number"), F.lit("cards_removed").alias("what")),
+        numbers.select(F.col(SINCE).alias("number"), F.lit("cards_added").alias("what")),
+    ]
+    counts = reduce(DataFrame.union, changed).where("number IS NOT NULL").groupBy("number").agg(
+        *[F.count_if(F.col("what") == what).alias(what) for what in ("employee_days", "cards_removed", "cards_added")]
     )
-    counts = {
-        "employee_days": count,
-        "cards_removed": present.join(days, KEYS, "left_semi").count() if dates else 0,
-        "cards_added": added.count() if dates else 0,
-    }
-    rows = present.join(days, KEYS, "left_anti").unionByName(added, allowMissingColumns=True) if dates else None
-    table.change(change, rows, clear=[(day, day) for day in sorted(dates)], counts=counts)
+    return _PreparedBatches(first, layer, dates, {row.number: row for row in counts.collect()})
+
+
+def _apply_batch(prepared: _PreparedBatches, batch: Row, change: str) -> None:
+    number = prepared.first + len(prepared.applied)
+    found = prepared.counts.get(number)
+    counts = {name: found[name] if found else 0 for name in ("employee_days", "cards_removed", "cards_added")}
+    # The layer holds all cards of its dates, so the first batch takes these out of the layers before it.
+    cleared = [] if prepared.applied else _ranges(prepared.dates)
+    prepared.applied.append((number, change, prepared.layer, cleared, counts))
+
+
+def _ranges(dates: list[date]) -> list[tuple[date, date]]:
+    """Sorted dates as ranges without gaps."""
+    ranges: list[tuple[date, date]] = []
+    for day in dates:
+        if ranges and day - ranges[-1][1] == timedelta(days=1):
+            ranges[-1] = (ranges[-1][0], day)
+        else:
+            ranges.append((day, day))
+    return ranges

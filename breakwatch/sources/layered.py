@@ -12,6 +12,10 @@ the layers that the log names, without the cleared days, so that
 
 Days are partitions: what a change cleared is never read.  A table has one
 writer at a time.  Layers are never removed.
+
+Many small changes may share one layer.  Its rows then tell the numbers of the
+changes that add and remove them, and readers see those that hold after the
+last change of the layer that is in the log.
 """
 
 from __future__ import annotations
@@ -30,6 +34,8 @@ from pyspark.sql import types as T
 from breakwatch.sources.sinks import read_if_exists, write_table
 
 DAY = "business_date"
+# In a layer that several changes share: the numbers of the changes that add a row and remove it, null where none does.
+SINCE, UNTIL = "_since", "_until"
 
 _LOG = T.StructType(
     [
@@ -81,12 +87,21 @@ class LayeredTable:
 
         A range without any end clears the whole table, rows without a day included.
         """
-        layer = None
-        if rows is not None:
-            layer = uuid.uuid4().hex
-            write_table(rows, f"{self.store}/layers/layer={layer}", partition_by=[DAY])
-        entry = (len(self.changes()), name, layer, [tuple(days) for days in clear], dict(counts or {}))
-        write_table(self.spark.createDataFrame([entry], _LOG).coalesce(1), f"{self.store}/{self.name}", mode="append")
+        layer = self.add_layer(rows) if rows is not None else None
+        self.log([(len(self.changes()), name, layer, [tuple(days) for days in clear], dict(counts or {}))])
+
+    def add_layer(self, rows: DataFrame) -> str:
+        """Write rows that nobody sees before the log names their layer; returns its name."""
+        layer = uuid.uuid4().hex
+        write_table(rows, self.layer_path(layer), partition_by=[DAY])
+        return layer
+
+    def layer_path(self, layer: str) -> str:
+        return f"{self.store}/layers/layer={layer}"
+
+    def log(self, entries: list[tuple]) -> None:
+        """Add changes to the log in one write: number, name, layer, cleared ranges of days and counts of each."""
+        write_table(self.spark.createDataFrame(entries, _LOG).coalesce(1), f"{self.store}/{self.name}", mode="append")
 
     def compact(self) -> None:
         """Write the rows that the table has now as one layer, which is all that readers need from then on."""
@@ -97,23 +112,27 @@ class LayeredTable:
         older: list[str] = []
         hidden: list[Column] = []
         chosen: list[str] = []
+        latest: dict[str, int] = {}
         for row in self.changes():
             if any(days.lo is None and days.hi is None for days in row.cleared):
                 older, hidden, chosen = [], [], []
             elif older:
                 hidden += [F.col("layer").isin(older) & F.col(DAY).between(*map(F.lit, days)) for days in row.cleared]
             if row.layer:
-                older.append(row.layer)
-                if change in (None, row.change):
+                if row.layer not in latest:
+                    older.append(row.layer)
+                latest[row.layer] = row.number
+                if change in (None, row.change) and chosen[-1:] != [row.layer]:
                     chosen.append(row.layer)
         if not chosen:
             return self.spark.createDataFrame([], self.schema)
-        layers = f"{self.store}/layers"
-        schema = T.StructType([*self.schema, T.StructField("layer", T.StringType())])
-        reader = self.spark.read.schema(schema).option("basePath", layers)
-        rows = reader.parquet(*(f"{layers}/layer={layer}" for layer in chosen))
-        if hidden:
-            rows = rows.where(~F.coalesce(reduce(Column.__or__, hidden), F.lit(False)))
+        numbers = [T.StructField(name, T.IntegerType()) for name in (SINCE, UNTIL)]
+        schema = T.StructType([*self.schema, *numbers, T.StructField("layer", T.StringType())])
+        reader = self.spark.read.schema(schema).option("basePath", f"{self.store}/layers")
+        rows = reader.parquet(*map(self.layer_path, chosen))
+        last = F.create_map(*[F.lit(part) for layer in chosen for part in (layer, latest[layer])])[F.col("layer")]
+        hidden += [F.col(SINCE) > last, F.col(UNTIL) <= last]
+        rows = rows.where(~reduce(Column.__or__, [F.coalesce(one, F.lit(False)) for one in hidden]))
         return rows.select(*self.schema.fieldNames())
 
 

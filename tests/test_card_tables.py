@@ -152,3 +152,13 @@ def test_jobs_may_be_repeated_and_follow_new_files(spark, scratch):
     )
     assert first == again and not {r.id for r in first} & {r.id for r in other}
     assert tables.largest_card_id(spark, source) == 7
+
+
+def test_many_batches_share_one_layer(spark, cards):
+    """Later batches for the same day see what the ones before them left; the number of layers does not follow theirs."""
+    rows = [(100 + n, n, "a", DAYS[n % 2], NINE, TEN if n % 3 else None, datetime(2024, 3, 6, n)) for n in range(12)]
+    applied = card_tables.apply_batches(cards, spark.createDataFrame(rows, schemas.CARD_CORRECTIONS))
+    assert _audit(applied) == [(n, 1, 1, 1) for n in range(12)]
+    table = cards.branch("corrected_cards", card_tables.CORRECTED_CARDS)
+    assert len({change.layer for change in table.changes()}) == 2
+    assert sorted((r.source or "card", r.id) for r in table.read().collect()) == _corrected(spark, cards, rows)
