@@ -25,9 +25,10 @@ from pyspark.sql import functions as F
 
 from breakwatch.llm.batches import read_corpus, slices, text_or_empty
 from breakwatch.llm.token_counts import byte_letters
-from breakwatch.llm.tokenizing import SPLIT_PATTERN
 
 VOCABULARY = "byte_bpe_50k.json"
+# The matches of GPT-2's split pattern.  Words come first, as most pre-tokens are some, and no match is shortened in vain.
+_SPLIT = r""" ?\p{L}++|'(?:[stmd]|re|ve|ll)| ?(?:\p{N}++|[^\s\p{L}\p{N}]++)|\s+(?!\S)|\s+"""
 # Characters or ids whose results are handed back to Spark together.
 _SLICE = 500_000
 # Characters of pre-tokens whose ids a task remembers before it starts afresh.
@@ -39,6 +40,14 @@ _END, _GONE = -1, -2
 _PAIR = 1 << 32
 
 
+def _token_bytes(parsed: dict) -> dict[int, bytes]:
+    """What each id of a vocabulary file stands for."""
+    raw = {letter: byte for byte, letter in enumerate(byte_letters())}
+    special = {t["content"]: t["id"] for t in parsed["added_tokens"]}
+    tokens = {number: bytes(raw[c] for c in token) for token, number in parsed["model"]["vocab"].items() if token not in special}
+    return tokens | {number: text.encode() for text, number in special.items()}
+
+
 @dataclass
 class PairMerger:
     """A byte-level BPE vocabulary, and the ids of pre-tokens met so far."""
@@ -65,15 +74,11 @@ class PairMerger:
         parsed = json.loads(content)
         ids = parsed["model"]["vocab"]
         pairs = [m if isinstance(m, list) else m.split(" ") for m in parsed["model"]["merges"]]
-        letters = byte_letters()
-        raw = {letter: byte for byte, letter in enumerate(letters)}
-        special = {t["content"]: t["id"] for t in parsed["added_tokens"]}
-        tokens = {number: bytes(raw[c] for c in token) for token, number in ids.items() if token not in special}
         return cls(
-            np.array([ids[c] for c in letters[:-1]] + [_END], np.int64),
+            np.array([ids[c] for c in byte_letters()[:-1]] + [_END], np.int64),
             [(ids[a], ids[b], ids[a + b]) for a, b in pairs],
-            tokens | {number: text.encode() for text, number in special.items()},
-            special,
+            _token_bytes(parsed),
+            {t["content"]: t["id"] for t in parsed["added_tokens"]},
         )
 
     def _first_places(self, symbols: np.ndarray) -> dict[int, list[int]]:
@@ -111,18 +116,20 @@ class PairMerger:
                 # Only the pairs on both sides of the merged symbol are new.
                 new = rank_of(symbols[before] * _PAIR + merged)
                 if new is not None:
-                    if new in places:
-                        places[new].append(before)
-                    else:
+                    known = places.get(new)
+                    if known is None:
                         places[new] = [before]
                         heapq.heappush(waiting, new)
+                    else:
+                        known.append(before)
                 new = rank_of(merged * _PAIR + symbols[after])
                 if new is not None:
-                    if new in places:
-                        places[new].append(at)
-                    else:
+                    known = places.get(new)
+                    if known is None:
                         places[new] = [at]
                         heapq.heappush(waiting, new)
+                    else:
+                        known.append(at)
         left_over = np.array(symbols, "<i4")
         left_over = left_over[left_over != _GONE]
         ends = np.flatnonzero(left_over == _END) * 4
@@ -131,12 +138,15 @@ class PairMerger:
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """The ids of each text; the string of a special token inside a text is that token."""
-        split = regex.compile(SPLIT_PATTERN)
+        split = regex.compile(_SPLIT)
         cut = regex.compile(f"({'|'.join(map(regex.escape, self.special))})") if self.special else None
         for a, b in slices(texts):
             found = []
             for text in texts[a:b]:
                 parts = cut.split(text) if cut else [text]
+                if len(parts) == 1:
+                    found.append(split.findall(text))
+                    continue
                 # Every second part is a special token's string.
                 found.append([t for i, part in enumerate(parts) for t in ([part] if i % 2 else split.findall(part))])
             if self.known_chars > _REMEMBERED_CHARS or not self.known:
@@ -175,38 +185,49 @@ def encode_texts(texts: Column, vocabulary: str) -> Column:
     return F.pandas_udf(encode, "array<int>").asNondeterministic()(texts)
 
 
-def _for_each(ids: Column, kind: str, make, vocabulary: str | None = None) -> Column:
-    def apply(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        tokens = _merger(vocabulary).tokens if vocabulary else None
+@lru_cache(maxsize=2)
+def _tokens(vocabulary: str) -> dict[int, bytes]:
+    """The tokens alone: decoding needs no merges."""
+    return _token_bytes(json.loads(vocabulary))
+
+
+def pack_and_decode_ids(ids: Column, vocabulary: str | None) -> Column:
+    """``packed``, the token ids laid end to end as little-endian unsigned 32-bit integers, and ``text``, what they stand for.
+
+    The text includes special tokens; bytes that are no UTF-8 become U+FFFD.  Without a vocabulary it is null.  One pass over the ids makes both, as each
+    further one would keep a Python process of its own beside every task.
+    """
+
+    def apply(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        tokens = _tokens(vocabulary) if vocabulary else None
         for batch in batches:
             batch = batch.map(lambda own: () if own is None else own)
             for a, b in slices(batch, _SLICE):
-                yield pd.Series([make(own, tokens) for own in batch.iloc[a:b]], dtype=object)
+                arrays = [np.asarray(own, "<u4") for own in batch.iloc[a:b]]
+                texts = [b"".join(map(tokens.__getitem__, own.tolist())).decode("utf-8", "replace") for own in arrays] if tokens else None
+                yield pd.DataFrame({"packed": [own.tobytes() for own in arrays], "text": texts})
 
-    return F.pandas_udf(apply, kind)(ids)
+    return F.pandas_udf(apply, "packed binary, text string").asNondeterministic()(ids)
 
 
 def decode_ids(ids: Column, vocabulary: str) -> Column:
-    """The text that token ids stand for, special tokens included; bytes that are no UTF-8 become U+FFFD."""
-
-    def text_of(own, tokens: dict[int, bytes]) -> str:
-        return b"".join(map(tokens.__getitem__, np.asarray(own).tolist())).decode("utf-8", "replace")
-
-    return _for_each(ids, "string", text_of, vocabulary)
+    """The text that token ids stand for."""
+    return pack_and_decode_ids(ids, vocabulary)["text"]
 
 
 def pack_ids(ids: Column) -> Column:
-    """Token ids laid end to end as little-endian unsigned 32-bit integers."""
-    return _for_each(ids, "binary", lambda own, _: np.asarray(own, "<u4").tobytes())
+    """Token ids laid end to end."""
+    return pack_and_decode_ids(ids, None)["packed"]
 
 
 def pair_merged_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every document, decode the ids again, and report digests of both."""
     vocabulary = read_vocabulary(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY))
     encoded = read_corpus(spark, tables_dir).select("doc_id", encode_texts(text_or_empty(), vocabulary).alias("token_ids"))
-    return encoded.select(
+    decoded = encoded.select("doc_id", F.size("token_ids").alias("n_tokens"), pack_and_decode_ids(F.col("token_ids"), vocabulary).alias("back"))
+    return decoded.select(
         "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(pack_ids(F.col("token_ids")), 256).alias("ids_sha256"),
-        F.sha2(decode_ids(F.col("token_ids"), vocabulary), 256).alias("decoded_sha256"),
+        F.col("n_tokens").cast("long").alias("n_tokens"),
+        F.sha2("back.packed", 256).alias("ids_sha256"),
+        F.sha2("back.text", 256).alias("decoded_sha256"),
     )

@@ -6,10 +6,12 @@ import random
 
 import numpy as np
 import pytest
+import regex
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from breakwatch.llm.pair_merging import (
+    _SPLIT,
     VOCABULARY,
     PairMerger,
     decode_ids,
@@ -18,6 +20,7 @@ from breakwatch.llm.pair_merging import (
     pair_merged_documents,
     read_vocabulary,
 )
+from breakwatch.llm.tokenizing import SPLIT_PATTERN
 
 ODD = [
     "", None, "aaaa aaaaaaa", "<|endoftext|><|endoftext|>x <|endoftext", " \n\n  tab\t\x1c\x00", "日本語のテキスト " * 40, "don't WON'T 2024½",
@@ -70,3 +73,18 @@ def test_report_over_a_table_of_documents(spark, path, scratch):
     assert sorted(pair_merged_documents(spark, scratch).collect()) == sorted(expected(*r) for r in rows)
     spark.createDataFrame([], "doc_id long, text string").write.parquet(f"{scratch}/none/documents.parquet")
     assert pair_merged_documents(spark, f"{scratch}/none").collect() == []
+
+
+def test_ids_are_packed_and_decoded_in_one_pass(spark, scratch):
+    """Each pass keeps one Python process beside every task: one encodes, one handles the ids."""
+    spark.createDataFrame([(1, "a")], "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
+    plan = pair_merged_documents(spark, scratch)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 2
+
+
+def test_splits_as_the_published_pattern():
+    """Random strings made up for the test, of characters on which the alternatives compete."""
+    rng = random.Random(5)
+    for _ in range(300):
+        text = "".join(rng.choice(" '’sdtmrevl1½é\n\t.-日") for _ in range(300))
+        assert regex.findall(_SPLIT, text) == regex.findall(SPLIT_PATTERN, text)
