@@ -7,7 +7,9 @@ place in the day's hours and the break behind it; the day's plan is the sum of t
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterator, Sequence
+from functools import lru_cache
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -35,10 +37,42 @@ def repair_block(
     an hour.  Returns the added minutes, and when work stops and resumes inside the block, in minutes after its start.
 
     Between two thresholds or deadlines all places for a break are alike, and two breaks there are never better than one.
-    So only the minutes next to these values are tried, and the best chain of stretches is found from left to right.
+    So only the minutes next to these values are tried.  For the same reason, a block may begin and end at any minute between
+    the same two of them: the breaks are found once for all such blocks.
     """
-    near = {value * _MINUTES // MICROS_PER_HOUR + d for rule in rules for value in rule[:2] if value is not None for d in (-1, 0, 1)}
-    places = [before, *sorted(p for p in near if before < p < end), end]
+    rules = tuple(rules)
+    near = _near(rules)
+    first, last = bisect_left(near, before), bisect_left(near, end)
+    start = before if before in near[first : first + 1] or not near else near[first - 1] + 1 if first else near[0] - 1
+    stop = end if end in near[last : last + 1] or not near else near[last] - 1 if last < len(near) else near[-1] + 1
+    # A break that is longer than any rule asks for is as good as one of that length.
+    enough = max((least or 0 for _, _, least in rules), default=0)
+    found = _best_breaks(start, stop, None if pause is None else min(pause, enough), rules)
+    if found is None:
+        return None
+    stops, resumes, shift = [], [], 0
+    for place, added in found[1]:
+        stops.append(place - before + shift)
+        shift += added
+        resumes.append(place - before + shift)
+    return found[0], stops, resumes
+
+
+@lru_cache(maxsize=1_000)
+def _near(rules: tuple[tuple[int, int | None, int | None], ...]) -> list[int]:
+    """The minutes next to the thresholds and deadlines, in order."""
+    return sorted({value * _MINUTES // MICROS_PER_HOUR + d for rule in rules for value in rule[:2] if value is not None for d in (-1, 0, 1)})
+
+
+@lru_cache(maxsize=100_000)
+def _best_breaks(
+    before: int, end: int, pause: int | None, rules: tuple[tuple[int, int | None, int | None], ...]
+) -> tuple[int, list[tuple[int, int]]] | None:
+    """The fewest minutes to add to a block, and each break inside it: its place and length.
+
+    The best chain of stretches is found from left to right.
+    """
+    places = [before, *(p for p in _near(rules) if before < p < end), end]
     last = len(places) - 1
     best: list[tuple[int, int, int] | None] = [(0, 0, 0)]
     for i in range(1, last + 1):
@@ -63,21 +97,16 @@ def repair_block(
     total, i, _ = best[last]
     breaks = []
     while i > 0:
-        breaks.append((places[i] - before, best[i][2]))
+        breaks.append((places[i], best[i][2]))
         i = best[i][1]
-    stops, resumes, shift = [], [], 0
-    for worked, added in reversed(breaks):
-        stops.append(worked + shift)
-        shift += added
-        resumes.append(worked + shift)
-    return total, stops, resumes
+    return total, breaks[::-1]
 
 
 def _repair_blocks(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
+    for before, end, pause, rules in batches:
         rows = []
-        for before, end, pause, rules in zip(*batch):
-            found = repair_block(before, end, None if pd.isna(pause) else int(pause), [tuple(r.values()) for r in rules])
+        for first, last, rest, own in zip(before.tolist(), end.tolist(), pause.tolist(), rules):
+            found = repair_block(first, last, None if pd.isna(rest) else int(rest), [tuple(r.values()) for r in own])
             if found is None:
                 rows.append((None, None, None, None))
             else:

@@ -7,6 +7,7 @@ from decimal import Decimal
 
 import pytest
 
+from breakwatch.operators import break_repair
 from breakwatch.operators.break_repair import break_repair_plan, repair_block
 from tests.conftest import day_sessions, make_cards, make_rules
 
@@ -105,3 +106,12 @@ def test_no_plan_when_the_deadline_is_before_the_first_whole_minute(pause):
 
 def test_empty_table(spark):
     assert break_repair_plan(make_cards(spark, []), make_rules(spark)).count() == 0
+
+
+def test_breaks_are_found_once_for_blocks_between_the_same_thresholds():
+    break_repair._best_breaks.cache_clear()
+    rules = [(5_000_000, 6_000_000, 30)]
+    found = {(before, end): break_repair.repair_block(before, end, None, rules) for before in range(200) for end in range(400, 500)}
+    assert {total for total, _, _ in found.values()} == {30}
+    assert all(before + stops[0] == found[0, 400][1][0] for (before, _), (_, stops, _) in found.items())
+    assert break_repair._best_breaks.cache_info().misses == 1
