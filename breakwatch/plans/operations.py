@@ -199,11 +199,11 @@ def generated_load_test(
 ) -> DataFrame:
     """Generate a year of cards for the roster and count daily violations over it."""
     cards = generate_op(tables.roster(spark, tables_dir), start, end, seed)
-    profiled = profile_cards(cards, distinct_on=None)
+    # A generated employee-day has three cards at most, so no group is hot.
+    profiled = profile_cards(cards, distinct_on=None, hot_rows=None)
     return compliance.daily_violations(profiled, tables.break_rules(spark, tables_dir))
 
 
-
 def incremental_daily_violations(
     spark: SparkSession, tables_dir: str, *, out_dir: str | None = None, nightly_days: int = 7
 ) -> DataFrame:
