@@ -51,7 +51,9 @@ def generate_time_cards(
     emp = employees.select("employee_id").where(F.col("employee_id").isNotNull()).distinct()
     # Prefixes of a string never decrease along string order: a valid chunk.
     numbered = assign_ids(emp, ["employee_id"], F.substring("employee_id", 1, 3), start=0, name="_emp")
-    days = numbered.select("employee_id", "_emp", F.posexplode(date_spine(start, end)).alias("_day_idx", "business_date"))
+    # Few employees make very many cards: without a fixed number of partitions, these would all come from the few that hold a roster.
+    spread = numbered.repartition(int(employees.sparkSession.conf.get("spark.sql.shuffle.partitions")), "employee_id")
+    days = spread.select("employee_id", "_emp", F.posexplode(date_spine(start, end)).alias("_day_idx", "business_date"))
     n_days = F.lit(0) if start is None else F.datediff(
         F.lit(end).cast("date") if end is not None else F.current_date(), F.lit(start).cast("date")
     ) + F.lit(1)

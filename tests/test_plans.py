@@ -44,3 +44,14 @@ def test_pay_period_filter_reaches_the_scan(spark):
     )
     plan = _plan(compliance.daily_violations(profile_cards(cards), tables.break_rules(spark, d)))
     assert re.search(r"PushedFilters: \[[^\]]*GreaterThanOrEqual\(business_date", plan), plan
+
+
+def test_generated_cards_come_from_all_partitions(spark):
+    """A roster fits in one partition, its cards for years do not; the cards of an employee stay together."""
+    from datetime import date
+
+    from breakwatch.operators.generate import generate_time_cards
+
+    employees = spark.createDataFrame([(f"e{i}",) for i in range(40)], "employee_id string").coalesce(1)
+    cards = generate_time_cards(employees, date(2024, 1, 1), date(2024, 1, 3))
+    assert cards.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
