@@ -52,6 +52,11 @@ HUB_PERCENT = 30
 BROADCAST_IDS = 1_000_000
 # Groups meet in another round as long as one finds this many links; the last step finds the others all the same.
 LINKS_WORTH_A_ROUND = 100
+# Up to this many documents around one hub are joined with each other.
+FEW_AROUND_HUB = 64
+# More are compared in packs whose differences from the hub have about this many elements; each document counts as some more.
+PACK_ELEMENTS = 262_144
+_ROW_ELEMENTS = 32
 # Shingles hashed against all coordinates at a time.
 _HASH_ROWS = 16_384
 
@@ -272,16 +277,27 @@ def _link_groups(posted: DataFrame, groups: DataFrame, sets: DataFrame, min_perc
 
 
 def _links_around_hubs(members: DataFrame, min_percent: int) -> DataFrame:
-    """Links between documents of different groups that are close to one hub.
+    """Links that join documents of different groups that are close to one hub.
 
-    Two sets differ in the elements that exactly one of their differences from the hub has.
+    Two sets differ in the elements that exactly one of their differences from the hub has.  Few documents around
+    a hub are joined with each other.  Many are dealt into packs, and each two packs yield only the links that
+    join groups, not all links between them.
     """
     near = members.where(F.col("apart").isNotNull()).select("doc_id", "component", "hub", "n_shingles", "apart")
-    x, y = near.alias("x"), near.alias("y")
+    around = near.groupBy("hub").agg(
+        F.count(F.lit(1)).alias("around"),
+        F.ceil(F.sum(F.size("apart") + _ROW_ELEMENTS) / PACK_ELEMENTS).alias("packs"),
+        F.min("component").alias("_low"),
+        F.max("component").alias("_high"),
+    )
+    near = near.join(around.where("_low < _high").drop("_low", "_high"), "hub")
+
+    few = near.where(F.col("around") <= FEW_AROUND_HUB)
+    x, y = few.alias("x"), few.alias("y")
     sizes = F.col("x.n_shingles") + F.col("y.n_shingles")
     most = sizes * (100 - min_percent) / (100 + min_percent) + 1e-6
     own, other = F.size("x.apart"), F.size("y.apart")
-    return x.join(
+    joined = x.join(
         y,
         (F.col("x.hub") == F.col("y.hub"))
         & (F.col("x.doc_id") < F.col("y.doc_id"))
@@ -290,6 +306,42 @@ def _links_around_hubs(members: DataFrame, min_percent: int) -> DataFrame:
         & (own + other - 2 * F.size(F.array_intersect("x.apart", "y.apart")) <= most),
     ).select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"))
 
+    pack = F.pmod(F.xxhash64("doc_id"), "packs")
+    met = F.filter(F.sequence(F.lit(0).cast("long"), F.col("packs") - 1), lambda p: (p != F.col("pack")) | (F.col("packs") == 1))
+    packed = (
+        near.where(F.col("around") > FEW_AROUND_HUB)
+        .withColumn("pack", pack)
+        .withColumn("met", F.explode(met))
+        .groupBy("hub", F.least("pack", "met").alias("first"), F.greatest("pack", "met").alias("second"))
+    )
+    return joined.union(packed.applyInPandas(lambda docs: _joining_links(docs, min_percent), "a long, b long"))
+
+
+def _joining_links(docs: pd.DataFrame, min_percent: int) -> pd.DataFrame:
+    """As few links between similar documents as join all their components; ``apart`` is each one's difference from a common hub."""
+    ids, shingles = docs["doc_id"].to_numpy(), docs["n_shingles"].to_numpy()
+    size = docs["apart"].map(len).to_numpy()
+    ends = np.cumsum(size)
+    # Elements are numbered, and the documents that hold each lie together.
+    _, element = np.unique(np.concatenate(docs["apart"].to_numpy()), return_inverse=True)
+    holders = np.repeat(np.arange(len(docs)), size)[np.argsort(element, kind="stable")]
+    bounds = np.concatenate([[0], np.cumsum(np.bincount(element))])
+    group = np.unique(docs["component"].to_numpy(), return_inverse=True)[1]
+    links = []
+    # One end of every link between groups lies outside the largest.
+    for x in np.flatnonzero(group != np.bincount(group).argmax()):
+        other = group != group[x]
+        if not other.any():
+            break
+        held = [holders[bounds[e] : bounds[e + 1]] for e in element[ends[x] - size[x] : ends[x]]]
+        both = np.bincount(np.concatenate(held), minlength=len(docs)) if held else 0
+        most = (shingles[x] + shingles) * (100 - min_percent) / (100 + min_percent) + 1e-6
+        similar = np.flatnonzero(other & (size[x] + size - 2 * both <= most))
+        joined, at = np.unique(group[similar], return_index=True)
+        links += [(ids[x], ids[y]) for y in similar[at]]
+        group[np.isin(group, joined)] = group[x]
+    return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+
 
 def _posting_pairs(members: DataFrame, min_percent: int, may_differ: int, unused_bits: int) -> DataFrame:
     """Pairs of different groups that meet in a posting and may be similar; those around one hub are left out."""

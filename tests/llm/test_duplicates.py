@@ -5,6 +5,7 @@ import random
 
 import pytest
 
+from breakwatch.llm import near_duplicates as near_module
 from breakwatch.llm.components import connected_components
 from breakwatch.llm.exact_duplicates import exact_duplicates
 from breakwatch.llm.near_duplicates import near_duplicate_links, near_duplicates, shingle_signatures
@@ -72,6 +73,24 @@ def test_links_do_not_grow_with_the_square_of_a_group(spark):
     assert {(r.doc_id, r.component_id) for r in near_duplicates(docs).collect()} == {(i, 0 if i < 200 else 200) for i in range(350)}
 
 
+@pytest.mark.parametrize("pack_elements", [near_module.PACK_ELEMENTS, 6000])
+def test_many_similar_documents_around_a_hub_need_few_links(spark, monkeypatch, pack_elements):
+    monkeypatch.setattr(near_module, "PACK_ELEMENTS", pack_elements)
+    rng = random.Random(3)
+    # Two families, a document without differences from the hub, and some that resemble nothing; every fifth is linked already.
+    apart = {i: rng.sample(range(1000 * (i % 2), 1000 * (i % 2) + 34), 30) for i in range(300)}
+    apart |= {300: []} | {i: rng.sample(range(5000, 90000), 40) for i in range(301, 320)}
+    component = {i: i % 2 if i % 5 == 0 and i < 300 else i for i in apart}
+    rows = [(i, component[i], 1, 100, elements) for i, elements in apart.items()]
+    members = spark.createDataFrame(rows, "doc_id long, component long, hub long, n_shingles long, apart array<long>")
+    links = [tuple(r) for r in near_module._links_around_hubs(members, 85).collect()]
+    assert all(len(set(apart[a]) ^ set(apart[b])) <= 200 * 15 / 185 for a, b in links)
+    assert len(links) < 4 * len(apart)
+    known = [(i, c) for i, c in component.items()]
+    found = dict(map(tuple, connected_components(spark.createDataFrame(known + links, "a long, b long")).collect()))
+    assert found == {i: i % 2 for i in range(300)}
+
+
 def test_exact_duplicates_match_grouping(spark, texts):
     groups = {}
     for i, t in texts:
