@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from breakwatch.plans import card_jobs, compliance_reports, import_jobs, operations
 from breakwatch.sources import tables
-from conftest import data_dir
+from tests.conftest import data_dir
 
 
 def test_distinct_employee_estimates(spark):

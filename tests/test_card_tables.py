@@ -4,7 +4,7 @@ import glob
 from datetime import date, datetime
 
 import pytest
-from conftest import make_cards
+from tests.conftest import make_cards
 
 from breakwatch import schemas
 from breakwatch.operators.corrections import apply_card_corrections

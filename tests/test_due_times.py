@@ -4,7 +4,7 @@ import random
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 
-from conftest import make_rules
+from tests.conftest import make_rules
 
 from breakwatch import schemas
 from breakwatch.operators.due_times import break_due_times

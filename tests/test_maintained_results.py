@@ -4,7 +4,7 @@ import re
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 
-from conftest import make_rules, ts
+from tests.conftest import make_rules, ts
 from pyspark.sql import functions as F
 
 from breakwatch import schemas

@@ -7,7 +7,7 @@ import re
 from breakwatch.operators import compliance
 from breakwatch.operators.sessions import profile_cards
 from breakwatch.sources import tables
-from conftest import data_dir
+from tests.conftest import data_dir
 
 
 def _plan(df) -> str:

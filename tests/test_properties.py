@@ -10,7 +10,7 @@ from breakwatch.operators.generate import generate_time_cards
 from breakwatch.operators.identity import assign_ids, id_chunk
 from breakwatch.operators.sessions import present_profile, profile_cards
 from breakwatch.sources import tables
-from conftest import data_dir
+from tests.conftest import data_dir
 
 
 def _rows(df):

@@ -2,7 +2,7 @@
 
 from datetime import date, datetime, timedelta
 
-from conftest import make_cards, make_rules
+from tests.conftest import make_cards, make_rules
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 

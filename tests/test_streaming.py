@@ -7,7 +7,7 @@ from breakwatch import schemas
 from breakwatch.operators import compliance
 from breakwatch.operators.sessions import profile_cards
 from breakwatch.streaming import jobs
-from conftest import make_rules
+from tests.conftest import make_rules
 
 
 def _card(i, day, start, end, emp, loaded):

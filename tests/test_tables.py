@@ -8,7 +8,7 @@ from breakwatch import schemas
 from breakwatch.functions.text import parse_date_text, parse_timestamp_text
 from breakwatch.operators import corrections as corr_ops
 from breakwatch.plans import card_jobs
-from conftest import make_cards
+from tests.conftest import make_cards
 
 
 def test_seed_rules_only_when_empty(spark, scratch):

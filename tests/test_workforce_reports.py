@@ -4,7 +4,7 @@ from datetime import date, timedelta
 from decimal import Decimal
 
 import pytest
-from conftest import make_cards, ts
+from tests.conftest import make_cards, ts
 from pyspark.sql import functions as F
 
 from breakwatch import schemas
